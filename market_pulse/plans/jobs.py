@@ -367,3 +367,452 @@ def quality_gate(spark: SparkSession, root: str, day=DEFAULT_DAY, zone: str = DE
     report = Q.quality_report(spark, _day_tables(spark, root, day), CONTRACTS, day, zone)
     rows = Q.enforce(report)
     return spark.createDataFrame(rows, Q.REPORT)
+
+
+# ---------------------------------------------------------------------------
+# Stores: appends, staging, backfill
+
+def _day_post_rows(landing: DataFrame, day) -> DataFrame:
+    """The day's surviving posts in the shape the analytic operators take."""
+    from market_pulse.plans import nightly as N
+    from market_pulse.plans import pipeline as PL
+    return PL.analytic_posts(N.day_posts(landing, day))
+
+
+def _day_price_minutes(ticks: DataFrame, watchlist: DataFrame, day, zone: str = DEFAULT_ZONE) -> DataFrame:
+    from market_pulse.plans import pipeline as PL
+    return PL.day_price_minutes(ticks, watchlist, day, zone)
+
+
+def _seeded_store(spark: SparkSession, root: str, source: str, purpose: str) -> str:
+    from market_pulse.session import new_work_dir
+    from market_pulse.sources import store as ST
+    path = f"{new_work_dir(spark, purpose)}/{source}"
+    ST.create_store(_t(spark, root, source), path)
+    return path
+
+
+def append_sentiment_minutes(spark: SparkSession, root: str, day=DEFAULT_DAY, runs: int = 2) -> DataFrame:
+    """Add day D's new sentiment minutes to the stored minute table (run ``runs`` times)."""
+    from market_pulse.schemas import SENTIMENT_MINUTES
+    from market_pulse.sources import store as ST
+    path = _seeded_store(spark, root, "minute_store", "append-sentiment")
+    for _ in range(runs):
+        computed = A.count_sentiments(A.scored_mentions(
+            _day_post_rows(_t(spark, root, "tweet_landing"), day), _t(spark, root, "tweet_scores"),
+            _t(spark, root, "watchlist")))
+        ST.append_new(spark, computed, path, ["ticker", "minute"], day, SENTIMENT_MINUTES)
+    return ST.read_store(spark, path, SENTIMENT_MINUTES).drop("day")
+
+
+def append_price_minutes(spark: SparkSession, root: str, day=DEFAULT_DAY, runs: int = 2) -> DataFrame:
+    """Add day D's new mean price minutes to the stored price table (run ``runs`` times)."""
+    from market_pulse.schemas import PRICE_MINUTES
+    from market_pulse.sources import store as ST
+    path = _seeded_store(spark, root, "price_store", "append-price")
+    for _ in range(runs):
+        computed = _day_price_minutes(_t(spark, root, "tick_landing"), _t(spark, root, "watchlist"), day)
+        ST.append_new(spark, computed, path, ["ticker", "minute"], day, PRICE_MINUTES)
+    return ST.read_store(spark, path, PRICE_MINUTES).drop("day")
+
+
+def append_ticker_detail_day(spark: SparkSession, landing: DataFrame, scores: DataFrame, watchlist: DataFrame,
+                             store_root: str, day) -> int:
+    """One night's detail append: record the day's author names, then add unseen (ticker, post) rows.
+
+    Author names accumulate in ``store_root/author_names``; the detail rows
+    of day D use every name seen up to D.
+    """
+    from market_pulse.plans import pipeline as PL
+    from market_pulse.schemas import TICKER_TWEETS
+    from market_pulse.sources import store as ST
+    posts = _day_post_rows(landing, day).persist()
+    try:
+        PL.record_author_names(spark, posts, store_root, day)
+        names = ST.read_store(spark, f"{store_root}/author_names", PL.NAMES).select("user_id", "user_name")
+        detail = A.ticker_detail(posts, scores, watchlist, names)
+        return ST.append_new(spark, detail, f"{store_root}/ticker_tweets", ["ticker", "tweet_id"], day,
+                             TICKER_TWEETS)
+    finally:
+        posts.unpersist()
+
+
+def append_ticker_tweets(spark: SparkSession, root: str, first=dt.date(2024, 3, 4),
+                         last=dt.date(2024, 3, 15)) -> DataFrame:
+    """Run the nightly detail append for each day from ``first`` to ``last``; return the detail table."""
+    from market_pulse.schemas import TICKER_TWEETS
+    from market_pulse.session import new_work_dir
+    from market_pulse.sources import store as ST
+    store_root = new_work_dir(spark, "ticker-tweets")
+    landing, scores, watchlist = (_t(spark, root, "tweet_landing"), _t(spark, root, "tweet_scores"),
+                                  _t(spark, root, "watchlist"))
+    for day in ST.business_days(first, last):
+        append_ticker_detail_day(spark, landing, scores, watchlist, store_root, day)
+    return ST.read_store(spark, f"{store_root}/ticker_tweets", TICKER_TWEETS).drop("day")
+
+
+def staging_load(spark: SparkSession, root: str, day=DEFAULT_DAY, runs: int = 2) -> DataFrame:
+    """Stage day D's four clean tables (after the quality gate), replacing the day each run."""
+    from market_pulse.operators import quality as Q
+    from market_pulse.schemas import CONTRACTS
+    from market_pulse.session import new_work_dir
+    from market_pulse.sources import store as ST
+    staging = new_work_dir(spark, "staging")
+    counts = None
+    for _ in range(runs):
+        tables = _day_tables(spark, root, day)
+        Q.enforce(Q.quality_report(spark, tables, CONTRACTS, day, DEFAULT_ZONE))
+        counts = ST.stage_day(spark, tables, staging, day, CONTRACTS)
+    return counts
+
+
+def backfill_day(spark: SparkSession, root: str, day=dt.date(2024, 3, 5), runs: int = 2) -> DataFrame:
+    """Replace day D of the stored minute table with freshly computed minutes."""
+    from market_pulse.schemas import SENTIMENT_MINUTES
+    from market_pulse.sources import store as ST
+    path = _seeded_store(spark, root, "minute_store", "backfill")
+    for _ in range(runs):
+        computed = A.count_sentiments(A.scored_mentions(
+            _day_post_rows(_t(spark, root, "tweet_landing"), day), _t(spark, root, "tweet_scores"),
+            _t(spark, root, "watchlist")))
+        ST.replace_day(computed, path, day, SENTIMENT_MINUTES)
+    return ST.read_store(spark, path, SENTIMENT_MINUTES).drop("day")
+
+
+def analytic_scan(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """The stored minute table with New York wall-clock minutes and row totals."""
+    m = _t(spark, root, "minute_store")
+    return m.select("ticker", "minute", TM.local_wall_clock("minute", zone).alias("local_minute"),
+                    "positive_count", "negative_count", "neutral_count",
+                    (F.col("positive_count") + F.col("negative_count") + F.col("neutral_count"))
+                    .alias("total_count"))
+
+
+def dashboard_load(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Stored sentiment counts beside stored mean prices per ticker and minute."""
+    combined = S.combine_minutes(_t(spark, root, "minute_store").select(
+        "ticker", "minute", "positive_count", "negative_count", "neutral_count"),
+        _t(spark, root, "price_store").select("ticker", "minute", "price"))
+    return combined.select("ticker", "minute", TM.local_wall_clock("minute", zone).alias("local_minute"),
+                           "positive_count", "negative_count", "neutral_count", "price")
+
+
+# ---------------------------------------------------------------------------
+# Flat files
+
+def csv_day_sink(spark: SparkSession, root: str, day=DEFAULT_DAY, runs: int = 2) -> DataFrame:
+    """Write day D's clean posts as one header CSV file (replacing the day) and read it back."""
+    from market_pulse.plans import nightly as N
+    from market_pulse.schemas import CONTRACTS
+    from market_pulse.session import new_work_dir
+    from market_pulse.sources import files as FL
+    out = new_work_dir(spark, "csv-sink")
+    for _ in range(runs):
+        FL.write_day_csv(N.process_tweets(_t(spark, root, "tweet_landing"), day), out, day)
+    return FL.read_day_csv(spark, out, day, CONTRACTS["tweets"])
+
+
+def csv_day_scan(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFrame:
+    """Write day D's working posts as header CSV, then read the day back with a declared schema."""
+    from market_pulse.plans import nightly as N
+    from market_pulse.schemas import WORKING_POSTS
+    from market_pulse.session import new_work_dir
+    from market_pulse.sources import files as FL
+    out = new_work_dir(spark, "working-csv")
+    posts, _, _ = N.convert_landing_day(_t(spark, root, "tweet_landing"), _t(spark, root, "tick_landing"), day)
+    FL.write_day_csv(posts, out, day)
+    return FL.read_day_csv(spark, out, day, WORKING_POSTS)
+
+
+def convert_landing_day(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFrame:
+    """Nightly step one: write day D's working posts, authors and ticks as CSV; return the posts."""
+    from market_pulse.plans import nightly as N
+    from market_pulse.schemas import WORKING_POSTS
+    from market_pulse.session import new_work_dir
+    from market_pulse.sources import files as FL
+    out = new_work_dir(spark, "working")
+    posts, authors, ticks = N.convert_landing_day(_t(spark, root, "tweet_landing"),
+                                                  _t(spark, root, "tick_landing"), day)
+    for _ in range(2):
+        FL.write_day_csv(posts, f"{out}/tweets", day)
+        FL.write_day_csv(authors, f"{out}/users", day)
+        FL.write_day_csv(ticks, f"{out}/stocks", day)
+    return FL.read_day_csv(spark, f"{out}/tweets", day, WORKING_POSTS)
+
+
+def json_day_scan(spark: SparkSession, root: str, day=DEFAULT_DAY, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Land the tick messages as JSON lines by arrival day, then read day D with the tick schema."""
+    from market_pulse.schemas import TICK, TICK_TOPIC
+    from market_pulse.session import new_work_dir
+    from market_pulse.sources import files as FL
+    out = new_work_dir(spark, "landed-ticks")
+    messages = _t(spark, root, "feed_messages").where(
+        (F.col("topic") == TICK_TOPIC) & F.col("value").isNotNull() & (F.col("value") != ""))
+    FL.land_lines(messages.withColumn("arrival_day", TM.local_date("arrived_at", zone)), out)
+    return FL.read_landed_json(spark, out, TM.as_date(day).isoformat(), TICK)
+
+
+# ---------------------------------------------------------------------------
+# Sentiment model
+
+def _labelled(spark: SparkSession, root: str) -> DataFrame:
+    from market_pulse.operators import sentiment as M
+    return M.labelled_rows(_t(spark, root, "labelled_posts"))
+
+
+def _lookup(spark: SparkSession, root: str) -> list[tuple[str, str]]:
+    return TX.emoji_lookup(_t(spark, root, "emoji_names"))
+
+
+def label_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Training rows per sentiment label and their share."""
+    from pyspark.sql import Window
+    counts = _labelled(spark, root).groupBy("sentiment").agg(F.count(F.lit(1)).alias("rows"))
+    everything = Window.partitionBy()
+    return counts.select("sentiment", "rows", (F.col("rows") / F.sum("rows").over(everything)).alias("share"))
+
+
+def text_terms(spark: SparkSession, root: str, stop_words: list[str] | None = None) -> DataFrame:
+    """Each labelled text with its model terms."""
+    from market_pulse.operators import sentiment as M
+    stop_words = M.english_stop_words() if stop_words is None else stop_words
+    return _labelled(spark, root).withColumn("terms", M.term_column("text", _lookup(spark, root), stop_words))
+
+
+def vocabulary(spark: SparkSession, root: str, stop_words: list[str] | None = None) -> DataFrame:
+    """The model vocabulary chosen over all labelled texts."""
+    from market_pulse.operators import sentiment as M
+    return M.vocabulary(text_terms(spark, root, stop_words))
+
+
+def tfidf(spark: SparkSession, root: str, stop_words: list[str] | None = None) -> DataFrame:
+    """TF-IDF weights of each labelled text's vocabulary terms, unit length per text."""
+    from market_pulse.operators import sentiment as M
+    docs = text_terms(spark, root, stop_words).persist()
+    n_docs = docs.count()
+    vocab_rows = M._collect_vocabulary(M.vocabulary(docs))
+    return M.tfidf_weights(docs, vocab_rows, n_docs, ["id", "text"])
+
+
+def stratified_split(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
+    """Seeded 80/20 split of the labelled rows that keeps each label's share."""
+    from market_pulse.operators import sentiment as M
+    return M.stratified_split(_labelled(spark, root), seed)
+
+
+def train_sentiment(spark: SparkSession, root: str, seed: int = 0, model_path: str | None = None) -> DataFrame:
+    """Fit on the training split, predict the test split, refit on all rows and save the model.
+
+    Returns the test rows with their predicted labels.
+    """
+    import logging
+
+    from market_pulse.operators import sentiment as M
+    from market_pulse.session import new_work_dir
+    lookup = _lookup(spark, root)
+    split = M.stratified_split(_labelled(spark, root), seed).persist()
+    train = split.where(F.col("split") == "train").drop("split")
+    test = split.where(F.col("split") == "test").drop("split")
+    model = M.fit_sentiment(train, lookup)
+    predicted = model.transform(test).select("id", "text", "sentiment", "predicted").persist()
+    report = M.classification_report(predicted).collect()
+    logging.getLogger(__name__).info("held-out report: %s", [r.asDict() for r in report])
+    final = M.fit_sentiment(_labelled(spark, root), lookup)
+    final.save(model_path or f"{new_work_dir(spark, 'model')}/sentiment")
+    return predicted
+
+
+def cross_validate(spark: SparkSession, root: str, folds: int = 5, seed: int = 0) -> DataFrame:
+    """Mean micro-F1 (accuracy) over stratified folds of all labelled rows."""
+    from market_pulse.operators import sentiment as M
+    lookup = _lookup(spark, root)
+    assigned = M.stratified_folds(_labelled(spark, root), folds, seed).persist()
+    scores = []
+    for k in range(folds):
+        model = M.fit_sentiment(assigned.where(F.col("fold") != k), lookup)
+        scores.append(M.accuracy(model.transform(assigned.where(F.col("fold") == k))))
+    assigned.unpersist()
+    return spark.createDataFrame([(folds, float(sum(scores) / folds))], "folds int, mean_micro_f1 double")
+
+
+def model_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Fit on all labelled rows, save, reload in a new session and compare predictions row by row."""
+    from market_pulse.operators import sentiment as M
+    from market_pulse.session import new_work_dir
+    rows = _labelled(spark, root)
+    model = M.fit_sentiment(rows, _lookup(spark, root))
+    path = f"{new_work_dir(spark, 'model')}/sentiment"
+    model.save(path)
+    other = spark.newSession()
+    reloaded = M.SentimentModel.load(other, path)
+    before = model.transform(rows, predicted="predicted_before")
+    both = reloaded.transform(before, predicted="predicted_after")
+    return both.select("id", "text", "predicted_before", "predicted_after",
+                       (F.col("predicted_before") == F.col("predicted_after")).alias("same"))
+
+
+def _trained_model_path(spark: SparkSession, root: str) -> str:
+    from market_pulse.operators import sentiment as M
+    from market_pulse.session import new_work_dir
+    path = f"{new_work_dir(spark, 'model')}/sentiment"
+    M.fit_sentiment(_labelled(spark, root), _lookup(spark, root)).save(path)
+    return path
+
+
+def score_posts(spark: SparkSession, tweets: DataFrame, model_path: str) -> DataFrame:
+    """Label each clean post with the saved model: (tweet_id, sentiment)."""
+    from market_pulse.operators import sentiment as M
+    model = M.SentimentModel.load(spark, model_path)
+    return model.transform(tweets.select("tweet_id", "tweet_text"), text="tweet_text").select(
+        "tweet_id", F.col("predicted").alias("sentiment"))
+
+
+def score_sentiment(spark: SparkSession, root: str, day=DEFAULT_DAY, model_path: str | None = None,
+                    runs: int = 2) -> DataFrame:
+    """Score day D's clean posts with the saved model and write the day's sentiments."""
+    from market_pulse.plans import nightly as N
+    from market_pulse.schemas import CONTRACTS
+    from market_pulse.session import new_work_dir
+    from market_pulse.sources import store as ST
+    path = model_path or _trained_model_path(spark, root)
+    out = f"{new_work_dir(spark, 'sentiments')}/sentiments"
+    for _ in range(runs):
+        tweets = N.process_tweets(_t(spark, root, "tweet_landing"), day)
+        ST.write_day(N.conform(score_posts(spark, tweets, path), "sentiments"), out, day)
+    return ST.read_day(spark, out, day, CONTRACTS["sentiments"]).drop("day")
+
+
+# ---------------------------------------------------------------------------
+# Streams (files stand in for the broker; each job runs its stream to the
+# end of the input, restarts it from the checkpoint, and reads the sink)
+
+def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    from market_pulse.session import new_work_dir
+    base = new_work_dir(spark, purpose)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def _run_twice(start) -> None:
+    for _ in range(2):
+        start().awaitTermination()
+
+
+def _messages(spark: SparkSession, root: str):
+    from market_pulse.sources.tables import stream_path
+    from market_pulse.streaming import feeds as FD
+    return FD.subscribe(spark, path=stream_path(root, "feed_messages"))
+
+
+def stream_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Publish landed posts (encoded twice) and ticks (encoded once) as topic messages."""
+    from market_pulse.schemas import POST_LANDING, TICK_LANDING
+    from market_pulse.sources.tables import stream_table
+    from market_pulse.streaming import feeds as FD
+    out, ckpt = _stream_dirs(spark, "publish")
+    posts = stream_table(spark, root, "tweet_landing", POST_LANDING)
+    ticks = stream_table(spark, root, "tick_landing", TICK_LANDING)
+    messages = FD.encode_posts(posts).unionByName(FD.encode_ticks(ticks))
+    _run_twice(lambda: FD.run_publish(messages, ckpt, path=out))
+    return spark.read.parquet(out).select("topic", "value")
+
+
+def stream_subscribe(spark: SparkSession, root: str) -> DataFrame:
+    """Subscribe to both topics and keep each raw message with its arrival time."""
+    from market_pulse.schemas import FEED_MESSAGE
+    from market_pulse.streaming import feeds as FD
+    out, ckpt = _stream_dirs(spark, "subscribe")
+    _run_twice(lambda: FD.run_append(_messages(spark, root), out, ckpt))
+    return spark.read.schema(FEED_MESSAGE).parquet(out)
+
+
+def stream_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Decode feed messages into typed post and tick fields; undecodable ones go to quarantine."""
+    from market_pulse.streaming import feeds as FD
+    out, ckpt = _stream_dirs(spark, "decode")
+    decoded, quarantine = FD.decode(_messages(spark, root))
+    _run_twice(lambda: FD.run_append(decoded, f"{out}/decoded", f"{ckpt}/decoded"))
+    _run_twice(lambda: FD.run_append(quarantine, f"{out}/quarantine", f"{ckpt}/quarantine"))
+    return spark.read.parquet(f"{out}/decoded")
+
+
+def stream_cashtag_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Post messages naming a watched ticker as a whole cashtag."""
+    from market_pulse.streaming import feeds as FD
+    out, ckpt = _stream_dirs(spark, "cashtags")
+    tickers = FD.watched_tickers(_t(spark, root, "watchlist"))
+    _run_twice(lambda: FD.run_append(FD.cashtag_filter(_messages(spark, root), tickers), out, ckpt))
+    return spark.read.parquet(out)
+
+
+def stream_tick_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Tick messages of watched tickers."""
+    from market_pulse.streaming import feeds as FD
+    out, ckpt = _stream_dirs(spark, "tick-filter")
+    tickers = FD.watched_tickers(_t(spark, root, "watchlist"))
+    _run_twice(lambda: FD.run_append(FD.tick_filter(_messages(spark, root), tickers), out, ckpt))
+    return spark.read.parquet(out)
+
+
+def stream_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Land every raw message under its topic and New York arrival day."""
+    from market_pulse.streaming import feeds as FD
+    out, ckpt = _stream_dirs(spark, "landing")
+    _run_twice(lambda: FD.run_landing(_messages(spark, root), out, ckpt))
+    return spark.read.parquet(out).select("topic", "arrival_day", "topic_partition", "topic_offset", "value")
+
+
+def last_per_second(spark: SparkSession, root: str) -> DataFrame:
+    """The last message per topic and arrival second."""
+    from market_pulse.streaming import feeds as FD
+    out, ckpt = _stream_dirs(spark, "last-per-second")
+    _run_twice(lambda: FD.run_changelog(FD.last_per_second(_messages(spark, root)), out, ckpt))
+    return FD.read_changelog(spark, out, ["topic", "arrival_second"])
+
+
+def streaming_sentiment_minutes(spark: SparkSession, root: str, lateness: str = "2 hours") -> DataFrame:
+    """Live per-minute sentiment counts per watched ticker from the post stream."""
+    from market_pulse.schemas import POST_LANDING
+    from market_pulse.sources.tables import stream_table
+    from market_pulse.streaming import feeds as FD
+    out, ckpt = _stream_dirs(spark, "live-sentiment")
+    posts = stream_table(spark, root, "tweet_landing", POST_LANDING)
+    live = FD.live_sentiment_minutes(posts, _t(spark, root, "tweet_scores"), _t(spark, root, "watchlist"),
+                                     lateness)
+    _run_twice(lambda: FD.run_changelog(live, out, ckpt))
+    return FD.read_changelog(spark, out, ["ticker", "minute"])
+
+
+def streaming_price_minutes(spark: SparkSession, root: str, lateness: str = "2 hours") -> DataFrame:
+    """Live per-minute mean price and tick count per watched ticker from the tick stream."""
+    from market_pulse.schemas import TICK_LANDING
+    from market_pulse.sources.tables import stream_table
+    from market_pulse.streaming import feeds as FD
+    out, ckpt = _stream_dirs(spark, "live-price")
+    ticks = stream_table(spark, root, "tick_landing", TICK_LANDING)
+    live = FD.live_price_minutes(ticks, _t(spark, root, "watchlist"), lateness)
+    _run_twice(lambda: FD.run_changelog(live, out, ckpt))
+    return FD.read_changelog(spark, out, ["ticker", "minute"])
+
+
+# ---------------------------------------------------------------------------
+# The whole night
+
+def daily_run(spark: SparkSession, root: str, day=DEFAULT_DAY, first_day=dt.date(2024, 3, 4),
+              model_path: str | None = None) -> DataFrame:
+    """Run the nightly batch for day D into a new store seeded with the stored minute tables.
+
+    The store first records the author names of the nights since
+    ``first_day``, as earlier runs would have; the model is trained and
+    saved unless a saved one is given.  Returns the rows written for D.
+    """
+    from market_pulse.operators import sentiment as M
+    from market_pulse.plans import pipeline as PL
+    from market_pulse.session import new_work_dir
+    store_root = new_work_dir(spark, "nightly")
+    landing = _t(spark, root, "tweet_landing")
+    PL.seed_store(spark, store_root, _t(spark, root, "minute_store"), _t(spark, root, "price_store"))
+    if TM.as_date(first_day) < TM.as_date(day):
+        PL.catch_up_names(spark, landing, store_root, first_day, PL.previous_day(day))
+    model = M.SentimentModel.load(spark, model_path or _trained_model_path(spark, root))
+    return PL.run_night(spark, landing, _t(spark, root, "tick_landing"), _t(spark, root, "watchlist"), model,
+                        store_root, day)
