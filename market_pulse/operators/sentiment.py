@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from market_pulse.functions import text as TX
 from market_pulse.operators.ranking import with_positions
+from market_pulse.schemas import flat_schema
 
 VOCABULARY_SIZE = 1000
 MIN_DOCUMENTS = 2
@@ -205,7 +206,7 @@ def fit_sentiment(rows: DataFrame, lookup: list[tuple[str, str]], stop_words: li
         docs.unpersist()
 
 
-REPORT = T.StructType.fromDDL("label string, precision double, recall double, f1 double, support bigint")
+REPORT = flat_schema("label string, precision double, recall double, f1 double, support bigint")
 
 
 def classification_report(pairs: DataFrame, truth: str = "sentiment", predicted: str = "predicted") -> DataFrame:

@@ -22,10 +22,10 @@ from market_pulse.operators import analytics as A
 from market_pulse.operators import quality as Q
 from market_pulse.operators import sentiment as M
 from market_pulse.plans import nightly as N
-from market_pulse.schemas import CONTRACTS, PRICE_MINUTES, SENTIMENT_MINUTES, TICKER_TWEETS
+from market_pulse.schemas import CONTRACTS, PRICE_MINUTES, SENTIMENT_MINUTES, TICKER_TWEETS, flat_schema
 from market_pulse.sources import store as ST
 
-NAMES = T.StructType.fromDDL("user_id bigint, user_name string")
+NAMES = flat_schema("user_id bigint, user_name string")
 
 
 def analytic_posts(day_posts: DataFrame) -> DataFrame:

@@ -77,8 +77,22 @@ POST_TOPIC = "social-posts"
 TICK_TOPIC = "price-ticks"
 
 
+_FLAT_TYPES = {
+    "string": T.StringType(), "bigint": T.LongType(), "int": T.IntegerType(), "double": T.DoubleType(),
+    "timestamp": T.TimestampType(), "boolean": T.BooleanType(), "date": T.DateType(),
+}
+
+
 def _ddl(text: str) -> T.StructType:
-    return T.StructType.fromDDL(text)
+    """A flat schema from 'name type, name type, ...' (no session needed)."""
+    fields = []
+    for part in text.split(","):
+        name, kind = part.split()
+        fields.append(T.StructField(name, _FLAT_TYPES[kind]))
+    return T.StructType(fields)
+
+
+flat_schema = _ddl
 
 
 # Column contracts of the four clean daily tables, in load order.

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from market_pulse.schemas import flat_schema
 from market_pulse.sources.store import day_path
 
 NULL_MARKER = "\\N"
@@ -66,7 +67,7 @@ def read_day_csv(spark: SparkSession, root: str, day, schema: T.StructType | Non
 
 def read_labelled_text(spark: SparkSession, path: str) -> DataFrame:
     """Read ';'-separated labelled text (id;text;sentiment) and drop rows without text or label."""
-    schema = T.StructType.fromDDL("id bigint, text string, sentiment string")
+    schema = flat_schema("id bigint, text string, sentiment string")
     return read_csv(spark, path, schema, sep=";").dropna(subset=["text", "sentiment"])
 
 
