@@ -79,6 +79,12 @@ def emoji_lookup(emoji_names: DataFrame) -> list[tuple[str, str]]:
     return rows
 
 
+def _first_char_class(emoji) -> str:
+    """A regular-expression class of the first code points of ``emoji``."""
+    firsts = sorted({ord(e[0]) for e in emoji})
+    return "[" + "".join(f"\\x{{{cp:X}}}" for cp in firsts) + "]"
+
+
 def describe_emoji(text: Column | str, lookup: list[tuple[str, str]]) -> Column:
     """Replace each emoji of ``lookup`` with ' ' + description + ' '.
 
@@ -90,7 +96,10 @@ def describe_emoji(text: Column | str, lookup: list[tuple[str, str]]) -> Column:
     text = _col(text)
     if not lookup:
         return text
-    pattern = "|".join(_quote_literal(e) for e, _ in lookup)
+    # Positions whose character cannot start an emoji fail on one class test
+    # instead of trying every alternative.
+    starts = _first_char_class(e for e, _ in lookup)
+    pattern = f"(?={starts})(?:" + "|".join(_quote_literal(e) for e, _ in lookup) + ")"
     names = F.create_map(*[x for e, d in lookup for x in (F.lit(e), F.lit(d))])
     pieces = F.split(text, pattern, -1)
     found = F.regexp_extract_all(text, F.lit(f"({pattern})"), 1)
@@ -99,7 +108,8 @@ def describe_emoji(text: Column | str, lookup: list[tuple[str, str]]) -> Column:
         described = F.concat(F.lit(" "), F.element_at(names, F.get(found, i)), F.lit(" "))
         return F.concat(piece, F.when(i < F.size(found), described).otherwise(F.lit("")))
 
-    return F.array_join(F.transform(pieces, join_piece), "")
+    described = F.array_join(F.transform(pieces, join_piece), "")
+    return F.when(text.rlike(starts), described).otherwise(text)
 
 
 def clean_text(text: Column | str, lookup: list[tuple[str, str]]) -> Column:
@@ -124,8 +134,8 @@ def words(cleaned: Column | str, stop_words: list[str]) -> Column:
     """Lower-cased runs of two or more word characters, stop words removed."""
     tokens = F.regexp_extract_all(F.lower(_col(cleaned)), F.lit(rf"([{WORD_CHAR}]{{2,}})"), 1)
     if stop_words:
-        stops = F.array(*[F.lit(w) for w in sorted(set(stop_words))])
-        tokens = F.filter(tokens, lambda t: ~F.array_contains(stops, t))
+        stops = sorted(set(stop_words))
+        tokens = F.filter(tokens, lambda t: ~t.isin(stops))
     return tokens
 
 

@@ -48,7 +48,8 @@ def count_sentiments(mentions: DataFrame, time_col: str = "tweet_created_at") ->
 
 def sentiment_per_minute(landing: DataFrame, scores: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Positive, negative and neutral post counts per watched ticker and minute."""
-    return count_sentiments(scored_mentions(P.ticker_posts(landing), scores, watchlist))
+    posts = P.ticker_posts(landing, with_text=False, with_user=False)
+    return count_sentiments(scored_mentions(posts, scores, watchlist))
 
 
 def watched_ticks(ticks: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -107,7 +108,7 @@ def distinct_detail(landing: DataFrame, scores: DataFrame) -> DataFrame:
 
 def tweet_sentiments(landing: DataFrame, scores: DataFrame) -> DataFrame:
     """Each kept post with its ticker list and its latest score."""
-    kept = P.kept_posts(landing).select("tweet_id", "ticker_ids")
+    kept = P.kept_posts(landing, with_text=False, with_user=False).select("tweet_id", "ticker_ids")
     return attach_sentiment(kept, scores).select("tweet_id", "ticker_ids", "sentiment", "scored_at")
 
 

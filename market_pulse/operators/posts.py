@@ -109,34 +109,34 @@ def dedup_posts(landing: DataFrame) -> DataFrame:
                        "arrived_at", "copies")
 
 
-def kept_posts(landing: DataFrame) -> DataFrame:
+def kept_posts(landing: DataFrame, with_text: bool = True, with_user: bool = True) -> DataFrame:
     """The kept copy of every post, parsed: the common input of the analytic jobs.
 
     Columns: tweet_id, arrived_at, first_arrived_at, copies, tweet_created_at
-    (null when unreadable), user_id, user_name, tweet_text (full text),
-    symbols, ticker_ids.
+    (null when unreadable), symbols, ticker_ids, and unless switched off
+    user_id, user_name and tweet_text (the full text).  Only the fields a
+    job needs travel through the deduplicating aggregation.
     """
-    kept = latest_copy(landing, {
-        "created_at": F.col("created_at"),
-        "user_id": F.col("user.id"),
-        "user_name": F.col("user.name"),
-        "text": F.col("text"),
-        "full_text": F.col("extended_tweet.full_text"),
-        "symbols": F.col("entities.symbols"),
-    })
-    return kept.select(
-        "tweet_id", "arrived_at", "first_arrived_at", "copies",
-        TM.parse_feed_time("created_at").alias("tweet_created_at"),
-        "user_id", "user_name",
-        TX.full_text("full_text", "text").alias("tweet_text"),
-        "symbols",
-        TX.ticker_list("symbols").alias("ticker_ids"),
-    )
-
-
-def ticker_posts(landing: DataFrame) -> DataFrame:
+    carried = {"created_at": F.col("created_at"), "symbols": F.col("entities.symbols")}
+    if with_user:
+        carried.update({"user_id": F.col("user.id"), "user_name": F.col("user.name")})
+    if with_text:
+        carried.update({"text": F.col("text"), "full_text": F.col("extended_tweet.full_text")})
+    kept = latest_copy(landing, carried)
+    cols = ["tweet_id", "arrived_at", "first_arrived_at", "copies",
+            TM.parse_feed_time("created_at").alias("tweet_created_at")]
+    if with_user:
+        cols += ["user_id", "user_name"]
+    if with_text:
+        cols.append(TX.full_text("full_text", "text").alias("tweet_text"))
+    cols += ["symbols", TX.ticker_list("symbols").alias("ticker_ids")]
+    return kept.select(*cols)
+
+
+def ticker_posts(landing: DataFrame, with_text: bool = True, with_user: bool = True) -> DataFrame:
     """Kept posts with a readable time and a non-empty symbol list."""
-    return kept_posts(landing).where(F.col("tweet_created_at").isNotNull() & TX.has_symbols("symbols"))
+    return kept_posts(landing, with_text, with_user).where(
+        F.col("tweet_created_at").isNotNull() & TX.has_symbols("symbols"))
 
 
 # ---------------------------------------------------------------------------

@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from market_pulse.functions import text as TX
 from market_pulse.operators.ranking import with_positions
 from market_pulse.schemas import flat_schema
+from market_pulse.sources.tables import spread
 
 VOCABULARY_SIZE = 1000
 MIN_DOCUMENTS = 2
@@ -158,7 +159,7 @@ class SentimentModel:
         self.stop_words = stop_words
 
     def transform(self, df: DataFrame, text: str = "text", predicted: str = "predicted") -> DataFrame:
-        prepared = df.withColumn("terms", term_column(text, self.lookup, self.stop_words))
+        prepared = spread(df).withColumn("terms", term_column(text, self.lookup, self.stop_words))
         scored = self.pipeline.transform(prepared)
         return scored.withColumnRenamed("_predicted", predicted).drop(
             "terms", "_tf", "_tfidf", "features", "rawPrediction", "probability", "prediction")
@@ -181,7 +182,8 @@ def fit_sentiment(rows: DataFrame, lookup: list[tuple[str, str]], stop_words: li
                   max_iter: int = 100) -> SentimentModel:
     """Fit vocabulary, IDF and the classifier on ``rows`` (id, text, sentiment)."""
     stop_words = english_stop_words() if stop_words is None else stop_words
-    docs = rows.select("text", "sentiment", term_column("text", lookup, stop_words).alias("terms")).persist()
+    docs = spread(rows).select("text", "sentiment",
+                               term_column("text", lookup, stop_words).alias("terms")).persist()
     try:
         n_docs = docs.count()
         vocab_rows = _collect_vocabulary(vocabulary(docs))

@@ -21,15 +21,20 @@ from market_pulse.functions import times as TM
 from market_pulse.operators import analytics as A
 from market_pulse.operators import posts as P
 from market_pulse.operators import serving as S
-from market_pulse.sources.tables import read_table
+from market_pulse.sources.tables import read_table, spread
 
 # The day the day-level jobs process when none is given: a Sunday on which
 # the clocks move forward, so the day has 23 hours.
 DEFAULT_DAY = dt.date(2024, 3, 10)
 
 
+# Landed fact tables; lookup tables and stores are read as they are.
+FACT_TABLES = {"tweet_landing", "tweet_scores", "tick_landing", "feed_messages", "labelled_posts"}
+
+
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_table(spark, root, name)
+    df = read_table(spark, root, name)
+    return spread(df) if name in FACT_TABLES else df
 
 
 def _detail(spark: SparkSession, root: str) -> DataFrame:
@@ -114,7 +119,8 @@ def authors_union(spark: SparkSession, root: str, tickers: list[str] | None = No
 
 def approx_unique_authors(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct authors per watched ticker and business day."""
-    posts = P.kept_posts(_t(spark, root, "tweet_landing")).where(F.col("tweet_created_at").isNotNull())
+    posts = P.kept_posts(_t(spark, root, "tweet_landing"), with_text=False).where(
+        F.col("tweet_created_at").isNotNull())
     mentions = P.mentions_by_symbol(posts, _t(spark, root, "watchlist"))
     return S.approx_unique_authors(mentions)
 
@@ -185,13 +191,15 @@ def dedup_tweets(spark: SparkSession, root: str) -> DataFrame:
 
 def ticker_mentions(spark: SparkSession, root: str) -> DataFrame:
     """Watched tickers found in each kept post's ticker list, ignoring case."""
-    kept = P.kept_posts(_t(spark, root, "tweet_landing")).select("tweet_id", "ticker_ids")
+    kept = P.kept_posts(_t(spark, root, "tweet_landing"), with_text=False, with_user=False).select(
+        "tweet_id", "ticker_ids")
     return P.mentions_in_list(kept, _t(spark, root, "watchlist")).select("tweet_id", "ticker")
 
 
 def exact_ticker_mentions(spark: SparkSession, root: str) -> DataFrame:
     """Watched tickers each kept post names exactly."""
-    kept = P.kept_posts(_t(spark, root, "tweet_landing")).select("tweet_id", "symbols")
+    kept = P.kept_posts(_t(spark, root, "tweet_landing"), with_text=False, with_user=False).select(
+        "tweet_id", "symbols")
     return P.exact_mentions(kept, _t(spark, root, "watchlist")).select("tweet_id", "ticker")
 
 
@@ -237,7 +245,7 @@ def extract_tickers(spark: SparkSession, root: str) -> DataFrame:
 def describe_emoji(spark: SparkSession, root: str) -> DataFrame:
     """Post text with each emoji replaced by its description."""
     lookup = TX.emoji_lookup(_t(spark, root, "emoji_names"))
-    return _t(spark, root, "tweet_landing").select(
+    return spread(_t(spark, root, "tweet_landing")).select(
         F.col("id").alias("tweet_id"), "arrived_at",
         TX.describe_emoji(TX.full_text("extended_tweet.full_text", "text"), lookup).alias("described"))
 
@@ -245,7 +253,7 @@ def describe_emoji(spark: SparkSession, root: str) -> DataFrame:
 def clean_text(spark: SparkSession, root: str) -> DataFrame:
     """Post text cleaned for the sentiment model."""
     lookup = TX.emoji_lookup(_t(spark, root, "emoji_names"))
-    return _t(spark, root, "tweet_landing").select(
+    return spread(_t(spark, root, "tweet_landing")).select(
         F.col("id").alias("tweet_id"), "arrived_at",
         TX.clean_text(TX.full_text("extended_tweet.full_text", "text"), lookup).alias("cleaned"))
 
@@ -576,7 +584,8 @@ def text_terms(spark: SparkSession, root: str, stop_words: list[str] | None = No
     """Each labelled text with its model terms."""
     from market_pulse.operators import sentiment as M
     stop_words = M.english_stop_words() if stop_words is None else stop_words
-    return _labelled(spark, root).withColumn("terms", M.term_column("text", _lookup(spark, root), stop_words))
+    return spread(_labelled(spark, root)).withColumn("terms", M.term_column("text", _lookup(spark, root),
+                                                                          stop_words))
 
 
 def vocabulary(spark: SparkSession, root: str, stop_words: list[str] | None = None) -> DataFrame:

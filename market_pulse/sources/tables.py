@@ -42,3 +42,16 @@ def stream_table(spark: SparkSession, root: str, name: str, schema: T.StructType
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_path(root, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores before CPU-heavy per-row work.
+
+    Only an input with fewer partitions than the default parallelism (a
+    small table stored as one row group, say) is redistributed; large
+    inputs already arrive in many splits and pass through untouched.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
