@@ -26,7 +26,6 @@ def _csv_options(sep: str) -> dict[str, str]:
         "quote": '"',
         "escape": '"',
         "nullValue": NULL_MARKER,
-        "emptyValue": '""',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "timestampFormat": TIMESTAMP_FORMAT,
@@ -37,7 +36,7 @@ def _csv_options(sep: str) -> dict[str, str]:
 def write_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = True) -> None:
     """Write ``df`` as header CSV to ``path``, replacing it; one file when ``single_file``."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**_csv_options(sep)).csv(path)
+    out.write.mode("overwrite").options(**_csv_options(sep)).option("emptyValue", '""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, sep: str = ",") -> DataFrame:
