@@ -618,28 +618,44 @@ def train_sentiment(spark: SparkSession, root: str, seed: int = 0, model_path: s
 
     from market_pulse.operators import sentiment as M
     from market_pulse.session import new_work_dir
+    from concurrent.futures import ThreadPoolExecutor
     lookup = _lookup(spark, root)
+    stop_words = M.english_stop_words()
     split = M.stratified_split(_labelled(spark, root), seed).persist()
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
-    model = M.fit_sentiment(train, lookup)
+    # The held-out fit and the final fit on all rows are independent; run them together.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        held_out = pool.submit(M.fit_sentiment, train, lookup, stop_words)
+        everything = pool.submit(M.fit_sentiment, _labelled(spark, root), lookup, stop_words)
+        model, final = held_out.result(), everything.result()
     predicted = model.transform(test).select("id", "text", "sentiment", "predicted").persist()
     report = M.classification_report(predicted).collect()
     logging.getLogger(__name__).info("held-out report: %s", [r.asDict() for r in report])
-    final = M.fit_sentiment(_labelled(spark, root), lookup)
     final.save(model_path or f"{new_work_dir(spark, 'model')}/sentiment")
     return predicted
 
 
-def cross_validate(spark: SparkSession, root: str, folds: int = 5, seed: int = 0) -> DataFrame:
-    """Mean micro-F1 (accuracy) over stratified folds of all labelled rows."""
+def cross_validate(spark: SparkSession, root: str, folds: int = 5, seed: int = 0,
+                   parallelism: int = 5) -> DataFrame:
+    """Mean micro-F1 (accuracy) over stratified folds of all labelled rows.
+
+    Folds are fitted concurrently (each fit is a series of small Spark
+    jobs), as Spark's own cross-validator does with ``parallelism``.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     from market_pulse.operators import sentiment as M
     lookup = _lookup(spark, root)
+    stop_words = M.english_stop_words()
     assigned = M.stratified_folds(_labelled(spark, root), folds, seed).persist()
-    scores = []
-    for k in range(folds):
-        model = M.fit_sentiment(assigned.where(F.col("fold") != k), lookup)
-        scores.append(M.accuracy(model.transform(assigned.where(F.col("fold") == k))))
+
+    def score(k: int) -> float:
+        model = M.fit_sentiment(assigned.where(F.col("fold") != k), lookup, stop_words)
+        return M.accuracy(model.transform(assigned.where(F.col("fold") == k)))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        scores = list(pool.map(score, range(folds)))
     assigned.unpersist()
     return spark.createDataFrame([(folds, float(sum(scores) / folds))], "folds int, mean_micro_f1 double")
 
