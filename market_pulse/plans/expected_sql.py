@@ -412,3 +412,281 @@ BY_JOB: dict[str, str] = {
     "quality_gate": QUALITY_GATE,
     "tick_range_report": TICK_RANGE_REPORT,
 }
+
+
+# ---------------------------------------------------------------------------
+# Stores, files and streams
+
+_DAY_SCORED = f"""day_scored AS (
+  SELECT dp.*, sc.sentiment FROM day_posts dp JOIN scores sc ON sc.tweet_id = dp.id
+)"""
+
+_DAY_MINUTES = """day_sym AS (
+  SELECT id, upper(s.text) AS sym FROM (SELECT id, unnest(entities.symbols) AS s FROM day_scored)
+), day_hits AS (
+  SELECT DISTINCT day_sym.id, w.ticker FROM day_sym JOIN watchlist w ON contains(day_sym.sym, w.ticker)
+), day_minutes AS (
+  SELECT h.ticker, date_trunc('minute', d.tweet_created_at) AS minute,
+         count(*) FILTER (WHERE d.sentiment = 'positive') AS positive_count,
+         count(*) FILTER (WHERE d.sentiment = 'negative') AS negative_count,
+         count(*) FILTER (WHERE d.sentiment = 'neutral') AS neutral_count
+  FROM day_hits h JOIN day_scored d USING (id) GROUP BY 1, 2
+)"""
+
+APPEND_SENTIMENT_MINUTES = _with(DAY_POSTS, SCORES, _DAY_SCORED, _DAY_MINUTES) + """
+SELECT ticker, minute, positive_count, negative_count, neutral_count FROM minute_store
+UNION ALL
+SELECT * FROM day_minutes m
+WHERE NOT EXISTS (SELECT 1 FROM minute_store s WHERE s.ticker = m.ticker AND s.minute = m.minute)
+"""
+
+BACKFILL_DAY = (_with(DAY_POSTS, SCORES, _DAY_SCORED, _DAY_MINUTES) + f"""
+SELECT ticker, minute, positive_count, negative_count, neutral_count FROM minute_store
+WHERE minute < {_local(DAY)} OR minute >= {_local(DAY_AFTER)}
+UNION ALL
+SELECT * FROM day_minutes
+""").replace(DAY, "2024-03-05").replace(DAY_AFTER, "2024-03-06").replace(DAY_AFTER_NEXT, "2024-03-07")
+
+APPEND_PRICE_MINUTES = f"""
+WITH day_ticks AS (
+  SELECT * FROM tick_landing
+  WHERE {_ARRIVED_D_OR_NEXT}
+    AND {_instant('"timestamp"')} >= {_local(DAY)} AND {_instant('"timestamp"')} < {_local(DAY_AFTER)}
+    AND id IN (SELECT ticker FROM watchlist)
+), day_minutes AS (
+  SELECT id AS ticker, date_trunc('minute', {_instant('"timestamp"')}) AS minute, avg(price) AS price
+  FROM day_ticks GROUP BY 1, 2
+)
+SELECT ticker, minute, price FROM price_store
+UNION ALL
+SELECT * FROM day_minutes m
+WHERE NOT EXISTS (SELECT 1 FROM price_store s WHERE s.ticker = m.ticker AND s.minute = m.minute)
+"""
+
+STAGING_LOAD = _with(DAY_POSTS, SCORES) + f"""
+SELECT 'ticks' AS table_name, DATE '{DAY}' AS day, (SELECT count(*) FROM ({PROCESS_TICKS})) AS rows
+UNION ALL SELECT 'tweets', DATE '{DAY}', (SELECT count(*) FROM day_posts)
+UNION ALL SELECT 'users', DATE '{DAY}', (SELECT count(*) FROM day_posts)
+UNION ALL SELECT 'sentiments', DATE '{DAY}',
+  (SELECT count(*) FROM day_posts dp JOIN scores sc ON sc.tweet_id = dp.id)
+"""
+
+CSV_DAY_SINK = PROCESS_TWEETS
+
+ANALYTIC_SCAN = f"""
+SELECT ticker, minute, timezone('{ZONE}', minute) AS local_minute, positive_count, negative_count,
+       neutral_count, positive_count + negative_count + neutral_count AS total_count
+FROM minute_store
+"""
+
+DASHBOARD_LOAD = f"""
+SELECT coalesce(m.ticker, p.ticker) AS ticker, coalesce(m.minute, p.minute) AS minute,
+       timezone('{ZONE}', coalesce(m.minute, p.minute)) AS local_minute,
+       coalesce(m.positive_count, 0) AS positive_count, coalesce(m.negative_count, 0) AS negative_count,
+       coalesce(m.neutral_count, 0) AS neutral_count, p.price
+FROM minute_store m FULL OUTER JOIN price_store p ON m.ticker = p.ticker AND m.minute = p.minute
+"""
+
+LABEL_DISTRIBUTION = """
+SELECT sentiment, count(*) AS rows, count(*) / sum(count(*)) OVER () AS share
+FROM labelled_posts WHERE text IS NOT NULL AND sentiment IS NOT NULL GROUP BY sentiment
+"""
+
+STREAM_SUBSCRIBE = "SELECT topic, topic_partition, topic_offset, value, arrived_at FROM feed_messages"
+
+STREAM_LANDING = f"""
+SELECT topic, CAST(timezone('{ZONE}', arrived_at) AS DATE) AS arrival_day, topic_partition, topic_offset, value
+FROM feed_messages
+"""
+
+LAST_PER_SECOND = """
+SELECT topic, arrival_second, topic_partition, topic_offset, value FROM (
+  SELECT topic, date_trunc('second', arrived_at) AS arrival_second, topic_partition, topic_offset, value,
+         row_number() OVER (PARTITION BY topic, date_trunc('second', arrived_at)
+                            ORDER BY arrived_at DESC, topic_partition DESC, topic_offset DESC) AS rn
+  FROM feed_messages
+) WHERE rn = 1
+"""
+
+STREAMING_PRICE_MINUTES = f"""
+SELECT id AS ticker, date_trunc('minute', {_instant('"timestamp"')}) AS minute, avg(price) AS price,
+       count(*) AS ticks
+FROM tick_landing
+WHERE id IN (SELECT ticker FROM watchlist) AND "timestamp" IS NOT NULL AND price IS NOT NULL
+  AND arrived_at <= {_instant('"timestamp"')} + INTERVAL 2 HOUR
+GROUP BY 1, 2
+"""
+
+STREAMING_SENTIMENT_MINUTES = _with(KEPT, SCORES) + f""",
+firsts AS (SELECT id, min(arrived_at) AS first_arrived_at FROM tweet_landing GROUP BY id),
+posts AS (
+  SELECT k.id AS tweet_id, {_parse('k.created_at')} AS tweet_created_at, k.entities.symbols AS symbols
+  FROM kept k JOIN firsts f USING (id)
+  WHERE {_parse('k.created_at')} IS NOT NULL
+    AND f.first_arrived_at <= {_parse('k.created_at')} + INTERVAL 2 HOUR
+    AND len(k.entities.symbols) > 0
+),
+""" + MENTIONS + ",\n" + SENTIMENT_MINUTES + "\nSELECT * FROM sm"
+
+STREAM_TICK_FILTER = """
+SELECT topic_partition, topic_offset, value ->> 'id' AS ticker, TRY_CAST(value ->> 'price' AS DOUBLE) AS price,
+       TRY_CAST(value ->> 'timestamp' AS BIGINT) AS event_ms, arrived_at
+FROM feed_messages
+WHERE topic = 'price-ticks' AND json_valid(value) AND json_type(value) = 'OBJECT'
+  AND (value ->> 'id') IN (SELECT ticker FROM watchlist)
+"""
+
+BY_JOB.update({
+    "append_sentiment_minutes": APPEND_SENTIMENT_MINUTES,
+    "append_price_minutes": APPEND_PRICE_MINUTES,
+    "backfill_day": BACKFILL_DAY,
+    "staging_load": STAGING_LOAD,
+    "csv_day_sink": CSV_DAY_SINK,
+    "analytic_scan": ANALYTIC_SCAN,
+    "dashboard_load": DASHBOARD_LOAD,
+    "label_distribution": LABEL_DISTRIBUTION,
+    "stream_subscribe": STREAM_SUBSCRIBE,
+    "stream_landing": STREAM_LANDING,
+    "last_per_second": LAST_PER_SECOND,
+    "streaming_price_minutes": STREAMING_PRICE_MINUTES,
+    "streaming_sentiment_minutes": STREAMING_SENTIMENT_MINUTES,
+    "stream_tick_filter": STREAM_TICK_FILTER,
+})
+
+
+def _symbols_json(symbols: str) -> str:
+    # Compact JSON of the list; fields that are null are left out of their object.
+    return (f"regexp_replace(regexp_replace(to_json({symbols})::VARCHAR, '\"indices\":null,?', '', 'g'), "
+            f"',?\"text\":null', '', 'g')")
+
+
+ARRAY_TO_TEXT = f"""
+SELECT id AS tweet_id, arrived_at, {_symbols_json('entities.symbols')} AS symbols_text FROM tweet_landing
+"""
+
+CONVERT_LANDING_DAY = f"""
+SELECT id AS tweet_id, "user".id AS user_id, created_at AS tweet_created_at, source AS tweet_source,
+       retweet_count AS tweet_retweet_count, favorite_count AS tweet_favorite_count, text AS tweet_text,
+       extended_tweet.full_text AS tweet_full_text, {_symbols_json('entities.symbols')} AS symbols
+FROM tweet_landing WHERE {_ARRIVED_D}
+"""
+
+CSV_DAY_SCAN = CONVERT_LANDING_DAY
+
+_INNER = """(CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value
+             WHEN json_valid(value) AND json_type(value) = 'VARCHAR' AND json_valid(value ->> '$')
+                  AND json_type(value ->> '$') = 'OBJECT' THEN value ->> '$' END)"""
+
+STREAM_DECODE = f"""
+WITH m AS (SELECT *, {_INNER} AS obj FROM feed_messages)
+SELECT topic, topic_partition, topic_offset,
+       CASE WHEN topic = 'social-posts' THEN TRY_CAST(obj ->> 'id' AS BIGINT) END AS post_id,
+       CASE WHEN topic = 'social-posts' THEN obj ->> 'created_at' END AS post_created_at,
+       CASE WHEN topic = 'social-posts' THEN obj ->> 'text' END AS post_text,
+       CASE WHEN topic = 'social-posts' THEN obj -> 'extended_tweet' ->> 'full_text' END AS post_full_text,
+       CASE WHEN topic = 'price-ticks' THEN obj ->> 'id' END AS tick_symbol,
+       CASE WHEN topic = 'price-ticks' THEN TRY_CAST(obj ->> 'price' AS DOUBLE) END AS tick_price,
+       CASE WHEN topic = 'price-ticks' THEN TRY_CAST(obj ->> 'timestamp' AS BIGINT) END AS tick_ms
+FROM m WHERE obj IS NOT NULL
+"""
+
+STREAM_CASHTAG_FILTER = f"""
+WITH m AS (SELECT *, {_INNER} AS obj FROM feed_messages WHERE topic = 'social-posts'),
+t AS (
+  SELECT *, list_transform(regexp_extract_all(coalesce(obj -> 'extended_tweet' ->> 'full_text', obj ->> 'text'),
+                                              '\\$([\\p{{L}}\\p{{N}}_]+)', 1), lambda x: upper(x)) AS tags
+  FROM m WHERE obj IS NOT NULL
+)
+SELECT topic, topic_partition, topic_offset FROM t
+WHERE contains(obj, 'symbols') AND list_has_any(tags, (SELECT list(upper(ticker)) FROM watchlist))
+"""
+
+JSON_DAY_SCAN = f"""
+WITH lines AS (
+  SELECT value FROM feed_messages
+  WHERE topic = 'price-ticks' AND value IS NOT NULL AND value <> '' AND {_ARRIVED_D}
+), parsed AS (
+  SELECT value, json_valid(value) AND json_type(value) = 'OBJECT' AS is_object FROM lines
+)
+SELECT CASE WHEN is_object THEN value ->> 'id' END AS id,
+       CASE WHEN is_object THEN TRY_CAST(value ->> 'price' AS DOUBLE) END AS price,
+       CASE WHEN is_object THEN TRY_CAST(value ->> 'timestamp' AS BIGINT) END AS "timestamp",
+       CASE WHEN is_object THEN TRY_CAST(value ->> 'changePercent' AS DOUBLE) END AS changePercent,
+       CASE WHEN is_object THEN TRY_CAST(value ->> 'dayVolume' AS BIGINT) END AS dayVolume,
+       CASE WHEN is_object THEN TRY_CAST(value ->> 'change' AS DOUBLE) END AS change,
+       CASE WHEN is_object THEN NULL ELSE value END AS corrupt_record
+FROM parsed
+"""
+
+def _detail_by_day(first: str, last: str, scored: bool) -> str:
+    """Detail rows each night from ``first`` to ``last`` adds: (d, ticker, post, name, text, label).
+
+    A night's posts are the kept copies of the arrivals of d and d+1 created on d with a symbol;
+    an author's names at d are those of the author's posts of nights up to d.
+    """
+    label = "sc.sentiment" if scored else "CAST(NULL AS VARCHAR)"
+    score_join = "JOIN scores sc ON sc.tweet_id = dp.id" if scored else ""
+    return f"""days AS (
+  SELECT CAST(d AS DATE) AS d FROM generate_series(DATE '{first}', DATE '{last}', INTERVAL 1 DAY) g(d)
+), win AS (
+  SELECT days.d, t.* FROM days JOIN tweet_landing t
+    ON t.arrived_at >= timezone('{ZONE}', days.d::TIMESTAMP)
+   AND t.arrived_at < timezone('{ZONE}', (days.d + 2)::TIMESTAMP)
+), win_kept AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY d, id ORDER BY arrived_at DESC) AS rn FROM win) WHERE rn = 1
+), dp AS (
+  SELECT d, id, {_parse('created_at')} AS ts, "user".id AS uid, "user".name AS uname,
+         coalesce(extended_tweet.full_text, text) AS tweet_text, entities.symbols AS symbols
+  FROM win_kept
+  WHERE {_parse('created_at')} >= timezone('{ZONE}', d::TIMESTAMP)
+    AND {_parse('created_at')} < timezone('{ZONE}', (d + 1)::TIMESTAMP)
+    AND len(entities.symbols) > 0
+), names_upto AS (
+  SELECT DISTINCT days.d, dp.uid, dp.uname FROM days JOIN dp ON dp.d <= days.d
+), hits AS (
+  SELECT DISTINCT x.d, x.id, w.ticker
+  FROM (SELECT d, id, upper(unnest(symbols).text) AS sym FROM dp) x JOIN watchlist w ON contains(x.sym, w.ticker)
+), nightly_detail AS (
+  SELECT DISTINCT dp.d, h.ticker, dp.ts AS tweet_created_at, dp.id AS tweet_id, n.uname AS user_name,
+         dp.tweet_text, {label} AS sentiment
+  FROM hits h JOIN dp ON dp.d = h.d AND dp.id = h.id
+  {score_join}
+  JOIN names_upto n ON n.d = dp.d AND n.uid = dp.uid
+)"""
+
+
+APPEND_TICKER_TWEETS = _with(SCORES, _detail_by_day("2024-03-04", "2024-03-15", scored=True)) + """
+SELECT ticker, tweet_created_at, tweet_id, user_name, tweet_text, sentiment FROM nightly_detail
+"""
+
+_NEW_DAY_MINUTES = """new_minutes AS (
+  SELECT DISTINCT w.ticker, date_trunc('minute', x.tweet_created_at) AS minute
+  FROM (SELECT tweet_created_at, upper(unnest(entities.symbols).text) AS sym FROM day_posts) x
+  JOIN watchlist w ON contains(x.sym, w.ticker)
+  WHERE NOT EXISTS (SELECT 1 FROM minute_store s WHERE s.ticker = w.ticker
+                    AND s.minute = date_trunc('minute', x.tweet_created_at))
+)"""
+
+DAILY_RUN = _with(DAY_POSTS, _NEW_DAY_MINUTES, _detail_by_day("2024-03-04", DAY, scored=False)) + f"""
+SELECT 'ticks' AS table_name, (SELECT count(*) FROM ({PROCESS_TICKS})) AS rows
+UNION ALL SELECT 'tweets', (SELECT count(*) FROM day_posts)
+UNION ALL SELECT 'users', (SELECT count(*) FROM day_posts)
+UNION ALL SELECT 'sentiments', (SELECT count(*) FROM day_posts)
+UNION ALL SELECT 'sentiment_minutes', (SELECT count(*) FROM new_minutes)
+UNION ALL SELECT 'price_minutes', (SELECT count(*) FROM ({APPEND_PRICE_MINUTES}) a
+                                   WHERE NOT EXISTS (SELECT 1 FROM price_store s
+                                                     WHERE s.ticker = a.ticker AND s.minute = a.minute))
+UNION ALL SELECT 'ticker_tweets', (SELECT count(*) FROM nightly_detail WHERE d = DATE '{DAY}')
+"""
+
+BY_JOB.update({
+    "array_to_text": ARRAY_TO_TEXT,
+    "convert_landing_day": CONVERT_LANDING_DAY,
+    "csv_day_scan": CSV_DAY_SCAN,
+    "stream_decode": STREAM_DECODE,
+    "stream_cashtag_filter": STREAM_CASHTAG_FILTER,
+    "json_day_scan": JSON_DAY_SCAN,
+    "append_ticker_tweets": APPEND_TICKER_TWEETS,
+    "daily_run": DAILY_RUN,
+})

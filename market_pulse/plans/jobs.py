@@ -801,10 +801,10 @@ def streaming_sentiment_minutes(spark: SparkSession, root: str, lateness: str =
     from market_pulse.streaming import feeds as FD
     out, ckpt = _stream_dirs(spark, "live-sentiment")
     posts = stream_table(spark, root, "tweet_landing", POST_LANDING)
-    live = FD.live_sentiment_minutes(posts, _t(spark, root, "tweet_scores"), _t(spark, root, "watchlist"),
-                                     lateness)
-    _run_twice(lambda: FD.run_changelog(live, out, ckpt))
-    return FD.read_changelog(spark, out, ["ticker", "minute"])
+    deltas = FD.live_sentiment_deltas(posts, _t(spark, root, "tweet_scores"), _t(spark, root, "watchlist"),
+                                      lateness)
+    _run_twice(lambda: FD.run_delta_log(deltas, out, ckpt, ["ticker", "minute_us"]))
+    return FD.read_sentiment_minutes(spark, out)
 
 
 def streaming_price_minutes(spark: SparkSession, root: str, lateness: str = "2 hours") -> DataFrame:

@@ -18,7 +18,6 @@ from market_pulse import DEFAULT_ZONE
 from market_pulse.functions import text as TX
 from market_pulse.functions import times as TM
 from market_pulse.operators import analytics as A
-from market_pulse.operators import posts as P
 from market_pulse.schemas import FEED_MESSAGE, POST, POST_TOPIC, TICK, TICK_TOPIC
 
 MAX_WATCHED_TICKERS = 100_000
@@ -224,31 +223,125 @@ def last_per_second(messages: DataFrame, watermark: str | None = None) -> DataFr
                     F.col("_m.topic_offset").alias("topic_offset"), F.col("_m.value").alias("value")))
 
 
-def live_sentiment_minutes(posts: DataFrame, scores: DataFrame, watchlist: DataFrame,
-                           lateness: str = "2 hours") -> DataFrame:
-    """Per-minute sentiment counts per watched ticker from a post stream.
-
-    A post counts when a copy landed at most ``lateness`` after its
-    creation (so its first copy did); copies are deduplicated by id within
-    the watermark, joined to the static scores and the watchlist, and
-    counted per ticker and minute window.
+DELTA_SCHEMA = ("ticker string, minute_us bigint, d_posts bigint, d_positive bigint, d_negative bigint, "
+                "d_neutral bigint")
+POST_STATE_SCHEMA = ("latest_us bigint, first_us bigint, created_us bigint, tickers string, sentiment string, "
+                     "scored boolean")
+_LABELS = ("positive", "negative", "neutral")
+
+
+def _contribution(state: tuple | None, lateness_us: int) -> dict:
+    """(ticker, minute) -> [posts, positive, negative, neutral] that one post adds to the counts."""
+    if state is None:
+        return {}
+    latest_us, first_us, created_us, tickers, sentiment, scored = state
+    if not scored or created_us is None or not tickers or first_us > created_us + lateness_us:
+        return {}
+    minute = created_us - created_us % 60_000_000
+    counts = [1] + [int(sentiment == label) for label in _LABELS]
+    return {(t, minute): counts for t in tickers.split(",")}
+
+
+def _post_tracker(lateness_us: int, retention_ms: int):
+    """State function: keep each post's latest copy and first arrival; emit count changes."""
+    import pandas as pd
+
+    def track(key, frames, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        old = tuple(state.get) if state.exists else None
+        cur = old
+        for pdf in frames:
+            if pdf.empty:
+                continue
+            last = pdf.loc[pdf["arrived_us"].idxmax()]
+            first_us = int(pdf["arrived_us"].min())
+            if cur is None or int(last["arrived_us"]) >= cur[0]:
+                created = None if pd.isna(last["created_us"]) else int(last["created_us"])
+                tickers = None if last["tickers"] is None or pd.isna(last["tickers"]) else str(last["tickers"])
+                sentiment = None if last["sentiment"] is None or pd.isna(last["sentiment"]) else str(last["sentiment"])
+                cur = (int(last["arrived_us"]), first_us if cur is None else min(first_us, cur[1]), created,
+                       tickers, sentiment, bool(last["scored"]))
+            else:
+                cur = cur[:1] + (min(first_us, cur[1]),) + cur[2:]
+        before, after = _contribution(old, lateness_us), _contribution(cur, lateness_us)
+        rows = []
+        for k in set(before) | set(after):
+            b, a = before.get(k, [0, 0, 0, 0]), after.get(k, [0, 0, 0, 0])
+            d = [x - y for x, y in zip(a, b)]
+            if any(d):
+                rows.append((k[0], k[1], *d))
+        state.update(cur)
+        state.setTimeoutTimestamp(cur[0] // 1000 + retention_ms)
+        if rows:
+            yield pd.DataFrame(rows, columns=["ticker", "minute_us", "d_posts", "d_positive", "d_negative",
+                                              "d_neutral"])
+
+    return track
+
+
+def _interval_micros(text: str) -> int:
+    number, unit = text.split()
+    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
+    return int(float(number) * scale * 1_000_000)
+
+
+def live_sentiment_deltas(posts: DataFrame, scores: DataFrame, watchlist: DataFrame,
+                          lateness: str = "2 hours", retention: str = "2 days") -> DataFrame:
+    """Changes to per-minute sentiment counts from a post stream, one state entry per post.
+
+    Each post keeps, in Spark's state store, the copy with the latest
+    arrival and the time of its first arrival, so a re-sent copy that
+    changes the symbols moves the post's contribution (a retraction and an
+    addition).  A post counts when its first copy landed at most
+    ``lateness`` after its creation.  State is dropped ``retention`` after a
+    post's last copy; labels come from the static scores and mentions from
+    the watched tickers (size-checked).
     """
-    parsed = posts.select(
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    tickers = watched_tickers(watchlist)
+    watched = F.array(*[F.lit(t) for t in tickers]) if tickers else F.array().cast("array<string>")
+    symbols = F.col("entities.symbols")
+    mentioned = F.filter(watched, lambda t: F.exists(symbols, lambda s: F.upper(s["text"]).contains(t)))
+    labels = A.latest_scores(scores).select("tweet_id", "sentiment", F.lit(True).alias("scored"))
+    copies = (posts.select(
         F.col("id").alias("tweet_id"), "arrived_at",
-        TM.parse_feed_time("created_at").alias("tweet_created_at"),
-        F.col("entities.symbols").alias("symbols"))
-    timely = parsed.where(F.col("tweet_created_at").isNotNull()
-                          & (F.col("arrived_at") <= F.col("tweet_created_at") + F.expr(f"INTERVAL {lateness}"))
-                          & TX.has_symbols("symbols"))
-    unique = timely.withWatermark("tweet_created_at", lateness).dropDuplicates(["tweet_id", "tweet_created_at"])
-    labelled = unique.join(A.latest_scores(scores).select("tweet_id", "sentiment"), "tweet_id", "inner")
-    mentioned = P.mentions_by_symbol(labelled, watchlist)
-    counted = (mentioned.groupBy("ticker", F.window("tweet_created_at", "1 minute").alias("w"))
-               .agg(F.count_if(F.col("sentiment") == "positive").alias("positive_count"),
-                    F.count_if(F.col("sentiment") == "negative").alias("negative_count"),
-                    F.count_if(F.col("sentiment") == "neutral").alias("neutral_count")))
-    return counted.select("ticker", F.col("w.start").alias("minute"), "positive_count", "negative_count",
-                          "neutral_count")
+        F.unix_micros("arrived_at").alias("arrived_us"),
+        F.unix_micros(TM.parse_feed_time("created_at")).alias("created_us"),
+        F.when(F.size(mentioned) > 0, F.array_join(mentioned, ",")).alias("tickers"))
+        .join(labels, "tweet_id", "left")
+        .withColumn("scored", F.coalesce(F.col("scored"), F.lit(False))))
+    deltas = (copies.withWatermark("arrived_at", retention).groupBy("tweet_id").applyInPandasWithState(
+        _post_tracker(_interval_micros(lateness), _interval_micros(retention) // 1000),
+        DELTA_SCHEMA, POST_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout))
+    return deltas
+
+
+def run_delta_log(deltas: DataFrame, path: str, checkpoint: str, keys: list[str],
+                  available_now: bool = True) -> StreamingQuery:
+    """Sum each micro-batch's count changes per key into its own folder of the change log."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        sums = [F.sum(c).alias(c) for c in batch.columns if c not in keys]
+        batch.groupBy(*keys).agg(*sums).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    writer = deltas.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def read_sentiment_minutes(spark: SparkSession, path: str) -> DataFrame:
+    """The live minute table: summed count changes, keeping minutes that still hold a post."""
+    log = spark.read.schema(DELTA_SCHEMA + ", batch bigint").parquet(path)
+    sums = log.groupBy("ticker", "minute_us").agg(*[F.sum(c).alias(c) for c in
+                                                    ("d_posts", "d_positive", "d_negative", "d_neutral")])
+    return sums.where(F.col("d_posts") > 0).select(
+        "ticker", F.timestamp_micros("minute_us").alias("minute"),
+        F.col("d_positive").alias("positive_count"), F.col("d_negative").alias("negative_count"),
+        F.col("d_neutral").alias("neutral_count"))
 
 
 def live_price_minutes(ticks: DataFrame, watchlist: DataFrame, lateness: str = "2 hours") -> DataFrame:

@@ -130,3 +130,33 @@ def test_live_minutes_equal_batch_when_nothing_is_late(spark, sf01):
     want = {(r["ticker"], r["minute"]): r["price"] for r in batch.collect()}
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) <= 1e-9 * max(1.0, abs(want[k])) for k in want)
+
+
+def test_live_sentiment_retracts_a_post_whose_new_copy_drops_its_symbol(spark):
+    import datetime as dt
+
+    from market_pulse.schemas import SCORE
+    from tests import golden
+    base = new_work_dir(spark, "retract-test")
+    utc = dt.timezone.utc
+    created = (2021, 9, 30, 14, 0, 5)
+    # Made-up copies of one post: the first names AAPL, a re-send an hour later names nothing.
+    first = golden._post(1, 10, "ann", created, ["AAPL"])
+    resend = golden._post(1, 10, "ann", created, [], arrived=dt.datetime(2021, 9, 30, 15, 0, tzinfo=utc))
+    other = golden._post(2, 11, "bob", created, ["AAPL"])
+    for i, rows in enumerate([[first, other], [resend]]):
+        spark.createDataFrame(rows, POST_LANDING).write.parquet(f"{base}/posts/part{i}")
+    scores = spark.createDataFrame([(1, "positive", dt.datetime(2021, 10, 1, tzinfo=utc)),
+                                    (2, "negative", dt.datetime(2021, 10, 1, tzinfo=utc))], SCORE)
+    watchlist = spark.createDataFrame([("AAPL", "A")], "ticker string, display_name string")
+
+    def run(max_files):
+        stream = spark.readStream.schema(POST_LANDING).option("maxFilesPerTrigger", max_files).parquet(
+            f"{base}/posts/*")
+        deltas = FD.live_sentiment_deltas(stream, scores, watchlist, "2 hours")
+        FD.run_delta_log(deltas, f"{base}/log", f"{base}/ckpt", ["ticker", "minute_us"]).awaitTermination()
+        return {(r["ticker"], r["positive_count"], r["negative_count"])
+                for r in FD.read_sentiment_minutes(spark, f"{base}/log").collect()}
+
+    assert run(1) == {("AAPL", 0, 1)}
+    assert run(1) == {("AAPL", 0, 1)}
