@@ -19,6 +19,7 @@ from market_pulse.functions import text as TX
 from market_pulse.functions import times as TM
 from market_pulse.operators import analytics as A
 from market_pulse.schemas import FEED_MESSAGE, POST, POST_TOPIC, TICK, TICK_TOPIC
+from market_pulse.streaming import post_state as PS
 
 MAX_WATCHED_TICKERS = 100_000
 
@@ -223,64 +224,6 @@ def last_per_second(messages: DataFrame, watermark: str | None = None) -> DataFr
                     F.col("_m.topic_offset").alias("topic_offset"), F.col("_m.value").alias("value")))
 
 
-DELTA_SCHEMA = ("ticker string, minute_us bigint, d_posts bigint, d_positive bigint, d_negative bigint, "
-                "d_neutral bigint")
-POST_STATE_SCHEMA = ("latest_us bigint, first_us bigint, created_us bigint, tickers string, sentiment string, "
-                     "scored boolean")
-_LABELS = ("positive", "negative", "neutral")
-
-
-def _contribution(state: tuple | None, lateness_us: int) -> dict:
-    """(ticker, minute) -> [posts, positive, negative, neutral] that one post adds to the counts."""
-    if state is None:
-        return {}
-    latest_us, first_us, created_us, tickers, sentiment, scored = state
-    if not scored or created_us is None or not tickers or first_us > created_us + lateness_us:
-        return {}
-    minute = created_us - created_us % 60_000_000
-    counts = [1] + [int(sentiment == label) for label in _LABELS]
-    return {(t, minute): counts for t in tickers.split(",")}
-
-
-def _post_tracker(lateness_us: int, retention_ms: int):
-    """State function: keep each post's latest copy and first arrival; emit count changes."""
-    import pandas as pd
-
-    def track(key, frames, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        old = tuple(state.get) if state.exists else None
-        cur = old
-        for pdf in frames:
-            if pdf.empty:
-                continue
-            last = pdf.loc[pdf["arrived_us"].idxmax()]
-            first_us = int(pdf["arrived_us"].min())
-            if cur is None or int(last["arrived_us"]) >= cur[0]:
-                created = None if pd.isna(last["created_us"]) else int(last["created_us"])
-                tickers = None if last["tickers"] is None or pd.isna(last["tickers"]) else str(last["tickers"])
-                sentiment = None if last["sentiment"] is None or pd.isna(last["sentiment"]) else str(last["sentiment"])
-                cur = (int(last["arrived_us"]), first_us if cur is None else min(first_us, cur[1]), created,
-                       tickers, sentiment, bool(last["scored"]))
-            else:
-                cur = cur[:1] + (min(first_us, cur[1]),) + cur[2:]
-        before, after = _contribution(old, lateness_us), _contribution(cur, lateness_us)
-        rows = []
-        for k in set(before) | set(after):
-            b, a = before.get(k, [0, 0, 0, 0]), after.get(k, [0, 0, 0, 0])
-            d = [x - y for x, y in zip(a, b)]
-            if any(d):
-                rows.append((k[0], k[1], *d))
-        state.update(cur)
-        state.setTimeoutTimestamp(cur[0] // 1000 + retention_ms)
-        if rows:
-            yield pd.DataFrame(rows, columns=["ticker", "minute_us", "d_posts", "d_positive", "d_negative",
-                                              "d_neutral"])
-
-    return track
-
-
 def _interval_micros(text: str) -> int:
     number, unit = text.split()
     scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
@@ -314,8 +257,8 @@ def live_sentiment_deltas(posts: DataFrame, scores: DataFrame, watchlist: DataFr
         .join(labels, "tweet_id", "left")
         .withColumn("scored", F.coalesce(F.col("scored"), F.lit(False))))
     deltas = (copies.withWatermark("arrived_at", retention).groupBy("tweet_id").applyInPandasWithState(
-        _post_tracker(_interval_micros(lateness), _interval_micros(retention) // 1000),
-        DELTA_SCHEMA, POST_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout))
+        PS.post_tracker(_interval_micros(lateness), _interval_micros(retention) // 1000),
+        PS.DELTA_SCHEMA, PS.POST_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout))
     return deltas
 
 
@@ -335,7 +278,7 @@ def run_delta_log(deltas: DataFrame, path: str, checkpoint: str, keys: list[str]
 
 def read_sentiment_minutes(spark: SparkSession, path: str) -> DataFrame:
     """The live minute table: summed count changes, keeping minutes that still hold a post."""
-    log = spark.read.schema(DELTA_SCHEMA + ", batch bigint").parquet(path)
+    log = spark.read.schema(PS.DELTA_SCHEMA + ", batch bigint").parquet(path)
     sums = log.groupBy("ticker", "minute_us").agg(*[F.sum(c).alias(c) for c in
                                                     ("d_posts", "d_positive", "d_negative", "d_neutral")])
     return sums.where(F.col("d_posts") > 0).select(

@@ -1,0 +1,82 @@
+"""Per-post streaming state: the latest copy of each post and the count changes it causes.
+
+The state function runs in Python workers through ``applyInPandasWithState``.
+This module is small and self-contained and is pickled by value, so the
+workers need no installed copy of the package.
+"""
+
+from __future__ import annotations
+
+import sys
+
+from pyspark import cloudpickle
+
+DELTA_SCHEMA = ("ticker string, minute_us bigint, d_posts bigint, d_positive bigint, d_negative bigint, "
+                "d_neutral bigint")
+POST_STATE_SCHEMA = ("latest_us bigint, first_us bigint, created_us bigint, tickers string, sentiment string, "
+                     "scored boolean")
+_LABELS = ("positive", "negative", "neutral")
+
+
+def _contribution(state: tuple | None, lateness_us: int) -> dict:
+    """(ticker, minute) -> [posts, positive, negative, neutral] that one post adds to the counts."""
+    if state is None:
+        return {}
+    latest_us, first_us, created_us, tickers, sentiment, scored = state
+    if not scored or created_us is None or not tickers or first_us > created_us + lateness_us:
+        return {}
+    minute = created_us - created_us % 60_000_000
+    counts = [1] + [int(sentiment == label) for label in _LABELS]
+    return {(t, minute): counts for t in tickers.split(",")}
+
+
+def _value(x):
+    """A plain Python value, with pandas/NumPy missing values as None."""
+    if x is None or x != x:
+        return None
+    return x.item() if hasattr(x, "item") else x
+
+
+def post_tracker(lateness_us: int, retention_ms: int):
+    """State function: keep each post's latest copy and first arrival; emit count changes."""
+    import pandas as pd
+
+    columns = ["ticker", "minute_us", "d_posts", "d_positive", "d_negative", "d_neutral"]
+
+    def track(key, frames, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        old = tuple(state.get) if state.exists else None
+        cur = old
+        for pdf in frames:
+            if not len(pdf):
+                continue
+            arrived = pdf["arrived_us"].to_numpy()
+            i = int(arrived.argmax())
+            first_us = int(arrived.min())
+            latest_us = int(arrived[i])
+            if cur is None or latest_us >= cur[0]:
+                created = _value(pdf["created_us"].iat[i])
+                cur = (latest_us, first_us if cur is None else min(first_us, cur[1]),
+                       None if created is None else int(created), _value(pdf["tickers"].iat[i]),
+                       _value(pdf["sentiment"].iat[i]), bool(pdf["scored"].iat[i]))
+            else:
+                cur = (cur[0], min(first_us, cur[1])) + cur[2:]
+        before, after = _contribution(old, lateness_us), _contribution(cur, lateness_us)
+        rows = []
+        if before != after:
+            for k in set(before) | set(after):
+                b, a = before.get(k, (0, 0, 0, 0)), after.get(k, (0, 0, 0, 0))
+                d = [x - y for x, y in zip(a, b)]
+                if any(d):
+                    rows.append((k[0], k[1], *d))
+        state.update(cur)
+        state.setTimeoutTimestamp(cur[0] // 1000 + retention_ms)
+        if rows:
+            yield pd.DataFrame.from_records(rows, columns=columns)
+
+    return track
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
