@@ -132,3 +132,32 @@ def ticks_in_time_order(ticks: DataFrame) -> DataFrame:
 def ticker_select(ticks: DataFrame, tickers: list[str]) -> DataFrame:
     """Ticks of the chosen symbols by exact match; columns unchanged."""
     return ticks.where(F.col("id").isin(list(tickers)))
+
+
+def author_renames(posts: DataFrame) -> DataFrame:
+    """Authors known by more than one name, with how many names and when their posts were made.
+
+    Explains why one post can give several detail rows.  ``count_distinct``
+    is planned as two partial aggregations, so a prolific author is reduced
+    map-side.
+    """
+    return (posts.where(F.col("user_id").isNotNull())
+            .groupBy("user_id")
+            .agg(F.count_distinct("user_name").alias("names"),
+                 F.min("tweet_created_at").alias("first_seen"),
+                 F.max("tweet_created_at").alias("last_seen"))
+            .where(F.col("names") > 1))
+
+
+def activity_by_hour(mentions: DataFrame, ticks: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Posts and ticks per watched ticker and local hour of the day (0-23), zeros where none."""
+    posts = (mentions.groupBy("ticker", F.hour(TM.local_wall_clock("tweet_created_at", zone)).alias("hour"))
+             .agg(F.count(F.lit(1)).alias("posts")))
+    timed = ticks.where(F.col("timestamp").isNotNull())
+    tick_hours = (timed.groupBy("ticker", F.hour(TM.local_wall_clock(TM.epoch_millis_to_instant("timestamp"),
+                                                                       zone)).alias("hour"))
+                  .agg(F.count(F.lit(1)).alias("ticks")))
+    joined = posts.join(tick_hours, ["ticker", "hour"], "full_outer")
+    return joined.select("ticker", F.col("hour").cast("int").alias("hour"),
+                         F.coalesce("posts", F.lit(0)).cast("bigint").alias("posts"),
+                         F.coalesce("ticks", F.lit(0)).cast("bigint").alias("ticks"))

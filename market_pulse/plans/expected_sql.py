@@ -690,3 +690,36 @@ BY_JOB.update({
     "append_ticker_tweets": APPEND_TICKER_TWEETS,
     "daily_run": DAILY_RUN,
 })
+
+
+AUTHOR_RENAMES = _with(KEPT) + f"""
+SELECT "user".id AS user_id, count(DISTINCT "user".name) AS names,
+       min({_parse('created_at')}) AS first_seen, max({_parse('created_at')}) AS last_seen
+FROM kept
+WHERE {_parse('created_at')} IS NOT NULL AND "user".id IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT "user".name) > 1
+"""
+
+TICKER_ACTIVITY_HOURS = _with(KEPT) + f""",
+timed AS (
+  SELECT id, {_parse('created_at')} AS ts, entities.symbols AS symbols FROM kept
+  WHERE {_parse('created_at')} IS NOT NULL
+), hits AS (
+  SELECT DISTINCT x.id, x.ts, w.ticker
+  FROM (SELECT id, ts, upper(unnest(symbols).text) AS sym FROM timed) x JOIN watchlist w ON contains(x.sym, w.ticker)
+), post_hours AS (
+  SELECT ticker, CAST(hour(timezone('{ZONE}', ts)) AS INTEGER) AS hour, count(*) AS posts FROM hits GROUP BY 1, 2
+), tick_hours AS (
+  SELECT id AS ticker, CAST(hour(timezone('{ZONE}', {_instant('"timestamp"')})) AS INTEGER) AS hour,
+         count(*) AS ticks
+  FROM tick_landing WHERE id IN (SELECT ticker FROM watchlist) AND "timestamp" IS NOT NULL GROUP BY 1, 2
+)
+SELECT coalesce(p.ticker, t.ticker) AS ticker, coalesce(p.hour, t.hour) AS hour,
+       coalesce(p.posts, 0) AS posts, coalesce(t.ticks, 0) AS ticks
+FROM post_hours p FULL OUTER JOIN tick_hours t ON p.ticker = t.ticker AND p.hour = t.hour
+"""
+
+BY_JOB.update({
+    "author_renames": AUTHOR_RENAMES,
+    "ticker_activity_hours": TICKER_ACTIVITY_HOURS,
+})

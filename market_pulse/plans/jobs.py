@@ -841,3 +841,23 @@ def daily_run(spark: SparkSession, root: str, day=DEFAULT_DAY, first_day=dt.date
     model = M.SentimentModel.load(spark, model_path or _trained_model_path(spark, root))
     return PL.run_night(spark, landing, _t(spark, root, "tick_landing"), _t(spark, root, "watchlist"), model,
                         store_root, day)
+
+
+# ---------------------------------------------------------------------------
+# Further dashboard views
+
+def author_renames(spark: SparkSession, root: str) -> DataFrame:
+    """Authors whose kept posts carry more than one name."""
+    posts = P.kept_posts(_t(spark, root, "tweet_landing"), with_text=False).where(
+        F.col("tweet_created_at").isNotNull())
+    return S.author_renames(posts)
+
+
+def ticker_activity_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Posts and ticks per watched ticker and New York hour of the day."""
+    watchlist = _t(spark, root, "watchlist")
+    posts = P.kept_posts(_t(spark, root, "tweet_landing"), with_text=False, with_user=False).where(
+        F.col("tweet_created_at").isNotNull())
+    mentions = P.mentions_by_symbol(posts, watchlist)
+    ticks = A.watched_ticks(_t(spark, root, "tick_landing"), watchlist)
+    return S.activity_by_hour(mentions, ticks)
