@@ -80,3 +80,23 @@ def test_approx_authors_within_bound(spark, sf01):
     assert all(abs(approx[k] - exact[k]) <= max(2, 0.05 * exact[k]) for k in exact)
     again = {(r["ticker"], r["day"]): r["authors"] for r in jobs.approx_unique_authors(spark, sf01).collect()}
     assert again == approx
+
+
+READ_ONLY_JOBS = [
+    "sentiment_per_minute", "price_per_minute", "sentiment_price_timeline", "sentiment_share", "collected_counts",
+    "unique_authors", "approx_unique_authors", "authors_union", "tweet_page", "time_range_slice", "tick_project",
+    "tweet_flatten", "tweet_user_split", "process_ticks", "process_tweets", "process_users", "tweets_with_tickers",
+    "day_filter", "late_tweet_recovery", "epoch_to_timestamp", "parse_created_at", "source_name", "full_text",
+    "array_to_text", "extract_tickers", "describe_emoji", "clean_text", "minute_bucket", "business_day",
+    "dedup_tweets", "authors_with_tickers", "author_per_tweet", "tweet_sentiment_join", "ticker_tweet_detail",
+    "distinct_detail", "ticker_mentions", "exact_ticker_mentions", "ticker_select", "new_rows_only",
+    "tick_range_report", "analytic_scan", "dashboard_load", "label_distribution", "author_renames",
+    "ticker_activity_hours",
+]
+
+
+@pytest.mark.parametrize("name", READ_ONLY_JOBS)
+def test_no_cross_products(spark, sf001, name):
+    text = plan(getattr(jobs, name)(spark, sf001))
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+    assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
