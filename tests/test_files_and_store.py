@@ -51,6 +51,7 @@ def test_semicolon_labelled_text(spark):
 
 def test_landed_json_with_corrupt_lines(spark):
     root = new_work_dir(spark, "json-test")
+    # Made-up tick lines, two of them deliberately broken.
     good = json.dumps({"id": "ORBQ", "price": 1.25, "timestamp": 5, "changePercent": 0.1, "dayVolume": 2 ** 40,
                        "change": 0.2, "extra": [1]})
     lines = [good, '{"id": "KWNT", "pri', "not json", good]

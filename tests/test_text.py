@@ -48,6 +48,7 @@ def py_clean(text, lookup):
 LOOKUP = sorted([("👍🏿", "thumbs up dark"), ("👍", "thumbs up"), ("1️⃣", "keycap one"),
                  ("👨‍💻", "technologist"), ("👨", "man"), ("🚀", "rocket")], key=lambda r: (-len(r[0]), r[0]))
 
+# Made-up post texts covering retweet marks, cashtags, links, digits, odd spaces and emoji sequences.
 CASES = ["RT @bob: $ORBQ up 5% #win https://x.example/y", "$GOOG RT now", "café_2 costs $5.50", "a#b",
          "👍🏿👍 1️⃣ 👨‍💻👨x🚀", "RT　RT tab\there", "naïve straße Ⅻ ½", "http", "", None,
          "‍👍️", "RTnow"]
