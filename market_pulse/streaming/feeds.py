@@ -231,16 +231,17 @@ def _interval_micros(text: str) -> int:
 
 
 def live_sentiment_deltas(posts: DataFrame, scores: DataFrame, watchlist: DataFrame,
-                          lateness: str = "2 hours", retention: str = "2 days") -> DataFrame:
-    """Changes to per-minute sentiment counts from a post stream, one state entry per post.
+                          lateness: str = "2 hours", retention: str = "2 days", buckets: int = 1024) -> DataFrame:
+    """Changes to per-minute sentiment counts from a post stream, with exact per-post state.
 
     Each post keeps, in Spark's state store, the copy with the latest
     arrival and the time of its first arrival, so a re-sent copy that
     changes the symbols moves the post's contribution (a retraction and an
     addition).  A post counts when its first copy landed at most
-    ``lateness`` after its creation.  State is dropped ``retention`` after a
-    post's last copy; labels come from the static scores and mentions from
-    the watched tickers (size-checked).
+    ``lateness`` after its creation.  Posts are held in ``buckets`` hash
+    buckets of their id, so one Python call handles many posts; a post is
+    dropped ``retention`` after its last copy.  Labels come from the static
+    scores and mentions from the watched tickers (size-checked).
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -255,11 +256,11 @@ def live_sentiment_deltas(posts: DataFrame, scores: DataFrame, watchlist: DataFr
         F.unix_micros(TM.parse_feed_time("created_at")).alias("created_us"),
         F.when(F.size(mentioned) > 0, F.array_join(mentioned, ",")).alias("tickers"))
         .join(labels, "tweet_id", "left")
-        .withColumn("scored", F.coalesce(F.col("scored"), F.lit(False))))
-    deltas = (copies.withWatermark("arrived_at", retention).groupBy("tweet_id").applyInPandasWithState(
-        PS.post_tracker(_interval_micros(lateness), _interval_micros(retention) // 1000),
-        PS.DELTA_SCHEMA, PS.POST_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout))
-    return deltas
+        .withColumn("scored", F.coalesce(F.col("scored"), F.lit(False)))
+        .withColumn("bucket", F.pmod(F.xxhash64("tweet_id"), F.lit(buckets))))
+    return (copies.withWatermark("arrived_at", retention).groupBy("bucket").applyInPandasWithState(
+        PS.bucket_tracker(_interval_micros(lateness), _interval_micros(retention)),
+        PS.DELTA_SCHEMA, PS.BUCKET_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout))
 
 
 def run_delta_log(deltas: DataFrame, path: str, checkpoint: str, keys: list[str],

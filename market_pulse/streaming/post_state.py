@@ -1,7 +1,10 @@
 """Per-post streaming state: the latest copy of each post and the count changes it causes.
 
-The state function runs in Python workers through ``applyInPandasWithState``.
-This module is small and self-contained and is pickled by value, so the
+Posts are grouped into hash buckets of their id; each bucket's state holds
+its live posts as column arrays, so one Python call merges a micro-batch of
+copies for many posts.  The work per post is a few dictionary steps.  The
+state function runs in Python workers through ``applyInPandasWithState``;
+this module is small and self-contained and is pickled by value, so the
 workers need no installed copy of the package.
 """
 
@@ -13,68 +16,92 @@ from pyspark import cloudpickle
 
 DELTA_SCHEMA = ("ticker string, minute_us bigint, d_posts bigint, d_positive bigint, d_negative bigint, "
                 "d_neutral bigint")
-POST_STATE_SCHEMA = ("latest_us bigint, first_us bigint, created_us bigint, tickers string, sentiment string, "
-                     "scored boolean")
+BUCKET_STATE_SCHEMA = ("ids array<bigint>, latest array<bigint>, first array<bigint>, created array<bigint>, "
+                       "tickers array<string>, sentiments array<string>, scored array<boolean>")
+DELTA_COLUMNS = ["ticker", "minute_us", "d_posts", "d_positive", "d_negative", "d_neutral"]
 _LABELS = ("positive", "negative", "neutral")
 
 
-def _contribution(state: tuple | None, lateness_us: int) -> dict:
-    """(ticker, minute) -> [posts, positive, negative, neutral] that one post adds to the counts."""
-    if state is None:
+def _clean(value):
+    """A plain Python value, with pandas and NumPy missing values as None."""
+    if value is None or value != value:
+        return None
+    return value.item() if hasattr(value, "item") else value
+
+
+def contribution(post, lateness_us: int) -> dict:
+    """(ticker, minute) -> (posts, positive, negative, neutral) that one post adds to the counts.
+
+    ``post`` is [latest_us, first_us, created_us, tickers, sentiment, scored].
+    A post counts when it is scored, its time is readable, it names a
+    watched ticker and its first copy landed at most ``lateness_us`` after
+    its creation.
+    """
+    if post is None:
         return {}
-    latest_us, first_us, created_us, tickers, sentiment, scored = state
+    _, first_us, created_us, tickers, sentiment, scored = post
     if not scored or created_us is None or not tickers or first_us > created_us + lateness_us:
         return {}
     minute = created_us - created_us % 60_000_000
-    counts = [1] + [int(sentiment == label) for label in _LABELS]
+    counts = (1,) + tuple(int(sentiment == label) for label in _LABELS)
     return {(t, minute): counts for t in tickers.split(",")}
 
 
-def _value(x):
-    """A plain Python value, with pandas/NumPy missing values as None."""
-    if x is None or x != x:
-        return None
-    return x.item() if hasattr(x, "item") else x
-
-
-def post_tracker(lateness_us: int, retention_ms: int):
-    """State function: keep each post's latest copy and first arrival; emit count changes."""
+def bucket_tracker(lateness_us: int, retention_us: int):
+    """State function over one bucket of posts: merge copies, emit count changes, evict old posts."""
     import pandas as pd
 
-    columns = ["ticker", "minute_us", "d_posts", "d_positive", "d_negative", "d_neutral"]
-
     def track(key, frames, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        old = tuple(state.get) if state.exists else None
-        cur = old
+        posts = {}
+        if state.exists:
+            ids, latest, first, created, tickers, sentiments, scored = state.get
+            posts = {i: [a, b, c, d, e, f] for i, a, b, c, d, e, f
+                     in zip(ids, latest, first, created, tickers, sentiments, scored)}
+        before = {}
         for pdf in frames:
-            if not len(pdf):
+            columns = [pdf[c].tolist() for c in ("tweet_id", "arrived_us", "created_us", "tickers", "sentiment",
+                                                 "scored")]
+            for tid, arrived, created_us, tickers, sentiment, scored in zip(*columns):
+                cur = posts.get(tid)
+                if tid not in before:
+                    before[tid] = None if cur is None else list(cur)
+                fields = [_clean(created_us), _clean(tickers), _clean(sentiment), bool(_clean(scored))]
+                if fields[0] is not None:
+                    fields[0] = int(fields[0])
+                if cur is None:
+                    posts[tid] = [arrived, arrived] + fields
+                else:
+                    if arrived >= cur[0]:
+                        cur[0] = arrived
+                        cur[2:] = fields
+                    cur[1] = min(cur[1], arrived)
+        changes = {}
+        for tid, old in before.items():
+            was, now = contribution(old, lateness_us), contribution(posts[tid], lateness_us)
+            if was == now:
                 continue
-            arrived = pdf["arrived_us"].to_numpy()
-            i = int(arrived.argmax())
-            first_us = int(arrived.min())
-            latest_us = int(arrived[i])
-            if cur is None or latest_us >= cur[0]:
-                created = _value(pdf["created_us"].iat[i])
-                cur = (latest_us, first_us if cur is None else min(first_us, cur[1]),
-                       None if created is None else int(created), _value(pdf["tickers"].iat[i]),
-                       _value(pdf["sentiment"].iat[i]), bool(pdf["scored"].iat[i]))
-            else:
-                cur = (cur[0], min(first_us, cur[1])) + cur[2:]
-        before, after = _contribution(old, lateness_us), _contribution(cur, lateness_us)
-        rows = []
-        if before != after:
-            for k in set(before) | set(after):
-                b, a = before.get(k, (0, 0, 0, 0)), after.get(k, (0, 0, 0, 0))
-                d = [x - y for x, y in zip(a, b)]
-                if any(d):
-                    rows.append((k[0], k[1], *d))
-        state.update(cur)
-        state.setTimeoutTimestamp(cur[0] // 1000 + retention_ms)
-        if rows:
-            yield pd.DataFrame.from_records(rows, columns=columns)
+            for k, v in now.items():
+                acc = changes.setdefault(k, [0, 0, 0, 0])
+                for i, x in enumerate(v):
+                    acc[i] += x
+            for k, v in was.items():
+                acc = changes.setdefault(k, [0, 0, 0, 0])
+                for i, x in enumerate(v):
+                    acc[i] -= x
+        watermark_us = max(state.getCurrentWatermarkMs(), 0) * 1000
+        live = {tid: p for tid, p in posts.items() if p[0] + retention_us >= watermark_us}
+        if live:
+            rows = list(live.items())
+            state.update(([t for t, _ in rows], [p[0] for _, p in rows], [p[1] for _, p in rows],
+                          [p[2] for _, p in rows], [p[3] for _, p in rows], [p[4] for _, p in rows],
+                          [p[5] for _, p in rows]))
+            expires_ms = (min(p[0] for _, p in rows) + retention_us) // 1000
+            state.setTimeoutTimestamp(max(expires_ms, watermark_us // 1000 + 1))
+        elif state.exists:
+            state.remove()
+        out = [(k[0], k[1], *v) for k, v in changes.items() if any(v)]
+        if out:
+            yield pd.DataFrame(out, columns=DELTA_COLUMNS)
 
     return track
 
