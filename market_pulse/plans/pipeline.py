@@ -10,6 +10,7 @@ day's posts are deduplicated once and kept in memory for every later step.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,8 @@ def run_night(spark: SparkSession, post_landing: DataFrame, tick_landing: DataFr
               model: M.SentimentModel, store_root: str, day, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Run the nightly batch for day D; return (table_name, rows written for D)."""
     day = TM.as_date(day)
+    left_out = N.tick_range_report(tick_landing, day, zone).agg(F.sum("left_out")).first()[0] or 0
+    logging.getLogger(__name__).info("%s: %d landed ticks left out as outside the day", day, left_out)
     posts = N.day_posts(post_landing, day, zone).persist()
     try:
         tweets = N.tweets_table(posts)
