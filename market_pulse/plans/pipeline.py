@@ -98,11 +98,41 @@ def seed_store(spark: SparkSession, store_root: str, minute_store: DataFrame, pr
 
 
 def catch_up_names(spark: SparkSession, post_landing: DataFrame, store_root: str, first, last,
-                   zone: str = DEFAULT_ZONE) -> None:
-    """Record the author names of the nights from ``first`` to ``last`` (inclusive)."""
-    for day in ST.business_days(first, last):
-        posts = analytic_posts(N.day_posts(post_landing, day, zone))
-        record_author_names(spark, posts, store_root, day)
+                   zone: str = DEFAULT_ZONE) -> int:
+    """Record the author names of the nights from ``first`` to ``last`` (inclusive) in one pass.
+
+    A landed row belongs to the nights of its arrival day and of the day
+    before (a night reads arrivals of D and D+1), so every row is tagged
+    with those nights, the latest copy per (night, post) is kept, and each
+    (user_id, user_name) pair is recorded under the first night it appears
+    in.  The result equals running the nights one after another.
+    """
+    first, last = TM.as_date(first), TM.as_date(last)
+    rows = post_landing.where(TM.within("arrived_at", (TM.local_midnight(first, zone),
+                                                       TM.local_midnight(last + dt.timedelta(days=2), zone))))
+    arrival = TM.local_date("arrived_at", zone)
+    nights = F.filter(F.array(arrival, F.date_sub(arrival, 1)),
+                      lambda d: (d >= F.lit(first)) & (d <= F.lit(last)))
+    tagged = rows.withColumn("night", F.explode(nights))
+    kept = (tagged.groupBy("night", "id")
+            .agg(F.max(F.struct("arrived_at", "created_at", "user", F.col("entities.symbols").alias("symbols")))
+                 .alias("_k")))
+    created = TM.parse_feed_time("_k.created_at")
+    in_night = (created >= TM.day_start("night", zone)) & (created < TM.day_end("night", zone))
+    names = (kept.where(in_night & TX.has_symbols("_k.symbols"))
+             .groupBy(F.col("_k.user.id").alias("user_id"), F.col("_k.user.name").alias("user_name"))
+             .agg(F.min("night").alias("day")))
+    path = f"{store_root}/author_names"
+    if ST.exists(spark, path):
+        names = names.join(ST.read_store(spark, path, NAMES).select("user_id", "user_name"),
+                           ["user_id", "user_name"], "left_anti")
+    names = names.persist()
+    try:
+        n = names.count()
+        names.write.mode("append").partitionBy("day").parquet(path)
+        return n
+    finally:
+        names.unpersist()
 
 
 def previous_day(day) -> dt.date:
