@@ -24,7 +24,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from market_pulse.functions import text as TX
 from market_pulse.operators.ranking import with_positions

@@ -14,7 +14,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from market_pulse import DEFAULT_ZONE
 from market_pulse.functions import text as TX
