@@ -33,7 +33,6 @@ from market_pulse.sources.tables import spread
 VOCABULARY_SIZE = 1000
 MIN_DOCUMENTS = 2
 TEST_SHARE_TENTHS = 2  # 20% of each label is held out
-LABELS = ["negative", "neutral", "positive"]
 
 
 def english_stop_words() -> list[str]:

@@ -23,8 +23,6 @@ from market_pulse.streaming import post_state as PS
 
 MAX_WATCHED_TICKERS = 100_000
 
-MESSAGE_COLUMNS = ["topic", "topic_partition", "topic_offset", "value", "arrived_at"]
-
 
 # ---------------------------------------------------------------------------
 # Publishing
