@@ -28,8 +28,10 @@ def latest_copy(landing: DataFrame, columns: dict[str, Column], key: str = "id",
     Adds ``copies`` (landed rows of the key) and ``first_arrived_at``.
     """
     packed = F.struct(F.col(order).alias("_order"), *[c.alias(n) for n, c in columns.items()])
+    # Landed ids are never null; stating it keeps every use of the result on one identical plan, so
+    # Spark runs the deduplication once and reuses its exchange.
     return (
-        landing.groupBy(F.col(key).alias("tweet_id"))
+        landing.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("tweet_id"))
         .agg(F.max(packed).alias("_kept"),
              F.count(F.lit(1)).alias("copies"),
              F.min(order).alias("first_arrived_at"))

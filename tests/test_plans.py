@@ -100,3 +100,11 @@ def test_no_cross_products(spark, sf001, name):
     text = plan(getattr(jobs, name)(spark, sf001))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_detail_deduplicates_posts_once(spark, sf01):
+    # The author names and the mentions both come from the kept posts; the final adaptive plan
+    # must reuse that exchange instead of deduplicating the landed posts twice.
+    df = jobs.ticker_tweet_detail(spark, sf01)
+    df.collect()
+    assert "Reused" in df._jdf.queryExecution().executedPlan().toString()
