@@ -161,3 +161,21 @@ def activity_by_hour(mentions: DataFrame, ticks: DataFrame, zone: str = DEFAULT_
     return joined.select("ticker", F.col("hour").cast("int").alias("hour"),
                          F.coalesce("posts", F.lit(0)).cast("bigint").alias("posts"),
                          F.coalesce("ticks", F.lit(0)).cast("bigint").alias("ticks"))
+
+
+def sentiment_vs_return(minutes: DataFrame, prices: DataFrame, horizon_minutes: int = 5) -> DataFrame:
+    """Net sentiment per ticker and minute beside the price change over the next ``horizon_minutes``.
+
+    The later price is found by an equi-join on (ticker, minute + horizon)
+    rather than a window over each ticker, so a busy ticker is never
+    gathered into one task.  Prices missing at either end give nulls.
+    """
+    now = prices.select("ticker", "minute", F.col("price"))
+    later = prices.select("ticker", (F.col("minute") - F.expr(f"INTERVAL {int(horizon_minutes)} MINUTES"))
+                          .alias("minute"), F.col("price").alias("price_after"))
+    joined = (minutes.join(now, ["ticker", "minute"], "left").join(later, ["ticker", "minute"], "left"))
+    return joined.select(
+        "ticker", "minute",
+        (F.col("positive_count") - F.col("negative_count")).alias("net_sentiment"),
+        (F.col("positive_count") + F.col("negative_count") + F.col("neutral_count")).alias("posts"),
+        "price", "price_after", (F.col("price_after") - F.col("price")).alias("price_change"))

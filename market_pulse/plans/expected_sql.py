@@ -723,3 +723,15 @@ BY_JOB.update({
     "author_renames": AUTHOR_RENAMES,
     "ticker_activity_hours": TICKER_ACTIVITY_HOURS,
 })
+
+
+SENTIMENT_VS_RETURN = _with(*_ANALYTIC, SENTIMENT_MINUTES, PRICE_MINUTES) + """
+SELECT s.ticker, s.minute, s.positive_count - s.negative_count AS net_sentiment,
+       s.positive_count + s.negative_count + s.neutral_count AS posts,
+       p.price, a.price AS price_after, a.price - p.price AS price_change
+FROM sm s
+LEFT JOIN pm p ON p.ticker = s.ticker AND p.minute = s.minute
+LEFT JOIN pm a ON a.ticker = s.ticker AND a.minute = s.minute + INTERVAL 5 MINUTE
+"""
+
+BY_JOB["sentiment_vs_return"] = SENTIMENT_VS_RETURN

@@ -861,3 +861,8 @@ def ticker_activity_hours(spark: SparkSession, root: str) -> DataFrame:
     mentions = P.mentions_by_symbol(posts, watchlist)
     ticks = A.watched_ticks(_t(spark, root, "tick_landing"), watchlist)
     return S.activity_by_hour(mentions, ticks)
+
+
+def sentiment_vs_return(spark: SparkSession, root: str, horizon_minutes: int = 5) -> DataFrame:
+    """Net sentiment per watched ticker and minute beside the price change over the next minutes."""
+    return S.sentiment_vs_return(_sentiment_minutes(spark, root), _price_minutes(spark, root), horizon_minutes)

@@ -91,7 +91,7 @@ READ_ONLY_JOBS = [
     "dedup_tweets", "authors_with_tickers", "author_per_tweet", "tweet_sentiment_join", "ticker_tweet_detail",
     "distinct_detail", "ticker_mentions", "exact_ticker_mentions", "ticker_select", "new_rows_only",
     "tick_range_report", "analytic_scan", "dashboard_load", "label_distribution", "author_renames",
-    "ticker_activity_hours",
+    "ticker_activity_hours", "sentiment_vs_return",
 ]
 
 
