@@ -51,19 +51,20 @@ def spare_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
-def numbered(df: DataFrame, groups: list[str], stratum: str, order: list[Column], position: str,
+def numbered(df: DataFrame, groups: list[str], order: list[Column], position: str, stratum: str | None = None,
              cells: int = 64) -> DataFrame:
     """Number the rows of each group from 1, without bringing a whole group into one task.
 
     Rows are dealt into cells by a hash of their order keys.  Inside a group
-    the order is: stratum, cell, ``order``.  Each cell is numbered on its own
+    the order is: stratum (if any), cell, ``order``.  Each cell is numbered on its own
     and starts after the rows of the cells before it, whose counts are a
     small table.  ``groups`` and ``stratum`` must not hold nulls.
     """
     cell = spare_name(df, "cell")
     dealt = df.withColumn(cell, F.pmod(F.xxhash64(*order), F.lit(cells)).cast("int"))
-    keys = [*groups, stratum, cell]
-    before = Window.partitionBy(*groups).orderBy(stratum, cell).rowsBetween(Window.unboundedPreceding, -1)
+    inner = [stratum, cell] if stratum else [cell]
+    keys = [*groups, *inner]
+    before = Window.partitionBy(*groups).orderBy(*inner).rowsBetween(Window.unboundedPreceding, -1)
     starts = (dealt.groupBy(*keys).agg(F.count(F.lit(1)).alias(position))
               .withColumn(position, F.coalesce(F.sum(position).over(before), F.lit(0))))
     inside = spare_name(df, "inside")

@@ -87,7 +87,7 @@ def mix(docs: DataFrame, size: Column, id: str = "doc_id", source: str = "source
 
     first = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(1 << 20)) / F.lit(float(1 << 20))
     offsets = [(first + F.lit(i / OFFSETS)) % 1 for i in range(OFFSETS)]
-    slim = numbered(sized.select(key, band, "size", id, tie), [key], band, order, at).join(targets, key)
+    slim = numbered(sized.select(key, band, "size", id, tie), [key], order, at, band).join(targets, key)
     words = slim.groupBy(key, "source_size", "target").agg(
         *[F.sum(F.col("size") * copies(F.col(at), x, most)).alias(f"words{i}") for i, x in enumerate(offsets)])
     offset = spare_name(docs, "offset")
@@ -95,7 +95,7 @@ def mix(docs: DataFrame, size: Column, id: str = "doc_id", source: str = "source
                                  for i, x in enumerate(offsets)]))
     sources = words.select(key, "source_size", "target", best["offset"].alias(offset))
 
-    return (numbered(sized, [key], band, order, at).join(sources, key)
+    return (numbered(sized, [key], order, at, band).join(sources, key)
             .withColumn("copies", copies(F.col(at), F.col(offset), most).cast("int"))
             .withColumn("taken", F.col("copies") * F.col("size"))
             .select(*kept, *OUTPUTS))

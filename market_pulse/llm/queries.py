@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from market_pulse.llm import line_dedup, mixing, toxicity
+from market_pulse.llm import fingerprints, line_dedup, mixing, packing, secrets, toxicity
 from market_pulse.llm.common import documents, n_words
 from market_pulse.sources.tables import read_table
 
@@ -30,3 +30,47 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     scored = toxicity.score(docs, toxicity.fit(docs, labels))
     return scored.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score", "predicted",
                          "offending")
+
+
+def find_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: credentials by kind, a hash of the pattern spans, and all spans; a source is an owner."""
+    found = secrets.find_secrets(documents(spark, root, "doc_id", "text", "source"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["kind"] != "owned")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"),
+                        F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"))
+
+
+def pack_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Per document (or piece of a long one): its bucket and batch; lengths are counted in words."""
+    docs = documents(spark, root, "doc_id", "text").select("doc_id", n_words(F.col("text")).alias("words"))
+    return packing.pack(docs, F.col("words")).drop("words")
+
+
+def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: fingerprints of its text and of an edited copy, and their likeness.
+
+    The edited copy has its last quarter replaced by the beginning of the
+    next document, so its likeness shows how the fingerprint follows an edit.
+    """
+    docs = documents(spark, root, "doc_id", "text").withColumn("text", F.coalesce("text", F.lit("")))
+    docs = fingerprints.with_sketch(docs, F.col("text"), "own")
+    docs = fingerprints.with_next(docs, "doc_id", {"next_text": "text", "next": "own"})
+    n = F.length("text")
+    quarter = F.floor(n / 4).cast("int")
+    docs = docs.select("doc_id", n.cast("long").alias("n_chars"), "own", "next", F.concat(
+        F.substring("text", F.lit(1), n - quarter), F.substring("next_text", F.lit(1), quarter)).alias("edited_text"))
+    docs = fingerprints.with_sketch(docs, F.col("edited_text"), "edited")
+    return docs.select(
+        "doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"),
+        fingerprints.fingerprint(F.col("own")).alias("fingerprint"),
+        fingerprints.fingerprint(F.col("edited")).alias("edited_fingerprint"),
+        fingerprints.resemblance(F.col("own"), F.col("edited")).alias("near_edited"),
+        fingerprints.resemblance(F.col("own"), F.col("next")).alias("near_next"))
