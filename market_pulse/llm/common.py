@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -70,3 +71,26 @@ def numbered(df: DataFrame, groups: list[str], order: list[Column], position: st
     inside = spare_name(df, "inside")
     ranked = dealt.withColumn(inside, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.join(starts, keys).withColumn(position, F.col(position) + F.col(inside)).drop(cell, inside)
+
+
+FILTER_BITS = 1 << 27
+
+
+def bit_filter(keys: DataFrame, key: str, bits: int = FILTER_BITS) -> np.ndarray:
+    """A filter of fixed size (``bits`` / 8 bytes) that ``maybe_in`` asks whether a 64-bit key is there.
+
+    Every key of the table passes; others pass by chance, the more often the
+    fuller the filter is, so an exact join has to follow.
+    """
+    slot = F.pmod(F.col(key), F.lit(bits))
+    parts = (keys.select((slot / F.lit(1 << 15)).cast("int").alias("part"), (slot % (1 << 15)).alias("bit"))
+             .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    out = np.zeros(bits // 8, np.uint8)
+    for row in parts.toLocalIterator():
+        out[row.part << 12:(row.part + 1) << 12] = np.frombuffer(row.bits, np.uint8)
+    return out
+
+
+def maybe_in(bits: np.ndarray, key: int) -> bool:
+    slot = key % (len(bits) * 8)
+    return bool(bits[slot >> 3] >> (slot & 7) & 1)

@@ -106,8 +106,9 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", leas
 
     schema = T.StructType([T.StructField("id", docs.schema[id].dataType), T.StructField("key", T.BinaryType())])
     suspects = stored(docs.filter(F.col(id).isNotNull()).select(id, text).mapInArrow(second_pass, schema), "lines")
-    repeats = (suspects.groupBy("key").agg(F.count_distinct("id").alias("holders"), F.max("id").alias("keeper"))
-               .filter(F.col("holders") >= least_documents))
+    # Written by itself, so that the join below can split a line that very many documents share.
+    repeats = stored(suspects.groupBy("key").agg(F.count_distinct("id").alias("holders"), F.max("id").alias("keeper"))
+                     .filter(F.col("holders") >= least_documents), "repeats")
     return suspects.join(repeats, "key").filter(F.col("id") != F.col("keeper")).select("id", "key").distinct()
 
 

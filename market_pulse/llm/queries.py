@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from market_pulse.llm import fingerprints, line_dedup, mixing, packing, secrets, toxicity
+from market_pulse.llm import credentials, fingerprints, line_dedup, mixing, near_duplicates, packing, toxicity
 from market_pulse.llm.common import documents, n_words
 from market_pulse.sources.tables import read_table
 
@@ -34,7 +34,7 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def find_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Per document: credentials by kind, a hash of the pattern spans, and all spans; a source is an owner."""
-    found = secrets.find_secrets(documents(spark, root, "doc_id", "text", "source"))
+    found = credentials.find_secrets(documents(spark, root, "doc_id", "text", "source"))
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -74,3 +74,8 @@ def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
         fingerprints.fingerprint(F.col("edited")).alias("edited_fingerprint"),
         fingerprints.resemblance(F.col("own"), F.col("edited")).alias("near_edited"),
         fingerprints.resemblance(F.col("own"), F.col("next")).alias("near_next"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its number of distinct shingles and the smallest id among its near duplicates."""
+    return near_duplicates.near_duplicate_groups(documents(spark, root, "doc_id", "text"))
