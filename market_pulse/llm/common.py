@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -73,6 +76,8 @@ def numbered(df: DataFrame, groups: list[str], order: list[Column], position: st
     return ranked.join(starts, keys).withColumn(position, F.col(position) + F.col(inside)).drop(cell, inside)
 
 
+#: Bits of a filter that tasks hold: 16 MB, whatever the input.  The fuller it gets, the more keys are
+#: suspects that the exact step after it clears, so the size affects speed only.
 FILTER_BITS = 1 << 27
 
 
@@ -94,3 +99,41 @@ def bit_filter(keys: DataFrame, key: str, bits: int = FILTER_BITS) -> np.ndarray
 def maybe_in(bits: np.ndarray, key: int) -> bool:
     slot = key % (len(bits) * 8)
     return bool(bits[slot >> 3] >> (slot & 7) & 1)
+
+
+def seen_twice(keys: DataFrame, key: str, bits: int = FILTER_BITS) -> np.ndarray:
+    """A filter like ``bit_filter`` of the 64-bit keys that occur in two or more rows.
+
+    A first bitmap holds the slots seen once, a second those seen again;
+    each segment of both is built where its keys meet.
+    """
+    segment = 1 << 17
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [np.zeros(0, np.uint64)]
+        found += [batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64) % np.uint64(bits) for batch in batches]
+        slot, times = np.unique(np.concatenate(found), return_counts=True)
+        part = (slot // segment).astype(np.int32)
+        cuts = np.flatnonzero(np.diff(part)) + 1
+        inside = (slot % segment).astype("<u4")
+        if len(slot):
+            halves = list(zip(np.split(inside, cuts), np.split(times, cuts)))
+            yield pa.record_batch({"part": pa.array(part[np.r_[0, cuts]]),
+                                   "once": pa.array([x.tobytes() for x, _ in halves], pa.binary()),
+                                   "twice": pa.array([x[n > 1].tobytes() for x, n in halves], pa.binary())})
+
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        once, twice = np.zeros(segment, bool), np.zeros(segment, bool)
+        for a, b in zip(rows["once"], rows["twice"]):
+            a = np.frombuffer(a, "<u4")
+            twice[a[once[a]]] = True
+            twice[np.frombuffer(b, "<u4")] = True
+            once[a] = True
+        return pd.DataFrame({"part": rows["part"][:1], "bits": [np.packbits(twice, bitorder="little").tobytes()]})
+
+    parts = (keys.select(key).mapInArrow(count, "part int, once binary, twice binary")
+             .groupBy("part").applyInPandas(merge, "part int, bits binary"))
+    out = np.zeros(bits // 8, np.uint8)
+    for row in parts.toLocalIterator():  # bits / 8 bytes in all
+        out[row.part * segment // 8:(row.part + 1) * segment // 8] = np.frombuffer(row.bits, np.uint8)
+    return out

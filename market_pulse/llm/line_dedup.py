@@ -12,19 +12,12 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from market_pulse.llm.common import SPACE, spare_name, stored
-
-#: Bits of each filter.  Tasks hold the second one, 16 MB; the fuller it gets, the more lines are
-#: suspects that the exact count clears, so the size affects speed only.
-FILTER_BITS = 1 << 27
-SEGMENT_BITS = 1 << 17
-
+from market_pulse.llm.common import FILTER_BITS, SPACE, seen_twice, spare_name, stored
 
 def line_key(line: bytes, least: int) -> bytes | None:
     """A line's key: stripped, A-Z in lower case, hashed; None when it has under ``least`` code points."""
@@ -40,55 +33,27 @@ def document_keys(text: bytes | None, least: int) -> set[bytes]:
     return keys
 
 
-def slots(keys: list[bytes], bits: int) -> np.ndarray:
-    """The bit that stands for each key."""
-    return np.frombuffer(b"".join(keys), "<u8")[::2] % np.uint64(bits)
+def slots(keys: list[bytes]) -> np.ndarray:
+    """The first half of each key as a number."""
+    return np.frombuffer(b"".join(keys), "<i8")[::2]
 
 
-def seen_again(docs: DataFrame, id: str, text: str, least: int, bits: int) -> np.ndarray:
-    """The second filter: a bit for each slot that keys of two or more documents fall into."""
+def seen_again(docs: DataFrame, text: str, least: int, bits: int) -> np.ndarray:
+    """The second filter: keys that two or more documents hold."""
 
     def first_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [np.zeros(0, np.uint64)]
         for batch in batches:
             keys = [k for t in batch.column(0).cast(pa.binary()).to_pylist() for k in document_keys(t, least)]
-            if keys:
-                found.append(slots(keys, bits))
-        slot, times = np.unique(np.concatenate(found), return_counts=True)
-        part = (slot // SEGMENT_BITS).astype(np.int32)
-        cuts = np.flatnonzero(np.diff(part)) + 1
-        inside = (slot % SEGMENT_BITS).astype("<u4")
-        if len(slot):
-            yield pa.record_batch({
-                "part": pa.array(part[np.r_[0, cuts]]),
-                "once": pa.array([x.tobytes() for x in np.split(inside, cuts)], pa.binary()),
-                "twice": pa.array([x[n > 1].tobytes() for x, n in zip(np.split(inside, cuts), np.split(times, cuts))],
-                                  pa.binary())})
-
-    def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        once, twice = np.zeros(SEGMENT_BITS, bool), np.zeros(SEGMENT_BITS, bool)
-        for a, b in zip(rows["once"], rows["twice"]):
-            a = np.frombuffer(a, "<u4")
-            twice[a[once[a]]] = True
-            twice[np.frombuffer(b, "<u4")] = True
-            once[a] = True
-        return pd.DataFrame({"part": rows["part"][:1], "bits": [np.packbits(twice).tobytes()]})
-
-    parts = (docs.filter(F.col(id).isNotNull()).select(text)
-             .mapInArrow(first_pass, "part int, once binary, twice binary")
-             .groupBy("part").applyInPandas(merge, "part int, bits binary"))
-    out = np.zeros(bits // 8, np.uint8)
-    for row in parts.toLocalIterator():  # at most bits / 8 bytes in all
-        start = row.part * SEGMENT_BITS // 8
-        out[start:start + SEGMENT_BITS // 8] = np.frombuffer(row.bits, np.uint8)
-    return out
+            yield pa.record_batch({"key": pa.array(slots(keys))})
+
+    return seen_twice(docs.select(text).mapInArrow(first_pass, "key bigint"), "key", bits)
 
 
 def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", least_chars: int = 40,
                    least_documents: int = 5, filter_bits: int = FILTER_BITS) -> DataFrame:
     """(document, line key) of every line to drop, as columns ``id`` and ``key``."""
-    spark = docs.sparkSession
-    held = spark.sparkContext.broadcast(seen_again(docs, id, text, least_chars, filter_bits))
+    known = docs.filter(F.col(id).isNotNull())
+    held = docs.sparkSession.sparkContext.broadcast(seen_again(known, text, least_chars, filter_bits))
 
     def second_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         again = held.value
@@ -99,13 +64,13 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", leas
                 ids += [i] * len(own)
                 keys += own
             if keys:
-                slot = slots(keys, filter_bits)
-                hit = np.flatnonzero(again[slot >> np.uint64(3)] >> (np.uint64(7) - slot % np.uint64(8)).astype(np.uint8) & 1)
+                slot = slots(keys).view(np.uint64) % np.uint64(filter_bits)
+                hit = np.flatnonzero(again[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1)
                 yield pa.record_batch({"id": pa.array([ids[i] for i in hit], batch.schema.field(0).type),
                                        "key": pa.array([keys[i] for i in hit], pa.binary())})
 
     schema = T.StructType([T.StructField("id", docs.schema[id].dataType), T.StructField("key", T.BinaryType())])
-    suspects = stored(docs.filter(F.col(id).isNotNull()).select(id, text).mapInArrow(second_pass, schema), "lines")
+    suspects = stored(known.select(id, text).mapInArrow(second_pass, schema), "lines")
     # Written by itself, so that the join below can split a line that very many documents share.
     repeats = stored(suspects.groupBy("key").agg(F.count_distinct("id").alias("holders"), F.max("id").alias("keeper"))
                      .filter(F.col("holders") >= least_documents), "repeats")

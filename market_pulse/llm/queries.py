@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from market_pulse.llm import credentials, fingerprints, line_dedup, mixing, near_duplicates, packing, toxicity
+from market_pulse.llm import credentials, fingerprints, line_dedup, mixing, near_duplicates, packing, substring_dedup, toxicity
 from market_pulse.llm.common import documents, n_words
 from market_pulse.sources.tables import read_table
 
@@ -79,3 +79,9 @@ def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its number of distinct shingles and the smallest id among its near duplicates."""
     return near_duplicates.near_duplicate_groups(documents(spark, root, "doc_id", "text"))
+
+
+def remove_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: bytes removed as parts of repeated 400-byte strings, and the hash of what is left."""
+    kept = substring_dedup.remove_repeats(documents(spark, root, "doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
