@@ -55,25 +55,49 @@ class Powers:
         return mix((sums[end] - sums[start]) * self.down[start])
 
 
-def shingles(text: bytes, powers: Powers, words: int = 5) -> np.ndarray:
-    """Ascending distinct hashes of the text's word shingles, A-Z in lower case.
+PLACE_BITS = 28
+
+
+def leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For each run of ``width`` neighbours the place of its smallest hash, the leftmost of equal ones."""
+    # The place in the low bits decides between equal hashes.
+    low = np.uint64((1 << PLACE_BITS) - 1)
+    value = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)
+    # A run's minimum is that of one block's end and of the next block's beginning.
+    blocks = np.full((-(-len(value) // width) + 1) * width, np.iinfo(np.uint64).max)
+    blocks[:len(value)] = value
+    blocks = blocks.reshape(-1, width)
+    upto = np.minimum.accumulate(blocks, 1).ravel()
+    since = np.minimum.accumulate(blocks[:, ::-1], 1)[:, ::-1].ravel()
+    n = len(value) - width + 1
+    return (np.minimum(since[:n], upto[width - 1:width - 1 + n]) & low).astype(int)
+
 
-    With fewer words the whole sequence is one shingle; without words there
+def word_shingles(text: bytes, powers: Powers, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash of each run of ``words`` words, start and end of each word); A-Z count as a-z.
+
+    With fewer words the whole sequence is the only run; without words there
     is none.
     """
     data = np.frombuffer(text, np.uint8)
     space = np.ones(len(data) + 2, bool)
     space[1:-1] = SPACES[data]
     edges = np.flatnonzero(space[1:] != space[:-1])
+    start, end = edges[::2], edges[1::2]
     if not len(edges):
-        return np.zeros(0, np.uint64)
-    word = powers.hashes(powers.prefix(data, FOLDED), edges[::2], edges[1::2])
+        return np.zeros(0, np.uint64), start, end
+    word = powers.hashes(powers.prefix(data, FOLDED), start, end)
     width = min(words, len(word))
     n = len(word) - width + 1
     total = np.zeros(n, np.uint64)
     for j in range(width):
         total = mix(total + word[j:j + n])
-    return np.unique(total)
+    return total, start, end
+
+
+def shingles(text: bytes, powers: Powers, words: int = 5) -> np.ndarray:
+    """Ascending distinct hashes of the text's word shingles."""
+    return np.unique(word_shingles(text, powers, words)[0])
 
 
 def texts(batch: pa.RecordBatch, column: int) -> Iterator[bytes]:

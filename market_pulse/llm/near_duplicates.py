@@ -81,40 +81,40 @@ def link(sets: list[np.ndarray], percent: int = 80) -> list[tuple[int, int]]:
     by_shingle, ends = owner[order], np.cumsum(holders)
     starts, last = ends - holders, np.cumsum(sizes)
 
-    def overlaps(i: int) -> np.ndarray:
+    def look_up(i: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sets similar enough to set i; all that share a shingle with it, and how similar they are."""
         own = shingle[last[i] - sizes[i]:last[i]]
         own = own[holders[own] > 1]
-        lists = [by_shingle[a:b] for a, b in zip(starts[own].tolist(), ends[own].tolist())]
-        return np.bincount(np.concatenate(lists), minlength=len(sets)) if lists else np.zeros(len(sets), int)
-
-    def look_up(i: int) -> tuple[np.ndarray, np.ndarray]:
-        both = overlaps(i)
-        union = sizes + sizes[i] - both
-        near = np.flatnonzero(100 * both >= percent * union)
-        return near[near != i], both / union
+        if not len(own):
+            return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+        touched, both = np.unique(np.concatenate([by_shingle[a:b] for a, b in zip(starts[own].tolist(), ends[own].tolist())]),
+                                  return_counts=True)
+        union = sizes[touched] + sizes[i] - both
+        return touched[(100 * both >= percent * union) & (touched != i)], touched, both / union
 
     pairs, covered, looked = [], np.zeros(len(sets), bool), np.zeros(len(sets), bool)
     # A typical member of a large group shares its shingles with most others.
     typical = np.add.reduceat(holders[shingle].astype(float), last - sizes) / sizes
     apart = 3 * (1 - percent / 100)
+    most_centers = len(sets) if apart < 1 else 1
     barred = np.zeros(len(sets), bool)  # too close to a center to be one
     for i in np.argsort(-typical, kind="stable").tolist():
-        if typical[i] < 8:
+        if typical[i] < 8 or looked.sum() >= most_centers:
             break
         if barred[i] or covered[i]:
             continue
-        near, similarity = look_up(i)
+        near, touched, similarity = look_up(i)
         looked[i] = True
         pairs += [(i, j) for j in near.tolist()]
         covered[near] = True
-        barred |= 1 - similarity <= apart + 1e-9
+        barred[touched[1 - similarity <= apart + 1e-9]] = True
     for i in np.flatnonzero(~covered & ~looked).tolist():
         pairs += [(i, j) for j in look_up(i)[0].tolist()]
     return pairs
 
 
-def candidate_links(docs: DataFrame, text: str, percent: int) -> DataFrame:
-    """(a, b): keys of sets that share a signature with b, the smallest of those sets' keys."""
+def signed_sets(docs: DataFrame, text: str, percent: int) -> DataFrame:
+    """(signature, key) of every text's set."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers, known = Powers(), set()
@@ -129,6 +129,12 @@ def candidate_links(docs: DataFrame, text: str, percent: int) -> DataFrame:
             yield pa.record_batch({"signature": pa.array(np.concatenate(found).view(np.int64)),
                                    "key": pa.array(np.concatenate(keys))})
 
+    return docs.select(text).mapInArrow(sign, "signature bigint, key bigint")
+
+
+def candidate_links(signed: DataFrame) -> DataFrame:
+    """(a, b): keys of sets that share a signature with b, the smallest of those sets' keys."""
+
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = (None, 0)  # the signature that the previous batch ended with, and its smallest key
         for batch in batches:
@@ -144,17 +150,12 @@ def candidate_links(docs: DataFrame, text: str, percent: int) -> DataFrame:
             links = np.unique(np.stack([key, low], 1)[key != low], axis=0)
             yield pa.record_batch({"a": pa.array(links[:, 0].copy()), "b": pa.array(links[:, 1].copy())})
 
-    return (docs.select(text).mapInArrow(sign, "signature bigint, key bigint")
-            .repartition("signature").sortWithinPartitions("signature", "key")
+    return (signed.repartition("signature").sortWithinPartitions("signature", "key")
             .mapInArrow(pair, "a bigint, b bigint"))
 
 
-def exact_links(docs: DataFrame, text: str, groups: DataFrame, percent: int) -> DataFrame:
-    """(a, b): links that connect the sets of each candidate group as far as similarity allows.
-
-    A group with more shingles than one task should hold is cut into blocks,
-    and every pair of blocks is compared.
-    """
+def gathered_sets(docs: DataFrame, text: str, groups: DataFrame) -> DataFrame:
+    """(key, members) of every text's set that is a node of ``groups``, and of a few others."""
     candidates = docs.sparkSession.sparkContext.broadcast(bit_filter(groups, "node"))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,25 +170,39 @@ def exact_links(docs: DataFrame, text: str, groups: DataFrame, percent: int) ->
                     sets.append(members.tobytes())
             yield pa.record_batch({"key": pa.array(keys, pa.int64()), "members": pa.array(sets, pa.binary())})
 
+    return docs.select(text).mapInArrow(gather, "key bigint, members binary")
+
+
+def exact_links(gathered: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """(a, b): links that connect the sets of each candidate group as far as similarity allows.
+
+    ``groups`` has each set's key as ``node``, its ``component`` and ``size``.
+    A group with more members than one task should hold is cut into blocks,
+    and every pair of blocks is compared.
+    """
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("key")
         keys = rows["key"].to_numpy()
         pairs = np.array(link([np.frombuffer(m, np.uint64) for m in rows["members"]], percent), int).reshape(-1, 2)
         return pd.DataFrame({"a": keys[pairs[:, 0]], "b": keys[pairs[:, 1]]})
 
-    weights = groups.groupBy("component").agg(F.sum("size").alias("size"))
+    # Small groups share tasks: sets of different groups are never similar, so comparing them does no harm.
     half = BLOCK_SHINGLES // 2
-    blocks = weights.select("component", F.when(F.col("size") <= BLOCK_SHINGLES, 1)
-                            .otherwise(F.ceil(F.col("size") / half)).cast("int").alias("blocks"))
-    placed = groups.join(blocks, "component").select(F.col("node").alias("key"), "component", "blocks")
+    weights = groups.groupBy("component").agg(F.sum("size").alias("size"))
+    pools = 1 + (groups.agg(F.sum("size")).first()[0] or 0) // half
+    large = F.col("size") > half
+    blocks = weights.select(
+        "component", F.when(large, F.ceil(F.col("size") / half)).otherwise(1).cast("int").alias("blocks"),
+        F.when(large, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(pools))).alias("pool"))
+    placed = groups.join(blocks, "component").select(F.col("node").alias("key"), "pool", "blocks")
     own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
         F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: other != own))
-    tasks = (docs.select(text).mapInArrow(gather, "key bigint, members binary").join(placed, "key")
+    tasks = (gathered.join(placed, "key")
              .withColumn("other", F.explode(others))
-             .select("component", F.least(own, "other").alias("one"), F.greatest(own, "other").alias("two"),
-                     "key", "members"))
-    return tasks.groupBy("component", "one", "two").applyInPandas(compare, "a bigint, b bigint")
+             .select("pool", F.least(own, "other").alias("one"), F.greatest(own, "other").alias("two"),
+                     "blocks", "key", "members"))
+    return tasks.groupBy("pool", "blocks", "one", "two").applyInPandas(compare, "a bigint, b bigint")
 
 
 def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
@@ -213,9 +228,9 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
                            T.StructField("key", T.LongType())])
     sets = stored(docs.select(id, text).mapInArrow(measure, schema), "sets")
     sizes = sets.dropna(subset="key").groupBy("key").agg(F.first("size").alias("size"))
-    groups = components(candidate_links(docs, text, percent))
+    groups = components(candidate_links(signed_sets(docs, text, percent)))
     groups = stored(groups.join(sizes, groups["node"] == sizes["key"]).select("node", "component", "size"), "groups")
-    linked = components(exact_links(docs, text, groups, percent))
+    linked = components(exact_links(gathered_sets(docs, text, groups), groups, percent))
 
     # Sets without links stand for themselves.
     named = sets.join(linked, sets["key"] == linked["node"], "left").select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from market_pulse.llm import credentials, fingerprints, line_dedup, mixing, near_duplicates, packing, substring_dedup, toxicity
+from market_pulse.llm import credentials, fingerprints, line_dedup, mixing, near_duplicates, nearest, packing, passages, substring_dedup, toxicity
 from market_pulse.llm.common import documents, n_words
 from market_pulse.sources.tables import read_table
 
@@ -85,3 +85,13 @@ def remove_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Per document: bytes removed as parts of repeated 400-byte strings, and the hash of what is left."""
     kept = substring_dedup.remove_repeats(documents(spark, root, "doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five best matches, by integer inner product, of every fiftieth vector among all others."""
+    return nearest.top_k(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every passage that several documents share, and whether it is a later copy."""
+    return passages.shared_passages(documents(spark, root, "doc_id", "text"))

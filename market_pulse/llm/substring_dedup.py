@@ -21,9 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from market_pulse.llm.common import FILTER_BITS, seen_twice, spare_name
-from market_pulse.llm.hashing import Powers, texts
-
-PLACE_BITS = 28
+from market_pulse.llm.hashing import Powers, leftmost_minima, texts
 
 
 def anchors(data: np.ndarray, length: int, powers: Powers) -> tuple[np.ndarray, ...]:
@@ -34,20 +32,9 @@ def anchors(data: np.ndarray, length: int, powers: Powers) -> tuple[np.ndarray,
     sums = powers.prefix(data)
     start = np.arange(len(data) - half + 1)
     hashes = powers.hashes(sums, start, start + half)
-    # The place in the low bits makes the leftmost of equal hashes the smallest.
-    low = np.uint64((1 << PLACE_BITS) - 1)
-    value = (hashes & ~low) | start.astype(np.uint64)
-    # The minimum of any half + 1 neighbours is that of a block's end and of the next block's beginning.
-    width = length - half + 1
-    blocks = np.full(-(-len(value) // width) * width, np.iinfo(np.uint64).max)
-    blocks[:len(value)] = value
-    blocks = blocks.reshape(-1, width)
-    upto = np.minimum.accumulate(blocks, 1).ravel()
-    since = np.minimum.accumulate(blocks[:, ::-1], 1)[:, ::-1].ravel()
-    n = len(data) - length + 1
-    place = (np.minimum(since[:n], upto[width - 1:width - 1 + n]) & low).astype(int)
+    place = leftmost_minima(hashes, length - half + 1)
     first = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
-    return hashes[place[first]], place[first], first, np.r_[first[1:], n] - 1
+    return hashes[place[first]], place[first], first, np.r_[first[1:], len(place)] - 1
 
 
 def compare(contexts: dict[bytes, list], length: int, powers: Powers) -> Iterator[tuple[int, int, int]]:
