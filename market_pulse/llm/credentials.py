@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from market_pulse.llm.common import stored
+from market_pulse.llm.common import in_slices, stored
 
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "owned")
@@ -72,7 +72,7 @@ def find_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text", owner:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ("start", "kind", "end", "key")
         kind = pa.list_(pa.struct(list(zip(names, (pa.int32(), pa.int32(), pa.int32(), pa.binary())))))
-        for batch in batches:
+        for batch in in_slices(batches):
             spans = [[dict(zip(names, x)) for x in candidates(t or "")] for t in batch.column(3).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(spans, kind)],
                                              names=["id", "owner", "repository", "spans"])

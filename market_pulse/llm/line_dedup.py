@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from market_pulse.llm.common import FILTER_BITS, SPACE, seen_twice, spare_name, stored
+from market_pulse.llm.common import FILTER_BITS, SPACE, in_slices, seen_twice, spare_name, stored
 
 def line_key(line: bytes, least: int) -> bytes | None:
     """A line's key: stripped, A-Z in lower case, hashed; None when it has under ``least`` code points."""
@@ -42,7 +42,7 @@ def seen_again(docs: DataFrame, text: str, least: int, bits: int) -> np.ndarray:
     """The second filter: keys that two or more documents hold."""
 
     def first_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             keys = [k for t in batch.column(0).cast(pa.binary()).to_pylist() for k in document_keys(t, least)]
             yield pa.record_batch({"key": pa.array(slots(keys))})
 
@@ -57,7 +57,7 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", leas
 
     def second_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         again = held.value
-        for batch in batches:
+        for batch in in_slices(batches):
             ids, keys = [], []
             for i, t in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
                 own = document_keys(t, least_chars)
@@ -100,7 +100,7 @@ def drop_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text",
     at = kept.index(text)
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             texts, n_lines, n_dropped = [], [], []
             for t, gone in zip(batch.column(at).cast(pa.binary()).to_pylist(), batch.column(len(kept)).to_pylist()):
                 t = t or b""

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from market_pulse.llm.common import bit_filter, maybe_in, stored
+from market_pulse.llm.common import bit_filter, in_slices, maybe_in, stored
 from market_pulse.llm.components import components
 from market_pulse.llm.hashing import Powers, mix, shingles, texts
 
@@ -118,7 +118,7 @@ def signed_sets(docs: DataFrame, text: str, percent: int) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers, known = Powers(), set()
-        for batch in batches:
+        for batch in in_slices(batches):
             found, keys = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for t in texts(batch, 0):
                 members = shingles(t, powers)
@@ -160,7 +160,7 @@ def gathered_sets(docs: DataFrame, text: str, groups: DataFrame) -> DataFrame:
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers, known = Powers(), set()
-        for batch in batches:
+        for batch in in_slices(batches):
             keys, sets = [], []
             for t in texts(batch, 0):
                 members = shingles(t, powers)
@@ -218,7 +218,7 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
     """
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = [shingles(t, powers) for t in texts(batch, 1)]
             yield pa.record_batch([batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
                                    pa.array([set_key(s) if len(s) else None for s in sets], pa.int64())],

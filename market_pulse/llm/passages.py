@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from market_pulse.llm.common import bit_filter, seen_twice, stored
+from market_pulse.llm.common import bit_filter, in_slices, seen_twice, stored
 from market_pulse.llm.components import components
 from market_pulse.llm.hashing import Powers, leftmost_minima, mix, texts, word_shingles
 from market_pulse.llm.near_duplicates import candidate_links, exact_links
@@ -69,14 +69,14 @@ def shared_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", per
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
-        for batch in batches:
+        for batch in in_slices(batches):
             # Each document once: copies inside one don't count.
             yield pa.record_batch({"key": pa.array(np.concatenate(
                 [np.zeros(0, np.int64), *[np.unique(paragraphs(t, powers)[1]) for t in texts(batch, 0)]]))})
 
     def band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
-        for batch in batches:
+        for batch in in_slices(batches):
             for t in texts(batch, 0):
                 members, key, _, _ = paragraphs(t, powers)
                 if len(key):
@@ -101,7 +101,7 @@ def shared_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", per
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers, known = Powers(), set()
-        for batch in batches:
+        for batch in in_slices(batches):
             keys, sets = [], []
             for t in texts(batch, 0):
                 members, key, _, _ = paragraphs(t, powers)
@@ -116,7 +116,7 @@ def shared_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", per
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
-        for batch in batches:
+        for batch in in_slices(batches):
             for i, t in zip(batch.column(0), texts(batch, 1)):
                 _, key, start, end = paragraphs(t, powers)
                 hit = np.flatnonzero(hits(equal.value, key) | hits(near.value, key))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from market_pulse.llm.common import FILTER_BITS, seen_twice, spare_name
+from market_pulse.llm.common import FILTER_BITS, in_slices, seen_twice, spare_name
 from market_pulse.llm.hashing import Powers, leftmost_minima, texts
 
 
@@ -66,7 +66,7 @@ def repeated_stretches(docs: DataFrame, row: str, text: str, length: int, bits:
 
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
-        for batch in batches:
+        for batch in in_slices(batches):
             found = [anchors(np.frombuffer(t, np.uint8), length, powers)[0] for t in texts(batch, 0)]
             yield pa.record_batch({"key": pa.array(np.concatenate(found).view(np.int64))})
 
@@ -75,7 +75,7 @@ def repeated_stretches(docs: DataFrame, row: str, text: str, length: int, bits:
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers, half = Powers(), length // 2
-        for batch in batches:
+        for batch in in_slices(batches):
             rows, columns = batch.column(0).to_pylist(), ([], [], [], [], [], [])
             for r, t in zip(rows, texts(batch, 1)):
                 key, place, first, last = anchors(np.frombuffer(t, np.uint8), length, powers)
@@ -138,7 +138,7 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", leng
             .agg(F.collect_list(F.struct("start", "end")).alias("cuts")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             kept, sizes, removed, spans = [], [], [], []
             for t, stretches in zip(texts(batch, 1), batch.column(2).to_pylist()):
                 left, at, n = [], 0, 0

@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from market_pulse.llm.common import in_slices
+
 SENTENCE = re.compile(r"[^.!?\n]+")
 TOKEN = re.compile(r"\w+")
 #: Rows of each label that the model is fitted on, at most.
@@ -30,7 +32,7 @@ SAMPLE_ROWS = 3000
 #: Evidence must be this many standard errors more frequent in toxic documents, and in so many of them.
 LEAST_Z, LEAST_HOLDERS = 5.0, 4
 MOST_TERMS = 5000
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 100_000
 
 
 def terms(word: str) -> list[str]:
@@ -82,7 +84,7 @@ def select_terms(sample: DataFrame) -> list[str]:
     """Terms that toxic documents hold clearly more often than others, at most MOST_TERMS."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             for text, toxic in zip(*(c.to_pylist() for c in batch.columns)):
                 own = {t for word in set(TOKEN.findall((text or "").lower())) for t in terms(word)}
                 if own:
@@ -113,7 +115,7 @@ def fit(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "tex
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             """Per document the chosen terms of each sentence that has any."""
-            for batch in batches:
+            for batch in in_slices(batches):
                 rows = []
                 for t in batch.column(0).to_pylist():
                     sentences = []
@@ -179,7 +181,7 @@ def score(docs: DataFrame, model: SentenceModel, text: str = "text", threshold:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = model.scorer()
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
-        for batch in batches:
+        for batch in in_slices(batches):
             scored = [scorer(t or "") for t in batch.column(at).to_pylist()]
             marked = [[{"start": a, "end": b, "score": s} for a, b, s in found if s >= 0.5] for _, found in scored]
             yield pa.RecordBatch.from_arrays(
