@@ -401,9 +401,13 @@ def _seeded_store(spark: SparkSession, root: str, source: str, purpose: str) ->
 
 
 def append_sentiment_minutes(spark: SparkSession, root: str, day=DEFAULT_DAY, runs: int = 2) -> DataFrame:
-    """Add day D's new sentiment minutes to the stored minute table (run ``runs`` times)."""
+    """Add day D's new sentiment minutes to the stored minute table (run ``runs`` times).
+
+    Raises, and stores nothing, when the day's clean tables fail a quality check.
+    """
     from market_pulse.schemas import SENTIMENT_MINUTES
     from market_pulse.sources import store as ST
+    quality_gate(spark, root, day)
     path = _seeded_store(spark, root, "minute_store", "append-sentiment")
     for _ in range(runs):
         computed = A.count_sentiments(A.scored_mentions(
@@ -516,7 +520,7 @@ def csv_day_sink(spark: SparkSession, root: str, day=DEFAULT_DAY, runs: int = 2)
     from market_pulse.sources import files as FL
     out = new_work_dir(spark, "csv-sink")
     for _ in range(runs):
-        FL.write_day_csv(N.process_tweets(_t(spark, root, "tweet_landing"), day), out, day)
+        FL.write_day_csv(N.process_tweets(_t(spark, root, "tweet_landing"), day), out, day, single_file=True)
     return FL.read_day_csv(spark, out, day, CONTRACTS["tweets"])
 
 

@@ -123,8 +123,7 @@ def catch_up_names(spark: SparkSession, post_landing: DataFrame, store_root: str
              .agg(F.min("night").alias("day")))
     path = f"{store_root}/author_names"
     if ST.exists(spark, path):
-        names = names.join(ST.read_store(spark, path, NAMES).select("user_id", "user_name"),
-                           ["user_id", "user_name"], "left_anti")
+        names = ST.not_stored(names, ST.read_store(spark, path, NAMES), ["user_id", "user_name"])
     names = names.persist()
     try:
         n = names.count()

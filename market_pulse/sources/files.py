@@ -2,7 +2,8 @@
 
 CSV keeps text exactly: fields holding the delimiter, quotes or line
 breaks are quoted with doubled quotes, outer spaces are not trimmed, empty
-strings are written quoted and nulls as a marker, and reading uses
+strings are written quoted and nulls as a marker that no text can equal
+(a leading backslash is doubled), and reading uses
 multi-line records with a declared schema, so a malformed record gives
 nulls instead of stopping the read.  Timestamps carry their offset.
 """
@@ -10,6 +11,7 @@ nulls instead of stopping the read.  Timestamps carry their offset.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from market_pulse.schemas import flat_schema
@@ -33,9 +35,13 @@ def _csv_options(sep: str) -> dict[str, str]:
     }
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = True) -> None:
+def write_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = False) -> None:
     """Write ``df`` as header CSV to ``path``, replacing it; one file when ``single_file``."""
-    out = df.coalesce(1) if single_file else df
+    # A text that begins with a backslash gets one more, so that none can equal the null marker.
+    escaped = df.select(*[F.when(F.col(c).startswith("\\"), F.concat(F.lit("\\"), F.col(c))).otherwise(F.col(c)).alias(c)
+                          if kind == "string" else F.col(c) for c, kind in df.dtypes])
+    # Only the writing itself is left to one task, not the work before it.
+    out = escaped.repartition(1) if single_file else escaped
     out.write.mode("overwrite").options(**_csv_options(sep)).option("emptyValue", '""').csv(path)
 
 
@@ -48,10 +54,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
         reader = reader.schema(schema)
     else:
         reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+    rows = reader.csv(path)
+    return rows.select(*[F.when(F.col(c).startswith("\\\\"), F.expr(f"substring(`{c}`, 2)")).otherwise(F.col(c)).alias(c)
+                         if kind == "string" else F.col(c) for c, kind in rows.dtypes])
 
 
-def write_day_csv(df: DataFrame, root: str, day, sep: str = ",", single_file: bool = True) -> str:
+def write_day_csv(df: DataFrame, root: str, day, sep: str = ",", single_file: bool = False) -> str:
     """Replace day D's CSV under ``root`` (one file with a header); return its folder."""
     path = day_path(root, day)
     write_csv(df, path, sep, single_file)
@@ -80,9 +88,11 @@ def read_landed_json(spark: SparkSession, root: str, day, schema: T.StructType,
     """Read one landed day of JSON lines with a declared schema.
 
     A line that does not parse as an object of that schema gives nulls in
-    the fields and the whole line in ``corrupt_column``.
+    the fields and the whole line in ``corrupt_column``.  A day without
+    landed lines gives an empty table.
     """
-    full = T.StructType(schema.fields + [T.StructField(corrupt_column, T.StringType())])
-    path = f"{root.rstrip('/')}/{partition}={day}"
+    full = T.StructType(schema.fields + [T.StructField(corrupt_column, T.StringType()),
+                                         T.StructField(partition, T.DateType())])
     return (spark.read.schema(full).option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", corrupt_column).json(path))
+            .option("columnNameOfCorruptRecord", corrupt_column).json(root)
+            .filter(F.col(partition) == F.lit(str(day)).cast("date")).drop(partition))

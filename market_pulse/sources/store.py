@@ -62,6 +62,13 @@ def create_store(rows: DataFrame, table_path: str, time_col: str = "minute", zon
      .write.mode("errorifexists").partitionBy("day").parquet(table_path))
 
 
+def not_stored(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose key is not among the stored ones; a null in a key equals a null."""
+    known = stored.select(*[F.col(k).alias(f"stored_{k}") for k in keys])
+    same = [rows[k].eqNullSafe(known[f"stored_{k}"]) for k in keys]
+    return rows.join(known, same, "left_anti")
+
+
 def append_new(spark: SparkSession, computed: DataFrame, table_path: str, keys: list[str], day,
                schema: T.StructType) -> int:
     """Append the computed rows of day D whose key is not stored yet; return how many.
@@ -71,8 +78,7 @@ def append_new(spark: SparkSession, computed: DataFrame, table_path: str, keys:
     """
     rows = computed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     if exists(spark, table_path):
-        stored = read_store(spark, table_path, schema).select(*keys)
-        rows = rows.join(stored, keys, "left_anti")
+        rows = not_stored(rows, read_store(spark, table_path, schema), keys)
     rows = rows.persist()
     try:
         n = rows.count()

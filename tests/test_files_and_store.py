@@ -29,7 +29,7 @@ def test_csv_round_trip_and_single_file(spark):
     root = new_work_dir(spark, "csv-test")
     df = _posts(spark)
     for _ in range(2):
-        folder = FL.write_day_csv(df, root, "2024-03-10")
+        folder = FL.write_day_csv(df, root, "2024-03-10", single_file=True)
     local = folder[len("file:"):] if folder.startswith("file:") else folder
     files = [f for f in os.listdir(local) if f.endswith(".csv")]
     assert len(files) == 1
@@ -90,3 +90,19 @@ def test_staging_rerun_leaves_one_copy(spark):
         counts = {r["table_name"]: r["rows"] for r in ST.stage_day(spark, tables, root, "2024-03-10", CONTRACTS).collect()}
     assert counts == {"tweets": len(ODD_TEXT), "sentiments": 1}
     assert ST.read_store(spark, f"{root}/tweets").where(F.col("day") == dt.date(2024, 3, 10)).count() == len(ODD_TEXT)
+
+
+def test_text_equal_to_the_null_marker_survives_csv(spark, tmp_path):
+    texts = ["\\N", "\\\\N", "\\", "", None, "a\\N"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id bigint, text string").repartition(3)
+    FL.write_csv(df, str(tmp_path / "texts"))
+    got = FL.read_csv(spark, str(tmp_path / "texts"), df.schema)
+    assert [r.text for r in got.orderBy("id").collect()] == texts
+    assert len(list((tmp_path / "texts").glob("part-*.csv"))) > 1
+
+
+def test_null_names_are_stored_once(spark):
+    from market_pulse.sources import store as ST
+    stored = spark.createDataFrame([(1, None), (2, "b")], "user_id bigint, user_name string")
+    new = spark.createDataFrame([(1, None), (2, None), (2, "b")], stored.schema)
+    assert [tuple(r) for r in ST.not_stored(new, stored, ["user_id", "user_name"]).collect()] == [(2, None)]

@@ -17,11 +17,11 @@ def gate(report):
     return Q.enforce(report)
 
 
-def test_duplicate_key_fails_and_unique_passes(spark):
-    df = spark.createDataFrame([(1, "test_a"), (2, "test_a"), (3, "test_b")], "id bigint, test_column string")
+def test_repeated_key_stops_the_load(spark):
+    posts = spark.createDataFrame([(70, "ORBQ"), (71, "KWNT"), (72, "ORBQ"), (73, "ORBQ")], "post bigint, ticker string")
     with pytest.raises(ValueError):
-        gate(Q.check_unique(df, "t", "test_column"))
-    assert gate(Q.check_unique(df, "t", "id"))[0]["violations"] == 0
+        gate(Q.check_unique(posts, "posts", "ticker"))
+    assert gate(Q.check_unique(posts, "posts", "post"))[0]["violations"] == 0
 
 
 def test_two_null_keys_repeat(spark):
@@ -32,25 +32,21 @@ def test_two_null_keys_repeat(spark):
 
 @pytest.mark.parametrize("table", ["ticks", "tweets", "users", "sentiments"])
 def test_column_order(spark, table):
-    wrong = spark.createDataFrame([(1, "test_a")], "id bigint, test_column string")
-    with pytest.raises(ValueError):
-        gate(Q.schema_report(spark, {table: wrong}, CONTRACTS, "column_order"))
     right = spark.createDataFrame([], CONTRACTS[table])
+    with pytest.raises(ValueError):
+        gate(Q.schema_report(spark, {table: right.select(*right.columns[1:], right.columns[0])}, CONTRACTS, "column_order"))
     gate(Q.schema_report(spark, {table: right}, CONTRACTS, "column_order"))
     swapped = right.select(*reversed(right.columns))
     assert Q.column_order_violations(swapped.columns, CONTRACTS[table]) >= 2
 
 
-@pytest.mark.parametrize("table,schema,rows", [
-    ("ticks", "ticker_id bigint, price string", [(1, "test_a")]),
-    ("tweets", "tweet_id string, user_id string", [("test_a", "test_a")]),
-    ("users", "user_id string, user_name bigint", [("test_a", 2)]),
-    ("sentiments", "tweet_id string, sentiment bigint", [("test_a", 2)]),
-])
-def test_column_types(spark, table, schema, rows):
-    wrong = spark.createDataFrame(rows, schema)
-    with pytest.raises(ValueError):
-        gate(Q.schema_report(spark, {table: wrong}, CONTRACTS, "column_types"))
+@pytest.mark.parametrize("table", ["ticks", "tweets", "users", "sentiments"])
+def test_column_types(spark, table):
+    right = spark.createDataFrame([], CONTRACTS[table])
+    for column in right.columns:
+        wrong = right.withColumn(column, right[column].cast("string").cast("binary"))
+        with pytest.raises(ValueError):
+            gate(Q.schema_report(spark, {table: wrong}, CONTRACTS, "column_types"))
     nullable_differs = spark.createDataFrame([], T.StructType(
         [T.StructField(f.name, f.dataType, nullable=False) for f in CONTRACTS[table].fields]))
     gate(Q.schema_report(spark, {table: nullable_differs}, CONTRACTS, "column_types"))
@@ -62,14 +58,11 @@ def test_unknown_column_is_reported_not_raised(spark):
     assert not report["passed"] and report["violations"] == 1
 
 
-@pytest.mark.parametrize("when,ok", [
-    (dt.datetime(2021, 10, 1, 0, 0), False),
-    (dt.datetime(2021, 10, 4, 0, 0), False),
-    (dt.datetime(2021, 10, 2, 12, 0), True),
-])
-def test_day_range(spark, when, ok):
-    df = spark.createDataFrame([(when.replace(tzinfo=dt.timezone.utc), 2), (None, 3)], "date timestamp, id int")
-    report = Q.day_range_check(df, "t", "date", dt.date(2021, 10, 2), ZONE)
+@pytest.mark.parametrize("minutes,ok", [(-1, False), (0, True), (700, True), (1439, True), (1440, False)])
+def test_day_range(spark, minutes, ok):
+    midnight = dt.datetime(2024, 3, 6, 5, tzinfo=dt.timezone.utc)  # in New York
+    ticks = spark.createDataFrame([(midnight + dt.timedelta(minutes=minutes),), (None,)], "at timestamp")
+    report = Q.day_range_check(ticks, "ticks", "at", dt.date(2024, 3, 6), ZONE)
     if ok:
         gate(report)
     else:
@@ -77,7 +70,7 @@ def test_day_range(spark, when, ok):
             gate(report)
 
 
-@pytest.mark.parametrize("day,hours", [(dt.date(2021, 3, 14), 23), (dt.date(2021, 11, 7), 25)])
+@pytest.mark.parametrize("day,hours", [(dt.date(2024, 3, 10), 23), (dt.date(2024, 11, 3), 25)])
 def test_day_range_on_short_and_long_days(spark, day, hours):
     from market_pulse.functions import times as TM
     start, end = TM.day_bounds(day, ZONE)
@@ -92,7 +85,7 @@ def test_day_range_on_short_and_long_days(spark, day, hours):
 
 def test_empty_or_all_null_time_fails(spark):
     empty = spark.createDataFrame([], "t timestamp")
-    r = Q.day_range(empty, "t", "t", dt.date(2021, 10, 2), ZONE).first()
+    r = Q.day_range(empty, "t", "t", dt.date(2024, 3, 6), ZONE).first()
     assert not r["passed"] and r["min_time"] is None and r["outside"] == 0
     nulls = spark.createDataFrame([(None,), (None,)], "t timestamp")
-    assert not Q.day_range(nulls, "t", "t", dt.date(2021, 10, 2), ZONE).first()["passed"]
+    assert not Q.day_range(nulls, "t", "t", dt.date(2024, 3, 6), ZONE).first()["passed"]

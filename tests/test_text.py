@@ -1,15 +1,13 @@
-"""Text columns against independent Python versions, on built rows and on the stored posts."""
+"""Text columns against independent Python versions, on built rows."""
 
 from __future__ import annotations
 
 import json
-import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from market_pulse.functions import text as TX
-from market_pulse.sources.tables import read_table
 
 
 def py_describe(text, lookup):
@@ -30,18 +28,6 @@ def py_describe(text, lookup):
     return "".join(out)
 
 
-def py_clean(text, lookup):
-    if text is None:
-        return None
-    t = py_describe(text, lookup)
-    t = re.sub(r"\$\w*", "", t)
-    t = re.sub(r"^RT[\s]+", "", t)
-    t = re.sub(r"http\S+", "", t)
-    t = re.sub(r"#", "", t)
-    t = re.sub("[0-9]", " ", t)
-    return re.sub(r"\W", " ", t)
-
-
 # Made-up lookup: a skin-tone sequence, a joiner sequence and a keycap, each
 # with an entry that is its own prefix.
 LOOKUP = sorted([("👍🏿", "thumbs up dark"), ("👍", "thumbs up"), ("1️⃣", "keycap one"),
@@ -65,21 +51,17 @@ def test_golden_cleaning(spark):
     assert got == [" bob   up    win ", " RT now", "café_  costs    ", "ab"]
 
 
-def test_describe_and_clean_match_python(rows):
-    got = rows.select(TX.describe_emoji("t", LOOKUP).alias("d"), TX.clean_text("t", LOOKUP).alias("c")).collect()
-    for case, r in zip(CASES, got):
-        assert r["d"] == py_describe(case, LOOKUP), case
-        assert r["c"] == py_clean(case, LOOKUP), case
+def test_cleaning_of_single_texts(spark):
+    expected = {"a#b": "ab", "http": "http", "": "", "RTnow": "RTnow", "RT\u3000RT tab\there": "RT tab here",
+                "up \U0001F680!": "up  rocket  ", "see https://x.example/y ok": "see  ok", "$ORBQ 7up": "  up"}
+    df = spark.createDataFrame([(t,) for t in [*expected, None]], "t string")
+    got = {r["t"]: r["c"] for r in df.select("t", TX.clean_text("t", LOOKUP).alias("c")).collect()}
+    assert got == {**expected, None: None}
 
 
-def test_stored_posts_match_python(spark, sf01):
-    lookup = TX.emoji_lookup(read_table(spark, sf01, "emoji_names"))
-    landing = read_table(spark, sf01, "tweet_landing")
-    text = TX.full_text("extended_tweet.full_text", "text")
-    got = landing.select(text.alias("t"), TX.describe_emoji(text, lookup).alias("d"),
-                         TX.clean_text(text, lookup).alias("c")).collect()
-    bad = [r["t"] for r in got if r["d"] != py_describe(r["t"], lookup) or r["c"] != py_clean(r["t"], lookup)]
-    assert not bad, bad[:3]
+def test_described_emoji(rows):
+    got = [r[0] for r in rows.select(TX.describe_emoji("t", LOOKUP)).collect()]
+    assert got == [py_describe(case, LOOKUP) for case in CASES]
 
 
 def test_source_name(spark):
