@@ -6,7 +6,10 @@ shingles, so when the space of hashes is cut into k + 1 parts, they agree
 in at least one part.  A signature is a part's content: similar sets share
 one.  A set also signs for the band below when a partner may be there.
 
-Candidates are then compared exactly, group by group.
+Sets that signatures connect inside a band are a group of candidates, and are
+compared exactly.  Bands don't join each other's groups: a set that signs for
+two bands is a member of a group in each.  Before that, sets leave whose
+shingles are too rarely found in other candidates for any link.
 """
 
 from __future__ import annotations
@@ -27,37 +30,37 @@ from market_pulse.llm.hashing import Powers, mix, shingles, texts
 #: Sets below this size have too few shingles for parts; see ``signatures``.
 SMALL = 40
 BAND = 1.5
+#: Turns the key of a set into the name that it has in the band below its own.
+BELOW = 0x5851F42D4C957F2D
 #: Shingles that one task compares at once.
 BLOCK_SHINGLES = 2_000_000
 
 
-def signatures(members: np.ndarray, percent: int = 80) -> np.ndarray:
-    """Signatures of a set (ascending hashes), one of which any set at least ``percent`` similar shares.
+def signatures(members: np.ndarray, percent: int = 80) -> list[np.ndarray]:
+    """Signatures of a set (ascending hashes) for its own band and, if a partner may be there, the one below.
 
-    With similarity s the larger set has at most 1 / s times the shingles,
-    and of n + n / s shingles at most (1 - s) / (1 + s) differ.  A small set
-    signs with single shingles: of its smallest hashes, one more than may be
-    missing in the partner.
+    Any set at least ``percent`` similar shares one of them in one of the
+    bands.  With similarity s the larger set has at most 1 / s times the
+    shingles, and of n + n / s shingles at most (1 - s) / (1 + s) differ.
+    The lowest band holds the small sets, which sign with single shingles: of
+    the smallest hashes, one more than may be missing in the partner.
     """
     n, s = len(members), percent / 100
-    if n < SMALL / s:
-        small = mix(members[:int(n * (1 - s) + 1e-9) + 1])
-        if n < SMALL:
-            return small
-    else:
-        small = members[:0]
-    found = [small]
-    own = int(np.log(n / SMALL) / np.log(BAND) + 1e-9)
+    own = int(np.log(n / SMALL) / np.log(BAND) + 1e-9) if n >= SMALL else -1
+    found = []
     for band in (own, own - 1):
         top = SMALL * BAND ** (band + 1)
-        if band < 0 or n > top / s:
+        if band < -1 or n > top / s:
+            continue
+        if band == -1:
+            found.append(mix(members[:int(n * (1 - s) + 1e-9) + 1]))
             continue
         parts = int(top * (1 + 1 / s) * (1 - s) / (1 + s)) + 1
         part = (members >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
         first = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
         content = np.add.reduceat(mix(members), first)
         found.append(mix(content + mix(part[first] + np.uint64(band << 40))))
-    return np.concatenate(found)
+    return found
 
 
 def set_key(members: np.ndarray) -> int:
@@ -114,20 +117,21 @@ def link(sets: list[np.ndarray], percent: int = 80) -> list[tuple[int, int]]:
 
 
 def signed_sets(docs: DataFrame, text: str, percent: int) -> DataFrame:
-    """(signature, key) of every text's set."""
+    """(signature, key) of every text's set; for the band below, its key is changed by ``BELOW``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers, known = Powers(), set()
         for batch in in_slices(batches):
-            found, keys = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            found, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for t in texts(batch, 0):
                 members = shingles(t, powers)
                 if len(members) and (key := set_key(members)) not in known:
                     known.add(key)
-                    found.append(signatures(members, percent))
-                    keys.append(np.full(len(found[-1]), key))
+                    for node, signed in zip((key, key ^ BELOW), signatures(members, percent)):
+                        found.append(signed)
+                        nodes.append(np.full(len(signed), node))
             yield pa.record_batch({"signature": pa.array(np.concatenate(found).view(np.int64)),
-                                   "key": pa.array(np.concatenate(keys))})
+                                   "key": pa.array(np.concatenate(nodes))})
 
     return docs.select(text).mapInArrow(sign, "signature bigint, key bigint")
 
@@ -154,11 +158,18 @@ def candidate_links(signed: DataFrame) -> DataFrame:
             .mapInArrow(pair, "a bigint, b bigint"))
 
 
-def gathered_sets(docs: DataFrame, text: str, groups: DataFrame) -> DataFrame:
-    """(key, members) of every text's set that is a node of ``groups``, and of a few others."""
-    candidates = docs.sparkSession.sparkContext.broadcast(bit_filter(groups, "node"))
+def possible_partners(docs: DataFrame, text: str, groups: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``groups`` whose sets have at least ``percent`` of their shingles in other sets of ``groups`` too.
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Sets with fewer can't have a link.  The shingles are counted by ranges of their
+    hashes, so that each travels once; of those that many sets of a batch
+    hold, two copies are enough.  Equal slots of different shingles can only
+    keep a set too many.
+    """
+    ranges = 1 + (groups.agg(F.sum("size")).first()[0] or 0) // BLOCK_SHINGLES
+    candidates = docs.sparkSession.sparkContext.broadcast(bit_filter(groups, "key"))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers, known = Powers(), set()
         for batch in in_slices(batches):
             keys, sets = [], []
@@ -167,16 +178,70 @@ def gathered_sets(docs: DataFrame, text: str, groups: DataFrame) -> DataFrame:
                 if len(members) and (key := set_key(members)) not in known and maybe_in(candidates.value, key):
                     known.add(key)
                     keys.append(key)
-                    sets.append(members.tobytes())
-            yield pa.record_batch({"key": pa.array(keys, pa.int64()), "members": pa.array(sets, pa.binary())})
+                    sets.append(members)
+            if not sets:
+                continue
+            shingle, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(m) for m in sets])
+            order = np.argsort(shingle, kind="stable")
+            shingle, owner = shingle[order], owner[order]
+            third = np.r_[False, False, shingle[2:] == shingle[:-2]][:len(shingle)]
+            sure = np.bincount(owner[third], minlength=len(sets))
+            shingle, owner = shingle[~third], owner[~third]
+            part = ((shingle >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+            order = np.lexsort((owner, part))
+            part, owner, slot = part[order], owner[order], shingle[order].astype("<u4")
+            first = np.flatnonzero(np.r_[True, (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])])
+            keys = np.array(keys, np.int64)
+            yield pa.record_batch({
+                "part": pa.array(np.r_[part[first], keys % ranges]), "key": pa.array(np.r_[keys[owner[first]], keys]),
+                "sure": pa.array(np.r_[np.zeros(len(first), np.int64), sure]),
+                "slots": pa.array([x.tobytes() for x in np.split(slot, first[1:])] + [b""] * len(keys), pa.binary())})
+
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        keys, which = np.unique(rows["key"].to_numpy(), return_inverse=True)
+        slots = np.frombuffer(b"".join(rows["slots"]), "<u4").astype(np.uint64)
+        owner = np.repeat(which, rows["slots"].str.len() // 4).astype(np.uint64)
+        held = np.unique(slots << np.uint64(32) | owner)
+        slot, owner = held >> np.uint64(32), (held & np.uint64(0xFFFFFFFF)).astype(int)
+        same = slot[1:] == slot[:-1]
+        shared = (np.r_[False, same] | np.r_[same, False])[:len(slot)]
+        total = np.bincount(owner[shared], minlength=len(keys)) + np.bincount(which, rows["sure"], len(keys)).astype(int)
+        return pd.DataFrame({"key": keys, "shared": total})
+
+    shared = (docs.select(text).mapInArrow(deal, "part bigint, key bigint, sure bigint, slots binary")
+              .groupBy("part").applyInPandas(count, "key bigint, shared bigint")
+              .groupBy("key").agg(F.sum("shared").alias("shared")))
+    return groups.join(shared, "key").filter(100 * F.col("shared") >= percent * F.col("size")).drop("shared")
+
+
+def gathered_sets(docs: DataFrame, text: str, groups: DataFrame) -> DataFrame:
+    """(node, key, members) of every text's set for each of its nodes in ``groups``, and a few others."""
+    candidates = docs.sparkSession.sparkContext.broadcast(bit_filter(groups, "node"))
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        powers, known = Powers(), set()
+        for batch in in_slices(batches):
+            nodes, keys, sets = [], [], []
+            for t in texts(batch, 0):
+                members = shingles(t, powers)
+                if len(members) and (key := set_key(members)) not in known:
+                    known.add(key)
+                    for node in (key, key ^ BELOW):
+                        if maybe_in(candidates.value, node):
+                            nodes.append(node)
+                            keys.append(key)
+                            sets.append(members.tobytes())
+            yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "key": pa.array(keys, pa.int64()),
+                                   "members": pa.array(sets, pa.binary())})
 
-    return docs.select(text).mapInArrow(gather, "key bigint, members binary")
+    return docs.select(text).mapInArrow(gather, "node bigint, key bigint, members binary")
 
 
 def exact_links(gathered: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """(a, b): links that connect the sets of each candidate group as far as similarity allows.
 
-    ``groups`` has each set's key as ``node``, its ``component`` and ``size``.
+    ``gathered`` has each set's ``node``, ``key`` and ``members``, ``groups`` each
+    node's ``component`` and ``size``.  A set can be in several groups.
     A group with more members than one task should hold is cut into blocks,
     and every pair of blocks is compared.
     """
@@ -194,11 +259,11 @@ def exact_links(gathered: DataFrame, groups: DataFrame, percent: int) -> DataFra
     blocks = weights.select(
         "component", F.when(large, F.ceil(F.col("size") / half)).otherwise(1).cast("int").alias("blocks"),
         F.when(large, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(pools))).alias("pool"))
-    placed = groups.join(blocks, "component").select(F.col("node").alias("key"), "pool", "blocks")
+    placed = groups.join(blocks, "component").select("node", "pool", "blocks")
     own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
         F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: other != own))
-    tasks = (gathered.join(placed, "key")
+    tasks = (gathered.join(placed, "node")
              .withColumn("other", F.explode(others))
              .select("pool", F.least(own, "other").alias("one"), F.greatest(own, "other").alias("two"),
                      "blocks", "key", "members"))
@@ -228,8 +293,9 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
                            T.StructField("key", T.LongType())])
     sets = stored(docs.select(id, text).mapInArrow(measure, schema), "sets")
     sizes = sets.dropna(subset="key").groupBy("key").agg(F.first("size").alias("size"))
-    groups = components(candidate_links(signed_sets(docs, text, percent)))
-    groups = stored(groups.join(sizes, groups["node"] == sizes["key"]).select("node", "component", "size"), "groups")
+    nodes = sizes.select(F.explode(F.array("key", F.col("key").bitwiseXOR(F.lit(BELOW)))).alias("node"), "key", "size")
+    groups = stored(components(candidate_links(signed_sets(docs, text, percent))).join(nodes, "node"), "groups")
+    groups = stored(possible_partners(docs, text, groups, percent), "partners")
     linked = components(exact_links(gathered_sets(docs, text, groups), groups, percent))
 
     # Sets without links stand for themselves.

@@ -112,7 +112,8 @@ def shared_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", per
                         sets.append(np.unique(members[i]).tobytes())
             yield pa.record_batch({"key": pa.array(keys, pa.int64()), "members": pa.array(sets, pa.binary())})
 
-    linked = components(exact_links(docs.select("text").mapInArrow(gather, "key bigint, members binary"), groups, percent))
+    gathered = docs.select("text").mapInArrow(gather, "key bigint, members binary").withColumn("node", F.col("key"))
+    linked = components(exact_links(gathered, groups, percent))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()

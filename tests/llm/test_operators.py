@@ -98,7 +98,7 @@ def test_link_finds_every_component():
                 return name
 
     assert names(near_duplicates.link(sets)) == names(near)
-    signed = [set(near_duplicates.signatures(s).tolist()) for s in sets]
+    signed = [set(np.concatenate(near_duplicates.signatures(s)).tolist()) for s in sets]
     assert all(signed[a] & signed[b] for a, b in near)
 
 
