@@ -80,17 +80,20 @@ def ticker_detail(posts: DataFrame, scores: DataFrame, watchlist: DataFrame,
     """Each watched ticker's scored posts, one row per name the author is known by.
 
     Names come from ``names`` (default: the names of ``posts``); a renamed
-    author therefore gives one row per name for each of their posts.
+    author therefore gives one row per name for each of their posts.  Posts
+    without a ``tweet_text`` column give rows without it.
     """
     names = author_names(posts) if names is None else names
+    text = ["tweet_text"] if "tweet_text" in posts.columns else []
     mentioned = scored_mentions(posts, scores, watchlist).select(
-        "ticker", "tweet_created_at", "tweet_id", "user_id", "tweet_text", "sentiment")
+        "ticker", "tweet_created_at", "tweet_id", "user_id", *text, "sentiment")
     return (mentioned.join(names, "user_id", "inner")
-            .select("ticker", "tweet_created_at", "tweet_id", "user_name", "tweet_text", "sentiment"))
+            .select("ticker", "tweet_created_at", "tweet_id", "user_name", *text, "sentiment"))
 
 
-def ticker_tweet_detail(landing: DataFrame, scores: DataFrame, watchlist: DataFrame) -> DataFrame:
-    return ticker_detail(P.ticker_posts(landing), scores, watchlist)
+def ticker_tweet_detail(landing: DataFrame, scores: DataFrame, watchlist: DataFrame,
+                        with_text: bool = True) -> DataFrame:
+    return ticker_detail(P.ticker_posts(landing, with_text), scores, watchlist)
 
 
 def distinct_detail(landing: DataFrame, scores: DataFrame) -> DataFrame:

@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from market_pulse.functions import text as TX
 from market_pulse.operators.ranking import with_positions
 from market_pulse.schemas import flat_schema
-from market_pulse.sources.tables import spread
 
 VOCABULARY_SIZE = 1000
 MIN_DOCUMENTS = 2
@@ -58,15 +57,14 @@ def vocabulary(docs: DataFrame, terms: str = "terms", size: int = VOCABULARY_SIZ
                min_docs: int = MIN_DOCUMENTS) -> DataFrame:
     """Terms in at least ``min_docs`` documents, the ``size`` with the highest total count.
 
-    Ties go to the smaller term in code-point order.  Document and total
-    counts come from one aggregation over occurrences and distinct terms.
+    Ties go to the smaller term in code-point order.  Each document's terms
+    are sorted, so that the first of equal ones counts the document.
     """
-    occurrences = docs.select(F.explode(terms).alias("term"), F.lit(1).alias("_occ"), F.lit(0).alias("_doc"))
-    presence = docs.select(F.explode(F.array_distinct(terms)).alias("term"), F.lit(0).alias("_occ"),
-                           F.lit(1).alias("_doc"))
-    counts = (occurrences.unionByName(presence).groupBy("term")
-              .agg(F.sum("_doc").cast("bigint").alias("doc_count"),
-                   F.sum("_occ").cast("bigint").alias("total_count"))
+    ordered = docs.select(F.array_sort(terms).alias("terms"))
+    before = F.get("terms", F.col("i") - 1)
+    counts = (ordered.select("terms", F.posexplode("terms").alias("i", "term"))
+              .select("term", F.when(before == F.col("term"), 0).otherwise(1).alias("first")).groupBy("term")
+              .agg(F.sum("first").alias("doc_count"), F.count(F.lit(1)).alias("total_count"))
               .where(F.col("doc_count") >= min_docs))
     order = [F.col("total_count").desc(), F.col("term").asc()]
     top = counts.orderBy(*order).limit(size)
@@ -101,9 +99,8 @@ def tfidf_weights(docs: DataFrame, vocab_rows: list, n_docs: int, keep: list[str
     """One row per (document, vocabulary term in it): the document's ``keep`` columns, term, weight."""
     featurised = PipelineModel(stages=tfidf_stages(vocab_rows, n_docs)).transform(docs)
     words = F.array(*[F.lit(r["term"]) for r in vocab_rows]) if vocab_rows else F.array().cast("array<string>")
-    exploded = featurised.select(*keep, F.posexplode(vector_to_array("features")).alias("_i", "weight"))
-    return (exploded.where(F.col("weight") != 0)
-            .select(*keep, F.get(words, F.col("_i")).alias("term"), "weight"))
+    weights = F.transform(vector_to_array("features"), lambda w, i: F.struct(F.get(words, i).alias("term"), w.alias("weight")))
+    return featurised.select(*keep, F.inline(F.filter(weights, lambda x: x["weight"] != 0)))
 
 
 # ---------------------------------------------------------------------------
@@ -157,7 +154,7 @@ class SentimentModel:
         self.stop_words = stop_words
 
     def transform(self, df: DataFrame, text: str = "text", predicted: str = "predicted") -> DataFrame:
-        prepared = spread(df).withColumn("terms", term_column(text, self.lookup, self.stop_words))
+        prepared = df.withColumn("terms", term_column(text, self.lookup, self.stop_words))
         scored = self.pipeline.transform(prepared)
         return scored.withColumnRenamed("_predicted", predicted).drop(
             "terms", "_tf", "_tfidf", "features", "rawPrediction", "probability", "prediction")
@@ -180,8 +177,8 @@ def fit_sentiment(rows: DataFrame, lookup: list[tuple[str, str]], stop_words: li
                   max_iter: int = 100) -> SentimentModel:
     """Fit vocabulary, IDF and the classifier on ``rows`` (id, text, sentiment)."""
     stop_words = english_stop_words() if stop_words is None else stop_words
-    docs = spread(rows).select("text", "sentiment",
-                               term_column("text", lookup, stop_words).alias("terms")).persist()
+    docs = rows.select("text", "sentiment",
+                       term_column("text", lookup, stop_words).alias("terms")).persist()
     try:
         n_docs = docs.count()
         vocab_rows = _collect_vocabulary(vocabulary(docs))

@@ -37,9 +37,9 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spread(df) if name in FACT_TABLES else df
 
 
-def _detail(spark: SparkSession, root: str) -> DataFrame:
+def _detail(spark: SparkSession, root: str, with_text: bool = True) -> DataFrame:
     return A.ticker_tweet_detail(_t(spark, root, "tweet_landing"), _t(spark, root, "tweet_scores"),
-                                 _t(spark, root, "watchlist"))
+                                 _t(spark, root, "watchlist"), with_text)
 
 
 def _sentiment_minutes(spark: SparkSession, root: str) -> DataFrame:
@@ -104,17 +104,17 @@ def sentiment_share(spark: SparkSession, root: str, tickers: list[str] | None =
 
 def collected_counts(spark: SparkSession, root: str) -> DataFrame:
     """Detail rows and price minutes over all watched tickers."""
-    return S.collected_counts(_detail(spark, root), _price_minutes(spark, root))
+    return S.collected_counts(_detail(spark, root, with_text=False), _price_minutes(spark, root))
 
 
 def unique_authors(spark: SparkSession, root: str, tickers: list[str] | None = None) -> DataFrame:
     """Distinct author names over the detail rows of the chosen tickers."""
-    return S.unique_authors(_detail(spark, root), tickers)
+    return S.unique_authors(_detail(spark, root, with_text=False), tickers)
 
 
 def authors_union(spark: SparkSession, root: str, tickers: list[str] | None = None) -> DataFrame:
     """Distinct union of the author names of the chosen tickers."""
-    return S.authors_union(_detail(spark, root), tickers)
+    return S.authors_union(_detail(spark, root, with_text=False), tickers)
 
 
 def approx_unique_authors(spark: SparkSession, root: str) -> DataFrame:
@@ -165,8 +165,13 @@ def tweet_flatten(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tweet_user_split(spark: SparkSession, root: str) -> DataFrame:
-    """The author side of flat posts (the post side is the first element of the split)."""
-    return P.split_posts_authors(P.flatten_posts(_t(spark, root, "tweet_landing")))[1]
+    """Store the post side and the author side of flat posts; return the author side."""
+    from market_pulse.session import new_work_dir
+    out = new_work_dir(spark, "split-posts")
+    posts, authors = P.split_posts_authors(P.flatten_posts(_t(spark, root, "tweet_landing")))
+    posts.write.parquet(f"{out}/posts")
+    authors.write.parquet(f"{out}/authors")
+    return spark.read.schema(authors.schema).parquet(f"{out}/authors")
 
 
 def tweets_with_tickers(spark: SparkSession, root: str) -> DataFrame:
@@ -245,7 +250,7 @@ def extract_tickers(spark: SparkSession, root: str) -> DataFrame:
 def describe_emoji(spark: SparkSession, root: str) -> DataFrame:
     """Post text with each emoji replaced by its description."""
     lookup = TX.emoji_lookup(_t(spark, root, "emoji_names"))
-    return spread(_t(spark, root, "tweet_landing")).select(
+    return _t(spark, root, "tweet_landing").select(
         F.col("id").alias("tweet_id"), "arrived_at",
         TX.describe_emoji(TX.full_text("extended_tweet.full_text", "text"), lookup).alias("described"))
 
@@ -253,7 +258,7 @@ def describe_emoji(spark: SparkSession, root: str) -> DataFrame:
 def clean_text(spark: SparkSession, root: str) -> DataFrame:
     """Post text cleaned for the sentiment model."""
     lookup = TX.emoji_lookup(_t(spark, root, "emoji_names"))
-    return spread(_t(spark, root, "tweet_landing")).select(
+    return _t(spark, root, "tweet_landing").select(
         F.col("id").alias("tweet_id"), "arrived_at",
         TX.clean_text(TX.full_text("extended_tweet.full_text", "text"), lookup).alias("cleaned"))
 
@@ -281,22 +286,37 @@ def day_filter(spark: SparkSession, root: str, day=dt.date(2024, 3, 10), zone: s
 # ---------------------------------------------------------------------------
 # Nightly cleaning for one business day
 
-def process_ticks(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFrame:
-    """The day's clean tick table."""
+def _stored_day(spark: SparkSession, rows: DataFrame, table: str, day, store_root: str | None) -> DataFrame:
+    """Write a clean table's day D under ``store_root`` (by default a new folder), replacing it, and read it back."""
+    from market_pulse.schemas import CONTRACTS
+    from market_pulse.session import new_work_dir
+    from market_pulse.sources import store as ST
+    path = f"{store_root or new_work_dir(spark, 'clean')}/{table}"
+    ST.write_day(rows, path, day)
+    return ST.read_day(spark, path, day, CONTRACTS[table]).drop("day")
+
+
+def process_ticks(spark: SparkSession, root: str, day=DEFAULT_DAY, store_root: str | None = None) -> DataFrame:
+    """Store and return the day's clean tick table; the number of ticks left out is logged."""
+    import logging
+
     from market_pulse.plans import nightly as N
-    return N.process_ticks(_t(spark, root, "tick_landing"), day)
+    ticks = _t(spark, root, "tick_landing")
+    left_out = N.tick_range_report(ticks, day).agg(F.sum("left_out")).first()[0] or 0
+    logging.getLogger(__name__).info("%s: %d landed ticks left out as outside the day", day, left_out)
+    return _stored_day(spark, N.process_ticks(ticks, day), "ticks", day, store_root)
 
 
-def process_tweets(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFrame:
-    """The day's clean post table."""
+def process_tweets(spark: SparkSession, root: str, day=DEFAULT_DAY, store_root: str | None = None) -> DataFrame:
+    """Store and return the day's clean post table."""
     from market_pulse.plans import nightly as N
-    return N.process_tweets(_t(spark, root, "tweet_landing"), day)
+    return _stored_day(spark, N.process_tweets(_t(spark, root, "tweet_landing"), day), "tweets", day, store_root)
 
 
-def process_users(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFrame:
-    """The day's clean author table."""
+def process_users(spark: SparkSession, root: str, day=DEFAULT_DAY, store_root: str | None = None) -> DataFrame:
+    """Store and return the day's clean author table."""
     from market_pulse.plans import nightly as N
-    return N.process_users(_t(spark, root, "tweet_landing"), day)
+    return _stored_day(spark, N.process_users(_t(spark, root, "tweet_landing"), day), "users", day, store_root)
 
 
 def tick_range_report(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFrame:
@@ -413,7 +433,7 @@ def append_sentiment_minutes(spark: SparkSession, root: str, day=DEFAULT_DAY, ru
         computed = A.count_sentiments(A.scored_mentions(
             _day_post_rows(_t(spark, root, "tweet_landing"), day), _t(spark, root, "tweet_scores"),
             _t(spark, root, "watchlist")))
-        ST.append_new(spark, computed, path, ["ticker", "minute"], day, SENTIMENT_MINUTES)
+        ST.append_new(spark, computed, path, ["ticker", "minute"], day, SENTIMENT_MINUTES, key_has_day=True)
     return ST.read_store(spark, path, SENTIMENT_MINUTES).drop("day")
 
 
@@ -424,7 +444,7 @@ def append_price_minutes(spark: SparkSession, root: str, day=DEFAULT_DAY, runs:
     path = _seeded_store(spark, root, "price_store", "append-price")
     for _ in range(runs):
         computed = _day_price_minutes(_t(spark, root, "tick_landing"), _t(spark, root, "watchlist"), day)
-        ST.append_new(spark, computed, path, ["ticker", "minute"], day, PRICE_MINUTES)
+        ST.append_new(spark, computed, path, ["ticker", "minute"], day, PRICE_MINUTES, key_has_day=True)
     return ST.read_store(spark, path, PRICE_MINUTES).drop("day")
 
 
@@ -472,9 +492,14 @@ def staging_load(spark: SparkSession, root: str, day=DEFAULT_DAY, runs: int = 2)
     staging = new_work_dir(spark, "staging")
     counts = None
     for _ in range(runs):
-        tables = _day_tables(spark, root, day)
-        Q.enforce(Q.quality_report(spark, tables, CONTRACTS, day, DEFAULT_ZONE))
-        counts = ST.stage_day(spark, tables, staging, day, CONTRACTS)
+        # What is checked is what is stored.
+        tables = {name: table.persist() for name, table in _day_tables(spark, root, day).items()}
+        try:
+            Q.enforce(Q.quality_report(spark, tables, CONTRACTS, day, DEFAULT_ZONE))
+            counts = ST.stage_day(spark, tables, staging, day, CONTRACTS)
+        finally:
+            for table in tables.values():
+                table.unpersist()
     return counts
 
 
@@ -588,8 +613,7 @@ def text_terms(spark: SparkSession, root: str, stop_words: list[str] | None = No
     """Each labelled text with its model terms."""
     from market_pulse.operators import sentiment as M
     stop_words = M.english_stop_words() if stop_words is None else stop_words
-    return spread(_labelled(spark, root)).withColumn("terms", M.term_column("text", _lookup(spark, root),
-                                                                          stop_words))
+    return _labelled(spark, root).withColumn("terms", M.term_column("text", _lookup(spark, root), stop_words))
 
 
 def vocabulary(spark: SparkSession, root: str, stop_words: list[str] | None = None) -> DataFrame:
@@ -793,9 +817,10 @@ def stream_landing(spark: SparkSession, root: str) -> DataFrame:
 def last_per_second(spark: SparkSession, root: str) -> DataFrame:
     """The last message per topic and arrival second."""
     from market_pulse.streaming import feeds as FD
+    from market_pulse.streaming import running as RT
     out, ckpt = _stream_dirs(spark, "last-per-second")
-    _run_twice(lambda: FD.run_changelog(FD.last_per_second(_messages(spark, root)), out, ckpt))
-    return FD.read_changelog(spark, out, ["topic", "arrival_second"])
+    _run_twice(lambda: RT.run(_messages(spark, root), out, ckpt, FD.latest_messages))
+    return FD.last_per_second(RT.read(spark, out))
 
 
 def streaming_sentiment_minutes(spark: SparkSession, root: str, lateness: str = "2 hours") -> DataFrame:
@@ -803,12 +828,12 @@ def streaming_sentiment_minutes(spark: SparkSession, root: str, lateness: str =
     from market_pulse.schemas import POST_LANDING
     from market_pulse.sources.tables import stream_table
     from market_pulse.streaming import feeds as FD
+    from market_pulse.streaming import running as RT
     out, ckpt = _stream_dirs(spark, "live-sentiment")
     posts = stream_table(spark, root, "tweet_landing", POST_LANDING)
-    deltas = FD.live_sentiment_deltas(posts, _t(spark, root, "tweet_scores"), _t(spark, root, "watchlist"),
-                                      lateness)
-    _run_twice(lambda: FD.run_delta_log(deltas, out, ckpt, ["ticker", "minute_us"]))
-    return FD.read_sentiment_minutes(spark, out)
+    _run_twice(lambda: RT.run(FD.post_copies(posts), out, ckpt, FD.latest_copies))
+    return FD.live_sentiment_minutes(RT.read(spark, out), _t(spark, root, "tweet_scores"),
+                                     _t(spark, root, "watchlist"), lateness)
 
 
 def streaming_price_minutes(spark: SparkSession, root: str, lateness: str = "2 hours") -> DataFrame:
@@ -816,11 +841,12 @@ def streaming_price_minutes(spark: SparkSession, root: str, lateness: str = "2 h
     from market_pulse.schemas import TICK_LANDING
     from market_pulse.sources.tables import stream_table
     from market_pulse.streaming import feeds as FD
+    from market_pulse.streaming import running as RT
     out, ckpt = _stream_dirs(spark, "live-price")
     ticks = stream_table(spark, root, "tick_landing", TICK_LANDING)
-    live = FD.live_price_minutes(ticks, _t(spark, root, "watchlist"), lateness)
-    _run_twice(lambda: FD.run_changelog(live, out, ckpt))
-    return FD.read_changelog(spark, out, ["ticker", "minute"])
+    prices = FD.timely_prices(ticks, _t(spark, root, "watchlist"), lateness)
+    _run_twice(lambda: RT.run(prices, out, ckpt, FD.price_sums))
+    return FD.live_price_minutes(RT.read(spark, out))
 
 
 # ---------------------------------------------------------------------------

@@ -72,9 +72,10 @@ def run_night(spark: SparkSession, post_landing: DataFrame, tick_landing: DataFr
         labels = sentiments.withColumn("scored_at", F.lit(None).cast("timestamp"))
         minutes = A.count_sentiments(A.scored_mentions(day_rows, labels, watchlist))
         n_minutes = ST.append_new(spark, minutes, f"{store_root}/sentiment_minutes", ["ticker", "minute"], day,
-                                  SENTIMENT_MINUTES)
+                                  SENTIMENT_MINUTES, key_has_day=True)
         n_prices = ST.append_new(spark, day_price_minutes(tick_landing, watchlist, day, zone),
-                                 f"{store_root}/price_minutes", ["ticker", "minute"], day, PRICE_MINUTES)
+                                 f"{store_root}/price_minutes", ["ticker", "minute"], day, PRICE_MINUTES,
+                                 key_has_day=True)
         record_author_names(spark, day_rows, store_root, day)
         names = ST.read_store(spark, f"{store_root}/author_names", NAMES).select("user_id", "user_name")
         detail = A.ticker_detail(day_rows, labels, watchlist, names)

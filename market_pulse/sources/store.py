@@ -31,6 +31,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def finished(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` whose writing has ended."""
+    p, fs = _jvm_path(spark, f"{pattern}/_SUCCESS")
+    return [marker.getPath().getParent().toString() for marker in fs.globStatus(p) or ()]
+
+
 def day_path(table_path: str, day) -> str:
     return f"{table_path.rstrip('/')}/day={TM.as_date(day).isoformat()}"
 
@@ -70,15 +76,17 @@ def not_stored(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame
 
 
 def append_new(spark: SparkSession, computed: DataFrame, table_path: str, keys: list[str], day,
-               schema: T.StructType) -> int:
+               schema: T.StructType, key_has_day: bool = False) -> int:
     """Append the computed rows of day D whose key is not stored yet; return how many.
 
     Both the stored table and the new rows are read by key only for the
-    anti-join.  The new rows are written into day D's folder with ``append``.
+    anti-join; where a key belongs to one day (``key_has_day``), only that day
+    of the stored table is read.  The new rows are written into day D's folder with ``append``.
     """
     rows = computed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    if exists(spark, table_path):
-        rows = not_stored(rows, read_store(spark, table_path, schema), keys)
+    if exists(spark, day_path(table_path, day) if key_has_day else table_path):
+        stored = read_day(spark, table_path, day, schema) if key_has_day else read_store(spark, table_path, schema)
+        rows = not_stored(rows, stored, keys)
     rows = rows.persist()
     try:
         n = rows.count()

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from market_pulse import DEFAULT_ZONE
@@ -19,7 +20,6 @@ from market_pulse.functions import text as TX
 from market_pulse.functions import times as TM
 from market_pulse.operators import analytics as A
 from market_pulse.schemas import FEED_MESSAGE, POST, POST_TOPIC, TICK, TICK_TOPIC
-from market_pulse.streaming import post_state as PS
 
 MAX_WATCHED_TICKERS = 100_000
 
@@ -153,6 +153,18 @@ def tick_filter(messages: DataFrame, tickers: list[str]) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Landing
 
+def landed_rows(messages: DataFrame, topic: str, schema: T.StructType) -> DataFrame:
+    """The landed messages of a topic as rows of ``schema``, ready for the nightly run.
+
+    ``arrived_at`` is the message's.  Messages that don't decode are left out;
+    fields that a message lacks are null.
+    """
+    fields = T.StructType([f for f in schema.fields if f.name != "arrived_at"])
+    decoded = messages.where(F.col("topic") == topic).select(
+        F.from_json(unwrap_json(F.col("value")), fields).alias("row"), "arrived_at")
+    return decoded.where(F.col("row").isNotNull()).select("row.*", "arrived_at").select(*schema.fieldNames())
+
+
 def with_arrival_day(messages: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     return messages.withColumn("arrival_day", TM.local_date("arrived_at", zone))
 
@@ -183,118 +195,62 @@ def run_append(df: DataFrame, path: str, checkpoint: str, available_now: bool =
 
 
 # ---------------------------------------------------------------------------
-# Stateful results kept as a change log
-#
-# Aggregations run in update mode; every micro-batch writes the rows it
-# changed into its own folder (overwritten when a batch is replayed, so a
-# replay is harmless).  The current table is the latest version of each key.
-
-def run_changelog(df: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-
-    writer = (df.writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+# Live tables: each has a reduction for ``running.run`` and a result for reading
 
+def latest_messages(messages: DataFrame) -> DataFrame:
+    """Per topic and arrival second, the message with the greatest (arrived_at, partition, offset)."""
+    last = F.max(F.struct("arrived_at", "topic_partition", "topic_offset", "value")).alias("last")
+    return messages.groupBy("topic", F.date_trunc("second", "arrived_at").alias("second")).agg(last).select(
+        "topic", "last.*")
 
-def read_changelog(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The current table of a change log: for each key, its row from the latest batch."""
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != "batch"]
-    return (log.groupBy(*keys).agg(F.max(F.struct("batch", *values)).alias("_v"))
-            .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]))
 
+def last_per_second(messages: DataFrame) -> DataFrame:
+    """The last message per topic and arrival second, with that second."""
+    return latest_messages(messages).select(
+        "topic", F.date_trunc("second", "arrived_at").alias("arrival_second"), "topic_partition", "topic_offset", "value")
 
-def last_per_second(messages: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Per topic and arrival second, the message with the greatest (arrived_at, partition, offset).
 
-    The maximum is associative, so the result does not depend on how the
-    stream is cut into batches.  A watermark bounds the state when arrivals
-    are known to be ordered within it.
-    """
-    m = messages.withWatermark("arrived_at", watermark) if watermark else messages
-    return (m.groupBy("topic", F.date_trunc("second", "arrived_at").alias("arrival_second"))
-            .agg(F.max(F.struct("arrived_at", "topic_partition", "topic_offset", "value")).alias("_m"))
-            .select("topic", "arrival_second", F.col("_m.topic_partition").alias("topic_partition"),
-                    F.col("_m.topic_offset").alias("topic_offset"), F.col("_m.value").alias("value")))
-
-
-def _interval_micros(text: str) -> int:
-    number, unit = text.split()
-    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
-    return int(float(number) * scale * 1_000_000)
-
-
-def live_sentiment_deltas(posts: DataFrame, scores: DataFrame, watchlist: DataFrame,
-                          lateness: str = "2 hours", retention: str = "2 days", buckets: int = 1024) -> DataFrame:
-    """Changes to per-minute sentiment counts from a post stream, with exact per-post state.
-
-    Each post keeps, in Spark's state store, the copy with the latest
-    arrival and the time of its first arrival, so a re-sent copy that
-    changes the symbols moves the post's contribution (a retraction and an
-    addition).  A post counts when its first copy landed at most
-    ``lateness`` after its creation.  Posts are held in ``buckets`` hash
-    buckets of their id, so one Python call handles many posts; a post is
-    dropped ``retention`` after its last copy.  Labels come from the static
-    scores and mentions from the watched tickers (size-checked).
+def post_copies(posts: DataFrame) -> DataFrame:
+    """What the sentiment minutes need of each landed copy of a post."""
+    return posts.where(F.col("id").isNotNull()).select(
+        F.col("id").alias("tweet_id"),
+        F.struct("arrived_at", "created_at", F.col("entities.symbols").alias("symbols")).alias("last"),
+        F.col("arrived_at").alias("first_arrived_at"))
+
+
+def latest_copies(copies: DataFrame) -> DataFrame:
+    """Per post its latest copy and its first arrival."""
+    return copies.groupBy("tweet_id").agg(F.max("last").alias("last"), F.min("first_arrived_at").alias("first_arrived_at"))
+
+
+def live_sentiment_minutes(copies: DataFrame, scores: DataFrame, watchlist: DataFrame,
+                           lateness: str = "2 hours") -> DataFrame:
+    """Sentiment counts per watched ticker and minute.
+
+    The latest copy of a post says when it was written and what it names, however
+    late that copy came.  A post counts when its first copy landed at
+    most ``lateness`` after it was written.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    tickers = watched_tickers(watchlist)
-    watched = F.array(*[F.lit(t) for t in tickers]) if tickers else F.array().cast("array<string>")
-    symbols = F.col("entities.symbols")
-    mentioned = F.filter(watched, lambda t: F.exists(symbols, lambda s: F.upper(s["text"]).contains(t)))
-    labels = A.latest_scores(scores).select("tweet_id", "sentiment", F.lit(True).alias("scored"))
-    copies = (posts.select(
-        F.col("id").alias("tweet_id"), "arrived_at",
-        F.unix_micros("arrived_at").alias("arrived_us"),
-        F.unix_micros(TM.parse_feed_time("created_at")).alias("created_us"),
-        F.when(F.size(mentioned) > 0, F.array_join(mentioned, ",")).alias("tickers"))
-        .join(labels, "tweet_id", "left")
-        .withColumn("scored", F.coalesce(F.col("scored"), F.lit(False)))
-        .withColumn("bucket", F.pmod(F.xxhash64("tweet_id"), F.lit(buckets))))
-    return (copies.withWatermark("arrived_at", retention).groupBy("bucket").applyInPandasWithState(
-        PS.bucket_tracker(_interval_micros(lateness), _interval_micros(retention)),
-        PS.DELTA_SCHEMA, PS.BUCKET_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout))
-
-
-def run_delta_log(deltas: DataFrame, path: str, checkpoint: str, keys: list[str],
-                  available_now: bool = True) -> StreamingQuery:
-    """Sum each micro-batch's count changes per key into its own folder of the change log."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        sums = [F.sum(c).alias(c) for c in batch.columns if c not in keys]
-        batch.groupBy(*keys).agg(*sums).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-
-    writer = deltas.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    posts = latest_copies(copies).select(
+        "tweet_id", "first_arrived_at", TM.parse_feed_time("last.created_at").alias("tweet_created_at"),
+        F.col("last.symbols").alias("symbols"))
+    in_time = posts.where(F.col("first_arrived_at") <= F.col("tweet_created_at") + F.expr(f"INTERVAL {lateness}"))
+    return A.count_sentiments(A.scored_mentions(in_time, scores, watchlist))
+
+
+def timely_prices(ticks: DataFrame, watchlist: DataFrame, lateness: str = "2 hours") -> DataFrame:
+    """Watched ticks that landed at most ``lateness`` after their time, as sums over one tick each."""
+    at = TM.epoch_millis_to_instant("timestamp")
+    return (A.watched_ticks(ticks, watchlist)
+            .where(F.col("price").isNotNull() & (F.col("arrived_at") <= at + F.expr(f"INTERVAL {lateness}")))
+            .select("ticker", TM.epoch_millis_minute("timestamp").alias("minute"), F.col("price").alias("price_sum"),
+                    F.lit(1).cast("bigint").alias("ticks")))
+
+
+def price_sums(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("ticker", "minute").agg(F.sum("price_sum").alias("price_sum"), F.sum("ticks").alias("ticks"))
 
 
-def read_sentiment_minutes(spark: SparkSession, path: str) -> DataFrame:
-    """The live minute table: summed count changes, keeping minutes that still hold a post."""
-    log = spark.read.schema(PS.DELTA_SCHEMA + ", batch bigint").parquet(path)
-    sums = log.groupBy("ticker", "minute_us").agg(*[F.sum(c).alias(c) for c in
-                                                    ("d_posts", "d_positive", "d_negative", "d_neutral")])
-    return sums.where(F.col("d_posts") > 0).select(
-        "ticker", F.timestamp_micros("minute_us").alias("minute"),
-        F.col("d_positive").alias("positive_count"), F.col("d_negative").alias("negative_count"),
-        F.col("d_neutral").alias("neutral_count"))
-
-
-def live_price_minutes(ticks: DataFrame, watchlist: DataFrame, lateness: str = "2 hours") -> DataFrame:
-    """Per-minute mean price and tick count per watched ticker from a tick stream."""
-    watched = watchlist.select(F.col("ticker").alias("id"))
-    timed = (ticks.join(watched, "id", "left_semi")
-             .where(F.col("timestamp").isNotNull() & F.col("price").isNotNull())
-             .withColumn("event_at", TM.epoch_millis_to_instant("timestamp"))
-             .where(F.col("arrived_at") <= F.col("event_at") + F.expr(f"INTERVAL {lateness}")))
-    counted = (timed.withWatermark("event_at", lateness)
-               .groupBy(F.col("id").alias("ticker"), F.window("event_at", "1 minute").alias("w"))
-               .agg(F.sum("price").alias("_sum"), F.count(F.lit(1)).alias("ticks")))
-    return counted.select("ticker", F.col("w.start").alias("minute"),
-                          (F.col("_sum") / F.col("ticks")).alias("price"), "ticks")
+def live_price_minutes(parts: DataFrame) -> DataFrame:
+    """Mean price and number of ticks per watched ticker and minute."""
+    return price_sums(parts).select("ticker", "minute", (F.col("price_sum") / F.col("ticks")).alias("price"), "ticks")

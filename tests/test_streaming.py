@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import json
 
 import pytest
 from pyspark.sql import functions as F
 
 from market_pulse.operators import analytics as A
-from market_pulse.schemas import FEED_MESSAGE, POST_LANDING, TICK_LANDING
+from market_pulse.plans import nightly as N
+from market_pulse.schemas import FEED_MESSAGE, POST_LANDING, SCORE, TICK_LANDING
 from market_pulse.session import new_work_dir
 from market_pulse.sources.tables import read_table
 from market_pulse.streaming import feeds as FD
+from market_pulse.streaming import running as RT
+from tests import golden
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +45,6 @@ def test_landing_survives_restarts(spark, sf01, split_feed):
     cols = ["topic", "topic_partition", "topic_offset", "value"]
     assert _rows(landed, cols) == _rows(read_table(spark, sf01, "feed_messages"), cols)
     day = landed.select("arrival_day", "arrived_at").distinct().collect()
-    import datetime as dt
     from zoneinfo import ZoneInfo
     assert all(r["arrived_at"].replace(tzinfo=dt.timezone.utc).astimezone(ZoneInfo("America/New_York")).date()
                == r["arrival_day"] for r in day)
@@ -49,10 +52,12 @@ def test_landing_survives_restarts(spark, sf01, split_feed):
 
 def test_stream_equals_batch_for_last_per_second(spark, sf01, split_feed):
     base = new_work_dir(spark, "lps-test")
-    q = FD.run_changelog(FD.last_per_second(FD.subscribe(spark, path=split_feed, max_files_per_trigger=1)),
-                         f"{base}/out", f"{base}/ckpt")
+    # Merged after every second batch, so that merged and single folders are both read.
+    q = RT.run(FD.subscribe(spark, path=split_feed, max_files_per_trigger=1), f"{base}/out", f"{base}/ckpt",
+               FD.latest_messages, merge_every=2)
     q.awaitTermination()
-    streamed = FD.read_changelog(spark, f"{base}/out", ["topic", "arrival_second"])
+    assert len(RT._folders(spark, f"{base}/out")) == 2
+    streamed = FD.last_per_second(RT.read(spark, f"{base}/out"))
     batch = FD.last_per_second(read_table(spark, sf01, "feed_messages"))
     cols = ["topic", "arrival_second", "topic_partition", "topic_offset", "value"]
     assert _rows(streamed, cols) == _rows(batch, cols)
@@ -122,9 +127,9 @@ def test_live_minutes_equal_batch_when_nothing_is_late(spark, sf01):
     base = new_work_dir(spark, "live-test")
     ticks = spark.readStream.schema(TICK_LANDING).parquet(f"{sf01}/tick_landin[g].parquet")
     watchlist = read_table(spark, sf01, "watchlist")
-    q = FD.run_changelog(FD.live_price_minutes(ticks, watchlist, "1000 days"), f"{base}/out", f"{base}/ckpt")
+    q = RT.run(FD.timely_prices(ticks, watchlist, "1000 days"), f"{base}/out", f"{base}/ckpt", FD.price_sums)
     q.awaitTermination()
-    live = FD.read_changelog(spark, f"{base}/out", ["ticker", "minute"])
+    live = FD.live_price_minutes(RT.read(spark, f"{base}/out"))
     batch = A.price_per_minute(read_table(spark, sf01, "tick_landing").where("price is not null"), watchlist)
     got = {(r["ticker"], r["minute"]): r["price"] for r in live.collect()}
     want = {(r["ticker"], r["minute"]): r["price"] for r in batch.collect()}
@@ -132,31 +137,51 @@ def test_live_minutes_equal_batch_when_nothing_is_late(spark, sf01):
     assert all(abs(got[k] - want[k]) <= 1e-9 * max(1.0, abs(want[k])) for k in want)
 
 
-def test_live_sentiment_retracts_a_post_whose_new_copy_drops_its_symbol(spark):
-    import datetime as dt
-
-    from market_pulse.schemas import SCORE
-    from tests import golden
+@pytest.mark.parametrize("files", [1, 10])
+def test_live_prices_do_not_depend_on_batches_or_future_ticks(spark, files):
+    # Made-up ticks: one dated a year ahead comes before others of its own day.
+    at = dt.datetime(2024, 3, 7, 15, 10, tzinfo=dt.timezone.utc)
+    ms = int(at.timestamp() * 1000)
+    year = 365 * 86_400_000
+    base = new_work_dir(spark, "future-test")
+    for i, (price, when, late) in enumerate([(1.0, ms, 0), (9.0, ms + year, 0), (3.0, ms + 59_000, 1), (5.0, ms + 60_000, 3)]):
+        row = {"id": "ORBQ", "price": price, "timestamp": when, "arrived_at": at + dt.timedelta(hours=late)}
+        spark.createDataFrame([row], TICK_LANDING).write.parquet(f"{base}/ticks/part{i}")
+    watchlist = spark.createDataFrame([("ORBQ", "O")], "ticker string, display_name string")
+    ticks = spark.readStream.schema(TICK_LANDING).option("maxFilesPerTrigger", files).parquet(f"{base}/ticks/*")
+    for _ in range(2):
+        RT.run(FD.timely_prices(ticks, watchlist), f"{base}/log", f"{base}/ckpt", FD.price_sums).awaitTermination()
+    live = FD.live_price_minutes(RT.read(spark, f"{base}/log")).select(F.unix_millis("minute").alias("m"), "price", "ticks")
+    assert sorted(map(tuple, live.collect())) == [(ms, 2.0, 2), (ms + year, 9.0, 1)]
+
+
+@pytest.mark.parametrize("files", [1, 10])
+def test_live_sentiment_follows_a_copy_that_drops_its_symbol_days_later(spark, files):
     base = new_work_dir(spark, "retract-test")
     utc = dt.timezone.utc
     created = (2021, 9, 30, 14, 0, 5)
-    # Made-up copies of one post: the first names AAPL, a re-send an hour later names nothing.
+    # Made-up copies of one post: the first names AAPL, one that is sent four days later names nothing.
     first = golden._post(1, 10, "ann", created, ["AAPL"])
-    resend = golden._post(1, 10, "ann", created, [], arrived=dt.datetime(2021, 9, 30, 15, 0, tzinfo=utc))
+    resend = golden._post(1, 10, "ann", created, [], arrived=dt.datetime(2021, 10, 4, 15, 0, tzinfo=utc))
     other = golden._post(2, 11, "bob", created, ["AAPL"])
-    for i, rows in enumerate([[first, other], [resend]]):
-        spark.createDataFrame(rows, POST_LANDING).write.parquet(f"{base}/posts/part{i}")
+    later = golden._post(3, 11, "bob", (2021, 10, 4, 14, 0, 5), ["AAPL"])
+    for i, rows in enumerate([[first, other], [later], [resend]]):
+        spark.createDataFrame(rows, POST_LANDING).coalesce(1).write.parquet(f"{base}/posts/part{i}")
     scores = spark.createDataFrame([(1, "positive", dt.datetime(2021, 10, 1, tzinfo=utc)),
                                     (2, "negative", dt.datetime(2021, 10, 1, tzinfo=utc))], SCORE)
     watchlist = spark.createDataFrame([("AAPL", "A")], "ticker string, display_name string")
-
-    def run(max_files):
-        stream = spark.readStream.schema(POST_LANDING).option("maxFilesPerTrigger", max_files).parquet(
-            f"{base}/posts/*")
-        deltas = FD.live_sentiment_deltas(stream, scores, watchlist, "2 hours")
-        FD.run_delta_log(deltas, f"{base}/log", f"{base}/ckpt", ["ticker", "minute_us"]).awaitTermination()
-        return {(r["ticker"], r["positive_count"], r["negative_count"])
-                for r in FD.read_sentiment_minutes(spark, f"{base}/log").collect()}
-
-    assert run(1) == {("AAPL", 0, 1)}
-    assert run(1) == {("AAPL", 0, 1)}
+    stream = spark.readStream.schema(POST_LANDING).option("maxFilesPerTrigger", files).parquet(f"{base}/posts/*")
+    for _ in range(2):
+        RT.run(FD.post_copies(stream), f"{base}/log", f"{base}/ckpt", FD.latest_copies).awaitTermination()
+        live = FD.live_sentiment_minutes(RT.read(spark, f"{base}/log"), scores, watchlist)
+        assert [(r["ticker"], r["positive_count"], r["negative_count"]) for r in live.collect()] == [("AAPL", 0, 1)]
+
+
+def test_landed_messages_give_the_same_clean_posts_as_the_table(spark, sf001):
+    day = dt.date(2024, 3, 7)
+    arrival = F.lit("2024-03-07 23:00:00").cast("timestamp")
+    landing = read_table(spark, sf001, "tweet_landing").withColumn("arrived_at", arrival)
+    messages = FD.encode_posts(landing).withColumn("arrived_at", arrival)
+    landed = FD.landed_rows(messages, "social-posts", POST_LANDING)
+    want, got = (_rows(N.process_tweets(x, day), ["*"]) for x in (landing, landed))
+    assert want and got == want
