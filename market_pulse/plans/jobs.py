@@ -814,6 +814,15 @@ def stream_landing(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out).select("topic", "arrival_day", "topic_partition", "topic_offset", "value")
 
 
+def landed_posts(spark: SparkSession, root: str, day=dt.date(2024, 3, 7)) -> DataFrame:
+    """Land the raw feeds, then build day D's clean post table from the landed messages."""
+    from market_pulse.plans import nightly as N
+    from market_pulse.streaming import feeds as FD
+    out, ckpt = _stream_dirs(spark, "landing")
+    _run_twice(lambda: FD.run_landing(_messages(spark, root), out, ckpt))
+    return N.process_tweets(FD.landed_day(spark, out, day)[0], day)
+
+
 def last_per_second(spark: SparkSession, root: str) -> DataFrame:
     """The last message per topic and arrival second."""
     from market_pulse.streaming import feeds as FD

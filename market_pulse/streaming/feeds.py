@@ -10,6 +10,8 @@ files serve as the broker when no broker is given.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +21,7 @@ from market_pulse import DEFAULT_ZONE
 from market_pulse.functions import text as TX
 from market_pulse.functions import times as TM
 from market_pulse.operators import analytics as A
-from market_pulse.schemas import FEED_MESSAGE, POST, POST_TOPIC, TICK, TICK_TOPIC
+from market_pulse.schemas import FEED_MESSAGE, POST, POST_LANDING, POST_TOPIC, TICK, TICK_LANDING, TICK_TOPIC
 
 MAX_WATCHED_TICKERS = 100_000
 
@@ -165,6 +167,13 @@ def landed_rows(messages: DataFrame, topic: str, schema: T.StructType) -> DataFr
     return decoded.where(F.col("row").isNotNull()).select("row.*", "arrived_at").select(*schema.fieldNames())
 
 
+def landed_day(spark: SparkSession, path: str, day) -> tuple[DataFrame, DataFrame]:
+    """The posts and ticks that landed on day D or the day after, which is what D's nightly run reads."""
+    first = TM.as_date(day)
+    messages = spark.read.parquet(path).where(F.col("arrival_day").between(first, first + dt.timedelta(days=1)))
+    return landed_rows(messages, POST_TOPIC, POST_LANDING), landed_rows(messages, TICK_TOPIC, TICK_LANDING)
+
+
 def with_arrival_day(messages: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     return messages.withColumn("arrival_day", TM.local_date("arrived_at", zone))
 

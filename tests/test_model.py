@@ -101,3 +101,31 @@ def test_pair_predictions_equals_join(spark):
     predictions = spark.createDataFrame([(1, "p1"), (2, "p3"), (3, "p5"), (4, "p9")], "position bigint, sentiment string")
     got = {r["tweet_id"]: r["sentiment"] for r in M.pair_predictions(posts.repartition(3), predictions).collect()}
     assert got == {1: "p1", 3: "p3", 5: "p5", 9: "p9"}
+
+
+LABELS = {"positive", "negative", "neutral"}
+
+
+def test_training_job_predicts_the_held_out_rows(spark, sf01):
+    rows = jobs.train_sentiment(spark, sf01).collect()
+    assert len(rows) == jobs.stratified_split(spark, sf01).where("split = 'test'").count()
+    assert {r["predicted"] for r in rows} <= LABELS
+    commonest = max(collections.Counter(r["sentiment"] for r in rows).values())
+    assert sum(r["sentiment"] == r["predicted"] for r in rows) > commonest
+
+
+def test_cross_validation_beats_the_commonest_label(spark, sf01):
+    shares = [r["share"] for r in jobs.label_distribution(spark, sf01).collect()]
+    result = jobs.cross_validate(spark, sf01, folds=3).first()
+    assert result["folds"] == 3 and max(shares) < result["mean_micro_f1"] <= 1
+
+
+def test_reloaded_model_predicts_the_same(spark, sf001):
+    rows = jobs.model_round_trip(spark, sf001).collect()
+    assert rows and all(r["same"] and r["predicted_after"] in LABELS for r in rows)
+
+
+def test_scoring_job_labels_each_post_of_the_day_once(spark, sf001):
+    scored = [(r["tweet_id"], r["sentiment"]) for r in jobs.score_sentiment(spark, sf001).collect()]
+    posts = [r["tweet_id"] for r in jobs.process_tweets(spark, sf001).select("tweet_id").collect()]
+    assert sorted(i for i, _ in scored) == sorted(posts) and {s for _, s in scored} <= LABELS
