@@ -78,11 +78,18 @@ def link(sets: list[np.ndarray], percent: int = 80) -> list[tuple[int, int]]:
     only sets outside of them, and the centers, look up their partners.
     """
     sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
-    _, shingle, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    order = np.argsort(shingle, kind="stable")
-    by_shingle, ends = owner[order], np.cumsum(holders)
-    starts, last = ends - holders, np.cumsum(sizes)
+    joined = np.concatenate(sets)
+    order = np.argsort(joined, kind="stable")
+    joined = joined[order]
+    new = np.r_[True, joined[1:] != joined[:-1]]
+    del joined
+    starts, last = np.flatnonzero(new), np.cumsum(sizes)
+    ends = np.r_[starts[1:], len(order)]
+    holders = (ends - starts).astype(np.int32)
+    shingle = np.empty(len(order), np.int32)
+    shingle[order] = np.cumsum(new, dtype=np.int32) - 1
+    by_shingle = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order]
+    del order, new
 
     def look_up(i: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sets similar enough to set i; all that share a shingle with it, and how similar they are."""
@@ -97,7 +104,7 @@ def link(sets: list[np.ndarray], percent: int = 80) -> list[tuple[int, int]]:
 
     pairs, covered, looked = [], np.zeros(len(sets), bool), np.zeros(len(sets), bool)
     # A typical member of a large group shares its shingles with most others.
-    typical = np.add.reduceat(holders[shingle].astype(float), last - sizes) / sizes
+    typical = np.add.reduceat(holders[shingle], last - sizes, dtype=float) / sizes
     apart = 3 * (1 - percent / 100)
     most_centers = len(sets) if apart < 1 else 1
     barred = np.zeros(len(sets), bool)  # too close to a center to be one
