@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +29,9 @@ from market_pulse.llm.near_duplicates import candidate_links, exact_links
 WORDS, APART, SHINGLE = 30, 20, 5
 #: Four bands of two values find 98 of 100 pairs with a similarity of 0.8, and all equal ones.
 BANDS, ROWS = 4, 2
+#: Levels of a shared paragraph: a later copy, and the first one.
+AGAIN, FIRST = 2, 3
+RESULT = ("start", "end", "component", "removed")
 
 
 def paragraphs(text: bytes, powers: Powers) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -51,13 +54,38 @@ def bands(members: np.ndarray) -> np.ndarray:
     return np.stack([mix(mix(least[i * ROWS] + np.uint64(i)) + least[i * ROWS + 1]) for i in range(BANDS)], 1)
 
 
+def merged(start: np.ndarray, end: np.ndarray, component: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(start, end, component, removed) of one document's passages, from its shared paragraphs.
+
+    Where paragraphs overlap, the highest level counts, so a first copy stays whole.
+    """
+    edges = np.unique(np.r_[start, end])
+    low, high = np.searchsorted(edges, start), np.searchsorted(edges, end)
+    state = np.zeros(len(edges), int)
+    for x in np.unique(level):
+        change = np.bincount(low[level == x], minlength=len(edges)) - np.bincount(high[level == x], minlength=len(edges))
+        state[np.cumsum(change) > 0] = 2 if x == AGAIN else 1
+    opens = np.r_[True, state[1:] != state[:-1]]
+    first, run = np.flatnonzero(opens), np.cumsum(opens) - 1
+    kind, name = state[first], np.full(len(first), np.iinfo(np.int64).max)
+    own = np.where(level == AGAIN, 2, 1)
+    for a, b, c, x in zip(run[low].tolist(), run[high - 1].tolist(), component.tolist(), own.tolist()):
+        for i in range(a, b + 1):
+            if kind[i] == x and c < name[i]:
+                name[i] = c
+    last, shared = edges[np.r_[first[1:], len(edges) - 1]], kind > 0
+    return edges[first][shared], last[shared], name[shared], kind[shared] == 2
+
+
 def shared_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
     """(id, start, end, component, removed): every passage that another document has too.
 
     ``start`` and ``end`` are byte positions in the UTF-8 text, end exclusive.
-    Overlapping paragraphs are one passage, named by the smallest of their
-    groups.  ``removed`` is false where the passage is the first copy (smallest
-    id, then position) of some group, true where all of it was seen before.
+    Each paragraph is judged on its own: the first copy of its group (smallest
+    id, then position) stays, all others go.  Overlapping paragraphs that stay
+    are one passage with ``removed`` false.  Those that go are one with
+    ``removed`` true, without what a first copy covers.  A passage is named by
+    the smallest of its groups.
 
     Passages of WORDS + APART words and more are found whatever surrounds
     them; null, empty and shorter texts have none.  Rows without an id are
@@ -131,13 +159,19 @@ def shared_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", per
     found = stored(found, "paragraphs")
     first = stored(found.groupBy("component").agg(F.min(F.struct("id", "start")).alias("first"), F.max("id").alias("last"))
                    .filter("first.id != last"), "copies")
-    copies = found.join(first, "component").withColumn("stays", F.struct("id", "start") == F.col("first"))
-
-    # Paragraphs that overlap the ones before them continue the same passage.
-    by_place = Window.partitionBy("id").orderBy("start", "end")
-    reached = F.max("end").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
-    passages = (copies.withColumn("opens", F.when(F.col("start") <= reached, 0).otherwise(1))
-                .withColumn("passage", F.sum("opens").over(by_place.rowsBetween(Window.unboundedPreceding, 0))))
-    return passages.groupBy("id", "passage").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.min("component").alias("component"),
-        (~F.bool_or("stays")).alias("removed")).select(F.col("id").alias(id), "start", "end", "component", "removed")
+    level = F.when(F.struct("id", "start") == F.col("first"), FIRST).otherwise(AGAIN)
+    copies = found.join(first, "component").select("id", "start", "end", "component", level.alias("level"))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            parts = [merged(*(np.array(x, np.int64) for x in zip(*(u.values() for u in units))))
+                     for units in batch.column(1).to_pylist()]
+            owner = np.repeat(np.arange(len(parts)), [len(p[0]) for p in parts])
+            start, end, component, removed = (np.concatenate(x) for x in zip(*parts))
+            yield pa.record_batch([batch.column(0).take(pa.array(owner)), pa.array(start), pa.array(end),
+                                   pa.array(component), pa.array(removed)], names=[id, *RESULT])
+
+    result = T.StructType([T.StructField(id, docs.schema["id"].dataType),
+                           *[T.StructField(x, T.LongType()) for x in RESULT[:3]], T.StructField("removed", T.BooleanType())])
+    units = copies.groupBy("id").agg(F.collect_list(F.struct("start", "end", "component", "level")).alias("units"))
+    return units.mapInArrow(merge, result)

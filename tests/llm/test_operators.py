@@ -122,6 +122,21 @@ def test_shared_passages(docs, nothing):
     assert passages.shared_passages(nothing).count() == 0
 
 
+def test_a_changed_sentence_does_not_keep_the_rest_of_a_copy(spark):
+    # Made-up texts: the second copies the first but for one sentence, the third copies the second.
+    original, changed = words(30, 600), words(31, 12)
+    copy = " ".join(original[:300] + changed + original[312:])
+    rows = [(1, " ".join(original)), (2, copy), (3, copy)]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    gone = {i: sum(r.end - r.start for r in found if r.doc_id == i and r.removed) for i in (1, 2, 3)}
+    size = len(copy.encode())
+    assert gone[1] == 0 and 0.8 * size < gone[2] < size and gone[3] > 0.9 * size
+    sentence = copy.encode().index(" ".join(changed).encode())
+    assert any(r.start <= sentence < r.end for r in found if r.doc_id == 2 and not r.removed)
+    spans = sorted((r.doc_id, r.start, r.end) for r in found)
+    assert all(a[0] != b[0] or a[2] <= b[1] for a, b in zip(spans, spans[1:]))
+
+
 def test_mixing(docs, nothing):
     rows = mixing.mix(docs, n_words(F.col("text"))).collect()
     assert len(rows) == docs.count()
