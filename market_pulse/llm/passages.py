@@ -1,10 +1,10 @@
 """Finding passages that documents share, though little else in them is alike.
 
-The unit is a paragraph of ``WORDS`` words.  Passages are quoted in the
-middle of lines too, so paragraphs don't begin at line breaks but at marked
-words: those whose shingle has the smallest hash of its neighbourhood.
-Equal passages have equal marks, and any stretch of WORDS + APART words
-holds a whole paragraph.
+Two kinds of paragraphs are compared.  Lines are compared whole, whatever
+their length.  Passages are quoted in the middle of lines too, so windows of
+``WORDS`` words don't begin at line breaks but at marked words: those whose
+shingle has the smallest hash of its neighbourhood.  Equal passages have equal
+marks, and any stretch of WORDS + APART words holds a whole window.
 
 Paragraphs with a common band of MinHash values collide, collisions are
 verified by exact Jaccard similarity, and the verified links' components
@@ -14,6 +14,7 @@ are the groups of copies.  The first copy stays, the others go.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,31 +28,68 @@ from market_pulse.llm.hashing import Powers, leftmost_minima, mix, texts, word_s
 from market_pulse.llm.near_duplicates import candidate_links, exact_links
 
 WORDS, APART, SHINGLE = 30, 20, 5
-#: Four bands of two values find 98 of 100 pairs with a similarity of 0.8, and all equal ones.
-BANDS, ROWS = 4, 2
+#: Four bands of two values find 98 of 100 pairs with a similarity of 0.8, and all equal ones.  An edited
+#: line has no neighbours that overlap it and could be found instead, so it gets eight: 9997 of 10000.
+BANDS, LINE_BANDS, ROWS = 4, 8, 2
 #: Levels of a shared paragraph: a later copy, and the first one.
 AGAIN, FIRST = 2, 3
 RESULT = ("start", "end", "component", "removed")
 
 
-def paragraphs(text: bytes, powers: Powers) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(shingle hashes of each paragraph as rows, key, start, end); positions are bytes."""
-    hashes, start, end = word_shingles(text, powers, SHINGLE)
-    inside = WORDS - SHINGLE + 1
-    if len(start) < WORDS:
-        return np.zeros((0, inside), np.uint64), np.zeros(0, np.int64), np.zeros(0, int), np.zeros(0, int)
-    place = leftmost_minima(hashes, min(APART, len(hashes)))
-    marks = place[np.r_[True, place[1:] != place[:-1]]]
-    marks = marks[marks + WORDS <= len(start)]
-    members = hashes[marks[:, None] + np.arange(inside)]
-    return members, mix(mix(members).sum(1)).view(np.int64), start[marks], end[marks + WORDS - 1]
-
-
-def bands(members: np.ndarray) -> np.ndarray:
-    """A signature for each paragraph (row) and band."""
-    least = [mix(members + np.uint64(0x9E3779B9 * (i + 1))).min(1, initial=np.iinfo(np.uint64).max)
-             for i in range(BANDS * ROWS)]
-    return np.stack([mix(mix(least[i * ROWS] + np.uint64(i)) + least[i * ROWS + 1]) for i in range(BANDS)], 1)
+class Paragraphs(NamedTuple):
+    """A text's paragraphs: ``windows`` windows, then its lines.  Positions are bytes."""
+
+    members: np.ndarray  #: the shingle hashes of all paragraphs, one after the other
+    first: np.ndarray  #: where each paragraph's begin
+    key: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    windows: int
+
+
+def paragraphs(text: bytes, powers: Powers) -> Paragraphs:
+    word, start, end = word_shingles(text, powers, 1)
+    n = len(word)
+    if not n:
+        return Paragraphs(np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 4, 0)
+    hashes = np.zeros(max(n - SHINGLE + 1, 0), np.uint64)
+    for j in range(SHINGLE):
+        hashes = mix(hashes + word[j:j + len(hashes)])
+    marks = np.zeros(0, int)
+    if n >= WORDS:
+        place = leftmost_minima(hashes, min(APART, len(hashes)))
+        marks = place[np.r_[True, place[1:] != place[:-1]]]
+        marks = marks[marks + WORDS <= n]
+
+    line = np.searchsorted(np.flatnonzero(np.frombuffer(text, np.uint8) == 10), start)
+    opens = np.flatnonzero(np.r_[True, line[1:] != line[:-1]])
+    count = np.diff(np.r_[opens, n])
+    # A line with fewer words than a shingle is one shingle.
+    short = count < SHINGLE
+    whole = np.zeros(short.sum(), np.uint64)
+    for j in range(SHINGLE - 1):
+        longer = count[short] > j
+        whole[longer] = mix(whole[longer] + word[opens[short][longer] + j])
+
+    begin = np.r_[marks, np.where(short, len(hashes) + np.cumsum(short) - 1, opens)]
+    size = np.r_[np.full(len(marks), WORDS - SHINGLE + 1), np.where(short, 1, count - SHINGLE + 1)]
+    first = np.cumsum(size) - size
+    members = np.r_[hashes, whole][np.arange(size.sum()) + np.repeat(begin - first, size)]
+    return Paragraphs(members, first, mix(np.add.reduceat(mix(members), first)).view(np.int64),
+                      np.r_[start[marks], start[opens]], np.r_[end[marks + WORDS - 1], end[opens + count - 1]], len(marks))
+
+
+def bands(found: Paragraphs) -> tuple[np.ndarray, np.ndarray]:
+    """(signature, place of the paragraph) for each paragraph and band."""
+    signatures, places = [], []
+    for i in range(LINE_BANDS):
+        skipped = 0 if i < BANDS else found.windows
+        first = found.first[skipped:]
+        one, two = (np.minimum.reduceat(mix(found.members[first[0]:] + np.uint64(0x9E3779B9 * (i * ROWS + j + 1))),
+                                        first - first[0]) for j in range(ROWS))
+        signatures.append(mix(mix(one + np.uint64(i)) + two))
+        places.append(np.arange(skipped, len(found.first)))
+    return np.concatenate(signatures), np.concatenate(places)
 
 
 def merged(start: np.ndarray, end: np.ndarray, component: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -87,9 +125,9 @@ def shared_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", per
     ``removed`` true, without what a first copy covers.  A passage is named by
     the smallest of its groups.
 
-    Passages of WORDS + APART words and more are found whatever surrounds
-    them; null, empty and shorter texts have none.  Rows without an id are
-    left out.  Rows with the same id are one document.  Further columns are
+    Lines of any length are found when they are alike as a whole, and passages
+    of WORDS + APART words and more whatever surrounds them.  Null and empty
+    texts have none.  Rows without an id are left out.  Rows with the same id are one document.  Further columns are
     ignored.
     """
     docs = docs.filter(F.col(id).isNotNull()).select(F.col(id).alias("id"), F.col(text).alias("text"))
@@ -100,19 +138,21 @@ def shared_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", per
         for batch in in_slices(batches):
             # Each document once: copies inside one don't count.
             yield pa.record_batch({"key": pa.array(np.concatenate(
-                [np.zeros(0, np.int64), *[np.unique(paragraphs(t, powers)[1]) for t in texts(batch, 0)]]))})
+                [np.zeros(0, np.int64), *[np.unique(paragraphs(t, powers).key) for t in texts(batch, 0)]]))})
 
     def band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
         for batch in in_slices(batches):
             for t in texts(batch, 0):
-                members, key, _, _ = paragraphs(t, powers)
-                if len(key):
-                    yield pa.record_batch({"signature": pa.array(bands(members).ravel().view(np.int64)),
-                                           "key": pa.array(np.repeat(key, BANDS))})
+                found = paragraphs(t, powers)
+                if len(found.key):
+                    signature, place = bands(found)
+                    size = np.diff(np.r_[found.first, len(found.members)])
+                    yield pa.record_batch({"signature": pa.array(signature.view(np.int64)),
+                                           "key": pa.array(found.key[place]), "size": pa.array(size[place])})
 
     equal = spark.sparkContext.broadcast(seen_twice(docs.select("text").mapInArrow(name, "key bigint"), "key"))
-    signed = docs.select("text").mapInArrow(band, "signature bigint, key bigint")
+    signed = docs.select("text").mapInArrow(band, "signature bigint, key bigint, size bigint")
     collided = spark.sparkContext.broadcast(seen_twice(signed, "signature"))
 
     def hits(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -123,8 +163,9 @@ def shared_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", per
         for batch in batches:
             yield batch.filter(pa.array(hits(collided.value, batch.column(0).to_numpy(zero_copy_only=False))))
 
-    groups = components(candidate_links(signed.mapInArrow(suspects, "signature bigint, key bigint").distinct()))
-    groups = stored(groups.withColumn("size", F.lit(WORDS - SHINGLE + 1).cast("long")), "groups")
+    alike = stored(signed.mapInArrow(suspects, signed.schema).distinct(), "suspects")
+    sizes = alike.groupBy(F.col("key").alias("node")).agg(F.max("size").alias("size"))
+    groups = stored(components(candidate_links(alike.select("signature", "key"))).join(sizes, "node"), "groups")
     near = spark.sparkContext.broadcast(bit_filter(groups, "node"))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,12 +173,13 @@ def shared_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", per
         for batch in in_slices(batches):
             keys, sets = [], []
             for t in texts(batch, 0):
-                members, key, _, _ = paragraphs(t, powers)
-                for i in np.flatnonzero(hits(near.value, key)).tolist():
-                    if (k := int(key[i])) not in known:
+                found = paragraphs(t, powers)
+                ends = np.r_[found.first[1:], len(found.members)]
+                for i in np.flatnonzero(hits(near.value, found.key)).tolist():
+                    if (k := int(found.key[i])) not in known:
                         known.add(k)
                         keys.append(k)
-                        sets.append(np.unique(members[i]).tobytes())
+                        sets.append(np.unique(found.members[found.first[i]:ends[i]]).tobytes())
             yield pa.record_batch({"key": pa.array(keys, pa.int64()), "members": pa.array(sets, pa.binary())})
 
     gathered = docs.select("text").mapInArrow(gather, "key bigint, members binary").withColumn("node", F.col("key"))
@@ -147,7 +189,7 @@ def shared_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", per
         powers = Powers()
         for batch in in_slices(batches):
             for i, t in zip(batch.column(0), texts(batch, 1)):
-                _, key, start, end = paragraphs(t, powers)
+                _, _, key, start, end, _ = paragraphs(t, powers)
                 hit = np.flatnonzero(hits(equal.value, key) | hits(near.value, key))
                 if len(hit):
                     yield pa.record_batch([pa.array([i.as_py()] * len(hit), batch.column(0).type), pa.array(key[hit]),

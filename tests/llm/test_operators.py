@@ -117,8 +117,13 @@ def test_repeated_substrings(docs, texts, nothing):
 
 
 def test_shared_passages(docs, nothing):
-    found = {r.doc_id: r.removed for r in passages.shared_passages(docs).collect()}
-    assert found == {6: False, 7: True, 8: True, 9: False, 10: True}
+    found = {}
+    for r in passages.shared_passages(docs).collect():
+        found.setdefault(r.doc_id, []).append((r.start, r.removed))
+    found = {i: [removed for _, removed in sorted(spans)] for i, spans in found.items()}
+    # Texts 4 and 5 are equal short lines; from 20 on, two lines are shared, one of them twice in each text.
+    assert found == {4: [False], 5: [True], 6: [False], 7: [True], 8: [True], 9: [False], 10: [True],
+                     20: [False, False, True], **{i: [True] * 3 for i in range(21, 26)}}
     assert passages.shared_passages(nothing).count() == 0
 
 
@@ -137,6 +142,28 @@ def test_a_changed_sentence_does_not_keep_the_rest_of_a_copy(spark):
     assert all(a[0] != b[0] or a[2] <= b[1] for a, b in zip(spans, spans[1:]))
 
 
+def test_edited_lines_are_found(spark):
+    # Made-up lines of 3 to 120 words, each also with one word changed, in texts that share nothing else.
+    lines, edited = [words(100 + i, n) for i, n in enumerate([3, 12, 29, 40, *range(50, 121, 2)])], []
+    for line in lines:
+        edited.append([*line[:len(line) // 2], "Changed", *line[len(line) // 2 + 1:]])
+    lines.append(lines[0])
+    edited.append(lines[0])
+    rows = [(i + 1000 * k, "\n".join([" ".join(words(500 + i + 1000 * k, 9)), " ".join(line)]))
+            for k, part in enumerate((lines, edited)) for i, line in enumerate(part)]
+
+    def shingles(line):
+        line = [w.encode().lower() for w in line]
+        return {tuple(line[j:j + 5]) for j in range(max(1, len(line) - 4))}
+
+    near = {1000 + i for i, (a, b) in enumerate(zip(map(shingles, lines), map(shingles, edited)))
+            if 5 * len(a & b) >= 4 * len(a | b)}
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    whole = {r.doc_id for r in found if r.removed and r.end == len(dict(rows)[r.doc_id].encode())
+             and r.start <= dict(rows)[r.doc_id].encode().index(b"\n") + 1}
+    assert len(near) > 30 and near <= whole
+
+
 def test_mixing(docs, nothing):
     rows = mixing.mix(docs, n_words(F.col("text"))).collect()
     assert len(rows) == docs.count()
