@@ -40,8 +40,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The batch and slot of every document, or of every piece of a long one."""
-    return packing.pack(docs.select("doc_id", "source", n_words(F.col("text")).alias("n_words")), F.col("n_words"))
+    """The text, batch and slot of every document, or of every piece of a long one."""
+    sized = docs.select("doc_id", "source", "text", n_words(F.col("text")).alias("n_words"))
+    return packing.pack(sized, F.col("n_words"), text="text")
 
 
 STAGES = [

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from market_pulse.llm.common import numbered, spare_name
+from market_pulse.llm.common import WORD, numbered, spare_name
 
 OUTPUTS = ("piece", "start", "length", "padded_length", "batch", "slot")
 
@@ -46,7 +46,7 @@ def best_lengths(histogram: dict[int, int], buckets: int) -> list[int]:
 
 
 def pack(docs: DataFrame, length: Column, id: str = "doc_id", most_length: int = 4096, buckets: int = 12,
-         budget: int = 65536) -> DataFrame:
+         budget: int = 65536, text: str | None = None) -> DataFrame:
     """The input columns with ``piece``, ``start``, ``length``, ``padded_length``, ``batch`` and ``slot``.
 
     ``length`` is a document's length in tokens (any integer column).
@@ -55,6 +55,9 @@ def pack(docs: DataFrame, length: Column, id: str = "doc_id", most_length: int =
     padded length and ``batch``; it has at most ``budget`` padded tokens (but
     at least one piece), and all batches of a bucket but the last are full.
 
+    ``text`` names a text column whose words are the tokens.  Each piece then
+    has its own words there, with the white space before and between them.
+
     Documents without tokens (or with a null length) have nothing to train
     on: they come back as one piece of length 0 with null ``padded_length``,
     ``batch`` and ``slot``.  Repeated rows are packed separately.  Input
@@ -65,8 +68,16 @@ def pack(docs: DataFrame, length: Column, id: str = "doc_id", most_length: int =
     total, at = spare_name(docs, "total_length"), spare_name(docs, "position")
     n = F.greatest(F.coalesce(length, F.lit(0)), F.lit(0)).cast("long")
     last = F.greatest(F.ceil(F.col(total) / most_length) - 1, F.lit(0))
-    pieces = (docs.select(*kept, n.alias(total))
-              .select(*kept, total, F.explode(F.sequence(F.lit(0).cast("long"), last.cast("long"))).alias("piece"))
+    sized = docs.select(*kept, n.alias(total))
+    if text is None:
+        pieces = sized.select(*kept, total, F.explode(F.sequence(F.lit(0).cast("long"), last.cast("long"))).alias("piece"))
+    else:
+        # Possessive, so that a long text doesn't take a deep stack.
+        cut = F.regexp_extract_all(text, F.lit(rf"(?:[\x20\x09-\x0D]*+{WORD}+){{1,{most_length}}}+"), F.lit(0))
+        pieces = sized.select(*[c for c in kept if c != text], total, F.posexplode(
+            F.when(F.size(cut) > 0, cut).otherwise(F.array(text))).alias("piece", text))
+        pieces = pieces.withColumn("piece", F.col("piece").cast("long"))
+    pieces = (pieces
               .withColumn("start", F.col("piece") * most_length)
               .withColumn("length", F.least(F.col(total) - F.col("start"), F.lit(most_length))))
     filled = pieces.filter("length > 0")

@@ -10,6 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from market_pulse.llm import (credentials, fingerprints, line_dedup, mixing, near_duplicates, nearest, packing,
                               passages, substring_dedup, toxicity)
 from market_pulse.llm.common import n_words
@@ -191,6 +192,16 @@ def test_packing(docs, nothing):
     assert packing.pack(nothing, n_words(F.col("text"))).count() == 0
 
 
+def test_packed_pieces_have_their_text(spark, docs, texts):
+    found = {}
+    for r in corpus_pipeline.pack(spark, docs, "").collect():
+        assert len(re.findall(r"[^\x20\x09-\x0D]+", r.text or "")) == r.length
+        found.setdefault(r.doc_id, []).append((r.piece, r.text))
+    assert len(found[11]) == 3
+    joined = {i: "".join(t or "" for _, t in sorted(pieces)) for i, pieces in found.items()}
+    assert {i: t.rstrip() for i, t in joined.items()} == {i: (t or "").rstrip() for i, t in texts.items()}
+
+
 def test_best_bucket_lengths():
     draw = random.Random(3)
     for _ in range(20):
