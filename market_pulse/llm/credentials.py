@@ -2,8 +2,8 @@
 
 Patterns find the credentials that announce themselves.  Other long mixed
 tokens only might be one.  What decides is who has them: a token copied by
-many owners is a documentation example or a public constant, one that a
-single owner holds looks live.  So every candidate's hash is counted over
+many owners, or into many repositories of one owner, is a documentation
+example or a public constant; one that few hold looks live.  So every candidate's hash is counted over
 the whole corpus by distinct owners and repositories.
 """
 
@@ -57,13 +57,14 @@ def candidates(text: str) -> list[tuple[int, int, int, bytes]]:
 
 
 def find_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text", owner: str = "source",
-                 repository: str = "doc_id", most_owners: int = 1) -> DataFrame:
+                 repository: str = "doc_id", most_owners: int = 1, most_repositories: int = 5) -> DataFrame:
     """Per row of ``docs``: ``id`` and ``spans`` (start, end, kind, owners, repositories, live).
 
     Positions are code points, end exclusive, in order of start and kind.
     Spans of the patterns (``assign``, ``access``, ``hex``) are always
     listed.  A token that no pattern covers is listed as ``owned`` when at
-    most ``most_owners`` owners hold it.  ``live`` says the same of any span.
+    most ``most_owners`` owners and ``most_repositories`` repositories hold
+    it.  ``live`` says the same of any span.
 
     Null and empty texts have no spans.  Rows without an owner or repository
     count as one owner or repository together.  Repeated rows are separate
@@ -86,7 +87,7 @@ def find_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text", owner:
                        F.coalesce("repository", F.lit("")).alias("repository"), F.explode("spans").alias("span"))
     held = each.groupBy(F.col("span.key").alias("key")).agg(
         F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"))
-    live = F.col("owners") <= most_owners
+    live = (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)
     judged = (each.select("row", "span", F.col("span.key").alias("key")).join(held, "key")
               .filter(live | (F.col("span.kind") < 3))
               .groupBy("row").agg(F.sort_array(F.collect_list(F.struct(

@@ -271,6 +271,15 @@ def test_credentials(spark):
                      4: [("owned", 5, 29)], 5: [], 6: []}
 
 
+def test_a_credential_copied_inside_one_source_is_no_live_one(spark):
+    # Made-up credentials, none of them real.
+    example, own = "Zt57" * 6, "r3Kd92Wp" * 3
+    rows = [(i, f"see {example} and AKIA{'X4' * 8}", "a") for i in range(40)] + [(i, f"mine {own}", "a") for i in (50, 51)]
+    found = credentials.find_secrets(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    spans = {r.doc_id: [(s.kind, s.live) for s in r.spans] for r in found.collect()}
+    assert spans == {i: [("access", False)] if i < 40 else [("owned", True)] for i, _, _ in rows}
+
+
 def test_hashes_name_the_kept_text(docs):
     kept = line_dedup.drop_repeated_lines(docs).select("text", F.sha2("text", 256).alias("hash")).collect()
     assert all(hashlib.sha256(r.text.encode()).hexdigest() == r.hash for r in kept)
