@@ -8,17 +8,19 @@ marks, and any stretch of WORDS + APART words holds a whole window.
 
 Paragraphs with a common band of MinHash values collide, collisions are
 verified by exact Jaccard similarity, and the verified links' components
-are the groups of copies.  The first copy stays, the others go.
+are the groups of copies.  The first copy stays, the others go.  Up to
+APART - 1 words of a passage lie outside its windows at each end; they are
+added where other copies go on with the same words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,9 +33,10 @@ WORDS, APART, SHINGLE = 30, 20, 5
 #: Four bands of two values find 98 of 100 pairs with a similarity of 0.8, and all equal ones.  An edited
 #: line has no neighbours that overlap it and could be found instead, so it gets eight: 9997 of 10000.
 BANDS, LINE_BANDS, ROWS = 4, 8, 2
-#: Levels of a shared paragraph: a later copy, and the first one.
-AGAIN, FIRST = 2, 3
+#: Levels of a shared stretch: words next to a first copy, a later copy, and a first copy.
+BESIDE, AGAIN, FIRST = 1, 2, 3
 RESULT = ("start", "end", "component", "removed")
+AROUND = ("key", "start", "step", "words", "reach")
 
 
 class Paragraphs(NamedTuple):
@@ -79,6 +82,30 @@ def paragraphs(text: bytes, powers: Powers) -> Paragraphs:
                       np.r_[start[marks], start[opens]], np.r_[end[marks + WORDS - 1], end[opens + count - 1]], len(marks))
 
 
+def surroundings(text: bytes, powers: Powers, wanted: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, ...]:
+    """The columns ``AROUND``: for wanted windows, what stands up to APART - 1 words before and after them.
+
+    ``words`` is a hash of all words from the window to the one ``step`` words
+    away (before it when negative); ``reach`` is that word's far end.
+    """
+    found = paragraphs(text, powers)
+    hit = np.flatnonzero(wanted(found.key[:found.windows]))
+    if not len(hit):
+        return tuple(np.zeros(0, np.int64) for _ in AROUND)
+    word, start, end = word_shingles(text, powers, 1)
+    mark = np.searchsorted(start, found.start[hit])
+    rows = []
+    for way, edge, far in ((-1, mark, start), (1, mark + WORDS - 1, end)):
+        total = np.zeros(len(hit), np.uint64)
+        for step in range(way, way * APART, way):
+            inside = np.flatnonzero((edge + step >= 0) & (edge + step < len(word)))
+            at = edge[inside] + step
+            total[inside] = mix(total[inside] + word[at])
+            rows.append((found.key[hit][inside], found.start[hit][inside], np.full(len(inside), step),
+                         total[inside].view(np.int64), far[at]))
+    return tuple(np.concatenate(x) for x in zip(*rows))
+
+
 def bands(found: Paragraphs) -> tuple[np.ndarray, np.ndarray]:
     """(signature, place of the paragraph) for each paragraph and band."""
     signatures, places = [], []
@@ -126,7 +153,8 @@ def shared_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", per
     the smallest of its groups.
 
     Lines of any length are found when they are alike as a whole, and passages
-    of WORDS + APART words and more whatever surrounds them.  Null and empty
+    of WORDS + APART words and more whatever surrounds them, from their first
+    word to their last.  Similar windows can add a word or two.  Null and empty
     texts have none.  Rows without an id are left out.  Rows with the same id are one document.  Further columns are
     ignored.
     """
@@ -189,20 +217,56 @@ def shared_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", per
         powers = Powers()
         for batch in in_slices(batches):
             for i, t in zip(batch.column(0), texts(batch, 1)):
-                _, _, key, start, end, _ = paragraphs(t, powers)
+                _, _, key, start, end, windows = paragraphs(t, powers)
                 hit = np.flatnonzero(hits(equal.value, key) | hits(near.value, key))
+                window = pa.array(hit < windows)
                 if len(hit):
                     yield pa.record_batch([pa.array([i.as_py()] * len(hit), batch.column(0).type), pa.array(key[hit]),
-                                           pa.array(start[hit]), pa.array(end[hit])], names=["id", "key", "start", "end"])
+                                           pa.array(start[hit]), pa.array(end[hit]), window],
+                                          names=["id", "key", "start", "end", "window"])
 
-    schema = T.StructType([docs.schema["id"], *[T.StructField(x, T.LongType()) for x in ("key", "start", "end")]])
+    schema = T.StructType([docs.schema["id"], *[T.StructField(x, T.LongType()) for x in ("key", "start", "end")],
+                           T.StructField("window", T.BooleanType())])
     found = docs.mapInArrow(place, schema).join(linked, F.col("key") == F.col("node"), "left").select(
-        "id", "start", "end", F.coalesce("component", "key").alias("component"))
+        "id", "key", "start", "end", "window", F.coalesce("component", "key").alias("component"))
     found = stored(found, "paragraphs")
     first = stored(found.groupBy("component").agg(F.min(F.struct("id", "start")).alias("first"), F.max("id").alias("last"))
                    .filter("first.id != last"), "copies")
     level = F.when(F.struct("id", "start") == F.col("first"), FIRST).otherwise(AGAIN)
-    copies = found.join(first, "component").select("id", "start", "end", "component", level.alias("level"))
+    copies = found.join(first, "component").select("id", "key", "start", "end", "window", "component", level.alias("level"))
+
+    # The windows that a passage begins or ends with, and all windows of their groups.
+    by_place = Window.partitionBy("id").orderBy("start")
+    edges = stored(copies.filter("window").select(
+        "id", "start", "end", "component", "level",
+        F.coalesce(F.lag("end").over(by_place) < F.col("start"), F.lit(True)).alias("opens"),
+        F.coalesce(F.lead("start").over(by_place) > F.col("end"), F.lit(True)).alias("closes")).filter("opens or closes"), "edges")
+    wanted = stored(found.filter("window").join(edges.select("component").distinct(), "component", "left_semi")
+                    .select("key", "component").distinct(), "wanted")
+    beside = spark.sparkContext.broadcast(bit_filter(wanted, "key"))
+
+    def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        powers = Powers()
+        for batch in in_slices(batches):
+            for i, t in zip(batch.column(0), texts(batch, 1)):
+                near_by = surroundings(t, powers, lambda key: hits(beside.value, key))
+                if len(near_by[0]):
+                    yield pa.record_batch([pa.array([i.as_py()] * len(near_by[0]), batch.column(0).type),
+                                           *map(pa.array, near_by)], names=["id", *AROUND])
+
+    schema = T.StructType([docs.schema["id"], *[T.StructField(x, T.LongType()) for x in AROUND]])
+    around = stored(docs.mapInArrow(surround, schema).join(wanted, "key").drop("key"), "surroundings")
+    holders = around.groupBy("component", "step", "words").agg(
+        F.min(F.struct("id", "start")).alias("first"), F.max(F.struct("id", "start")).alias("last")).filter("first != last")
+    after = F.col("step") > 0
+    more = (around.join(edges, ["component", "id", "start"]).filter(F.when(after, F.col("closes")).otherwise(F.col("opens")))
+            .join(holders, ["component", "step", "words"])
+            .filter(F.when(F.col("level") == AGAIN, F.col("first") < F.struct("id", "start"))
+                    .otherwise(F.col("first.id") != F.col("last.id")))
+            .select("id", F.when(after, F.col("end")).otherwise(F.col("reach")).alias("start"),
+                    F.when(after, F.col("reach")).otherwise(F.col("start")).alias("end"), "component",
+                    F.when(F.col("level") == AGAIN, AGAIN).otherwise(BESIDE).alias("level")))
+    copies = copies.select("id", "start", "end", "component", "level").union(more)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):

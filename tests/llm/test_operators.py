@@ -165,6 +165,26 @@ def test_edited_lines_are_found(spark):
     assert len(near) > 30 and near <= whole
 
 
+def test_quoted_passages_are_found_from_end_to_end(spark):
+    # Made-up texts: pairs quote the same passage between other words.
+    rows, expected = [], {}
+    for i in range(12):
+        quoted = words(700 + i, 50 + 3 * i)
+        for k in range(2):
+            before, after = " ".join(words(800 + 2 * i + k, 60)), " ".join(words(900 + 2 * i + k, 60))
+            text = " ".join(quoted)
+            rows.append((2 * i + k, f"{before} {text} {after}"))
+            start = len(before.encode()) + 1
+            expected[2 * i + k] = (start, start + len(text.encode()), k == 1)
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.removed) for r in found) == sorted((i, gone) for i, (_, _, gone) in expected.items())
+    for r in found:
+        start, end, _ = expected[r.doc_id]
+        text = dict(rows)[r.doc_id].encode()
+        assert r.start <= start and end <= r.end  # nothing of the passage is left out, and two words more at most
+        assert len(text[r.start:start].split()) <= 2 and len(text[end:r.end].split()) <= 2
+
+
 def test_mixing(docs, nothing):
     rows = mixing.mix(docs, n_words(F.col("text"))).collect()
     assert len(rows) == docs.count()
