@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from market_pulse.llm import line_dedup, mixing, near_duplicates, packing, toxicity
-from market_pulse.llm.common import documents, n_words, stored
+from market_pulse.llm.common import documents, n_words, spare_name, stored
 from market_pulse.sources.tables import read_table
 
 
@@ -27,10 +27,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; those without an id stay."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    gone = groups.filter("doc_id != component_id").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates: the one with the smallest id, or any when none has an id."""
+    row = spare_name(docs, "row")
+    # The row number is written with the rows, so later steps can rely on it.
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates.near_duplicate_groups(rows, id=row)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row"))
+    stays = (groups.join(rows.select(row, "doc_id"), row).groupBy("component_id").agg(F.min(order).alias("first"))
+             .select(F.col("first.row").alias(row)))
+    return rows.join(stays, row, "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -222,6 +222,15 @@ def test_packed_pieces_have_their_text(spark, docs, texts):
     assert {i: t.rstrip() for i, t in joined.items()} == {i: (t or "").rstrip() for i, t in texts.items()}
 
 
+def test_one_row_of_each_group_stays(spark):
+    # Made-up rows: repeated ones, copies without an id, and two different texts with the same id.
+    a, b, c = (" ".join(words(i, 50)) for i in (40, 41, 42))
+    rows = [(1, a), (1, a), (2, a), (None, b), (None, b), (2, c), (None, a), (3, None), (4, "")]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(
+        map(str, [(1, a), (None, b), (2, c), (3, None), (4, "")]))
+
+
 def test_best_bucket_lengths():
     draw = random.Random(3)
     for _ in range(20):
