@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from market_pulse.llm import credentials, fingerprints, line_dedup, mixing, near_duplicates, nearest, packing, passages, substring_dedup, toxicity
+from market_pulse.llm import (credentials, fingerprints, lexical_search, line_dedup, mixing, near_duplicates, nearest, packing,
+                              passages, quality, substring_dedup, token_alignment, toxicity)
 from market_pulse.llm.common import documents, n_words
 from market_pulse.sources.tables import read_table
 
@@ -95,3 +98,29 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def shared_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every passage that several documents share, and whether it is a later copy."""
     return passages.shared_passages(documents(spark, root, "doc_id", "text"))
+
+
+def align_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Per document: how the tokens of two vocabularies correspond, and a hash of the groups they form.
+
+    ``tokenizers`` is the folder of the vocabulary files (default: the environment variable TOKENIZER_DIR).
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    found = token_alignment.align_tokens(
+        documents(spark, root, "doc_id", "text"), token_alignment.byte_level_vocabulary(f"{folder}/byte_bpe_50k.json"),
+        token_alignment.piece_vocabulary(f"{folder}/piece_bpe_32k.model"),
+        groups=lambda written: F.when(written == "", "").otherwise(F.sha2(written, 256)))
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def search_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by the words they share."""
+    return lexical_search.search(documents(spark, root, "doc_id", "text"), read_table(spark, root, "benchmark"))
+
+
+def good_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its quality by rules that never saw the labels of the held-out quarter."""
+    docs = documents(spark, root, "doc_id", "text")
+    labels = read_table(spark, root, "labels").filter(~quality.held_out(F.col("doc_id")))
+    scored = quality.score(docs, quality.fit(docs, labels))
+    return scored.select("doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
