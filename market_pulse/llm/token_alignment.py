@@ -11,8 +11,8 @@ Vocabulary files are read once on the driver and travel with the job.
 
 from __future__ import annotations
 
-import hashlib
 import json
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -28,7 +28,8 @@ from pyspark.sql import types as T
 from market_pulse.llm.common import in_slices, spare_name, stored
 
 #: How byte-level BPE cuts a text before merging.
-BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+BYTE_LEVEL_PATTERN = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+SPACES = re.compile(r"\s{1000,}+")
 #: Irregular pairs whose counts every task holds (16 bytes each).  Rarer pairs get their counts by a join.
 COMMON_PAIRS = 1 << 20
 
@@ -61,7 +62,13 @@ def byte_level_vocabulary(path: str) -> Vocabulary:
     def encoder() -> Callable[[list[str]], list[list[int]]]:
         ranks = {t: i for i, t in enumerate(tokens) if t is not None}
         bpe = tiktoken.Encoding("byte level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        return lambda texts: [bpe.encode_ordinary(" " + t) for t in texts]
+        def encode(text: str) -> list[int]:
+            # The last character of white space belongs to what follows.  Cutting there spares the
+            # library very long runs, which it can't match.
+            cuts = [m.end() - 1 for m in SPACES.finditer(text) if m.end() < len(text)]
+            return [i for a, b in zip([0, *cuts], [*cuts, len(text)]) for i in bpe.encode_ordinary(text[a:b])]
+
+        return lambda texts: [encode(" " + t) for t in texts]
 
     return Vocabulary(tokens, encoder)
 
@@ -98,7 +105,7 @@ def align(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray
     return last, place[last]
 
 
-def by_size(batches: Iterator[pa.RecordBatch], column: int, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def by_size(batches: Iterator[pa.RecordBatch], column: int, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``most`` bytes of text, or of one row."""
     for batch in batches:
         sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
