@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -169,7 +170,7 @@ def search(docs: DataFrame, queries: DataFrame, id: str = "doc_id", text: str =
                                 T.StructField("rank", T.IntegerType()), T.StructField(id, T.LongType()),
                                 T.StructField("score", T.LongType())])
     results = [spark.createDataFrame([], result_type)]
-    while block := [row for row, _ in zip(asked, range(BLOCK_QUERIES))]:
+    while block := list(islice(asked, BLOCK_QUERIES)):
         own = [(row[0], set(terms((row[1] or "").encode()))) for row in block]
         own = [(name, held) for name, held in own if held]
         number = {t: i for i, t in enumerate(sorted(set().union(*(held for _, held in own))))}
