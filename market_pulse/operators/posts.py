@@ -21,21 +21,23 @@ USER_FIELDS = ["id", "name", "created_at", "location", "description", "followers
 
 
 def latest_copy(landing: DataFrame, columns: dict[str, Column], key: str = "id",
-                order: str = "arrived_at") -> DataFrame:
+                order: str = "arrived_at", then: tuple[str, ...] = (), within: tuple[str, ...] = ()) -> DataFrame:
     """One row per ``key``: the named columns of the copy with the greatest ``order``.
 
-    Copies equal in key and order are identical, so the choice is exact.
+    Copies equal in key and order are identical, so the choice is exact; where they are not,
+    the columns in ``then`` decide.  With ``within``, each combination of those columns has its own latest copy.
     Adds ``copies`` (landed rows of the key) and ``first_arrived_at``.
     """
-    packed = F.struct(F.col(order).alias("_order"), *[c.alias(n) for n, c in columns.items()])
+    packed = F.struct(F.col(order).alias("_order"), *[F.col(c).alias(f"_then_{c}") for c in then],
+                      *[c.alias(n) for n, c in columns.items()])
     # Landed ids are never null; stating it keeps every use of the result on one identical plan, so
     # Spark runs the deduplication once and reuses its exchange.
     return (
-        landing.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("tweet_id"))
+        landing.where(F.col(key).isNotNull()).groupBy(*within, F.col(key).alias("tweet_id"))
         .agg(F.max(packed).alias("_kept"),
              F.count(F.lit(1)).alias("copies"),
              F.min(order).alias("first_arrived_at"))
-        .select("tweet_id", F.col("_kept._order").alias(order),
+        .select(*within, "tweet_id", F.col("_kept._order").alias(order),
                 *[F.col(f"_kept.{n}").alias(n) for n in columns], "copies", "first_arrived_at")
     )
 

@@ -18,7 +18,7 @@ import json
 import math
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, IndexToString, Normalizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
@@ -173,9 +173,36 @@ class SentimentModel:
         return cls(pipeline, [tuple(x) for x in settings["lookup"]], settings["stop_words"])
 
 
+def classifier(kind: str, total_weight: float, terms: int, labels: int, max_iter: int = 100):
+    """An unfitted classifier over the columns features, label and weight.
+
+    The neural network has no row weights, so it sees each label as often as it occurs.
+    """
+    if kind == "logistic_regression":
+        return LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
+                                  family="multinomial", regParam=1.0 / total_weight, elasticNetParam=0.0,
+                                  standardization=False, fitIntercept=True, maxIter=max_iter, tol=1e-6)
+    if kind == "random_forest":
+        return RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight",
+                                      numTrees=60, maxDepth=10, seed=11)
+    if kind == "neural_network":
+        return MultilayerPerceptronClassifier(featuresCol="features", labelCol="label", layers=[terms, 16, labels],
+                                              maxIter=min(max_iter, 40), seed=11)
+    raise ValueError(f"no classifier is named {kind}")
+
+
+CANDIDATES = ("logistic_regression", "neural_network", "random_forest")
+
+
 def fit_sentiment(rows: DataFrame, lookup: list[tuple[str, str]], stop_words: list[str] | None = None,
                   max_iter: int = 100) -> SentimentModel:
     """Fit vocabulary, IDF and the classifier on ``rows`` (id, text, sentiment)."""
+    return fit_candidates(rows, lookup, stop_words, max_iter, ("logistic_regression",))["logistic_regression"]
+
+
+def fit_candidates(rows: DataFrame, lookup: list[tuple[str, str]], stop_words: list[str] | None = None,
+                   max_iter: int = 100, kinds: tuple[str, ...] = CANDIDATES) -> dict[str, SentimentModel]:
+    """Fit vocabulary and IDF on ``rows`` once, and each kind of classifier on the result."""
     stop_words = english_stop_words() if stop_words is None else stop_words
     docs = rows.select("text", "sentiment",
                        term_column("text", lookup, stop_words).alias("terms")).persist()
@@ -193,12 +220,10 @@ def fit_sentiment(rows: DataFrame, lookup: list[tuple[str, str]], stop_words: li
                  .withColumn("label", F.element_at(label_map, F.col("sentiment")))
                  .withColumn("weight", F.element_at(weight_map, F.col("sentiment"))))
         total_weight = float(sum(weight_of[lab] * class_sizes[lab] for lab in labels))
-        lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                                family="multinomial", regParam=1.0 / total_weight, elasticNetParam=0.0,
-                                standardization=False, fitIntercept=True, maxIter=max_iter, tol=1e-6)
-        classifier = lr.fit(train)
         to_label = IndexToString(inputCol="prediction", outputCol="_predicted", labels=labels)
-        return SentimentModel(PipelineModel(stages=stages + [classifier, to_label]), lookup, stop_words)
+        fitted = {kind: classifier(kind, total_weight, len(vocab_rows), len(labels), max_iter).fit(train) for kind in kinds}
+        return {kind: SentimentModel(PipelineModel(stages=[*stages, model, to_label]), lookup, stop_words)
+                for kind, model in fitted.items()}
     finally:
         docs.unpersist()
 

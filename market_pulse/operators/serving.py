@@ -90,6 +90,29 @@ def combine_minutes(minutes: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def stored_or_live(stored: DataFrame, live: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Stored minutes of every day that is stored, live ones (marked ``provisional``) of all other days.
+
+    Live messages never change what a stored day shows, and a minute that a stored day lacks stays absent.
+    """
+    day = TM.local_date("minute", zone)
+    days = stored.select(day.alias("_day")).distinct()
+    newer = live.withColumn("_day", day).join(days, "_day", "left_anti").drop("_day")
+    return (stored.withColumn("provisional", F.lit(False))
+            .unionByName(newer.select(*stored.columns).withColumn("provisional", F.lit(True))))
+
+
+def dashboard_minutes(counts: DataFrame, prices: DataFrame) -> DataFrame:
+    """Counts beside prices per ticker and minute, each from ``stored_or_live``; provisional when either is."""
+    keys = ["ticker", "minute"]
+    flags = [F.coalesce(F.col(f"_{side}.provisional"), F.lit(False)) for side in ("counts", "prices")]
+    joined = counts.alias("_counts").join(prices.alias("_prices"), keys, "full_outer")
+    return joined.select(
+        *keys, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                 for c in ("positive_count", "negative_count", "neutral_count")],
+        "price", (flags[0] | flags[1]).alias("provisional"))
+
+
 def collected_counts(detail: DataFrame, prices: DataFrame) -> DataFrame:
     """One row: number of detail rows and number of price minutes.
 

@@ -735,3 +735,104 @@ LEFT JOIN pm a ON a.ticker = s.ticker AND a.minute = s.minute + INTERVAL 5 MINUT
 """
 
 BY_JOB["sentiment_vs_return"] = SENTIMENT_VS_RETURN
+
+
+# ---------------------------------------------------------------------------
+# Dashboard, reports and the feed's clean posts
+
+def _date(c: str) -> str:
+    return f"CAST(timezone('{ZONE}', {c}) AS DATE)"
+
+
+LIVE_DASHBOARD = f"""
+WITH live_counts AS ({STREAMING_SENTIMENT_MINUTES}), live_prices AS ({STREAMING_PRICE_MINUTES}),
+counts AS (
+  SELECT ticker, minute, positive_count, negative_count, neutral_count, false AS live FROM minute_store
+  UNION ALL SELECT *, true FROM live_counts
+  WHERE {_date('minute')} NOT IN (SELECT {_date('minute')} FROM minute_store)
+), prices AS (
+  SELECT ticker, minute, price, false AS live FROM price_store
+  UNION ALL SELECT ticker, minute, price, true FROM live_prices
+  WHERE {_date('minute')} NOT IN (SELECT {_date('minute')} FROM price_store)
+)
+SELECT ticker, minute, coalesce(positive_count, 0) AS positive_count, coalesce(negative_count, 0) AS negative_count,
+       coalesce(neutral_count, 0) AS neutral_count, price, coalesce(c.live, false) OR coalesce(p.live, false) AS provisional
+FROM counts c FULL OUTER JOIN prices p USING (ticker, minute)
+"""
+
+DAILY_TICKER_REPORT = _with(*_ANALYTIC, SENTIMENT_MINUTES) + f""",
+ticks AS (
+  SELECT id AS ticker, {_date(_instant('"timestamp"'))} AS day, "timestamp" AS ms, arrived_at, price FROM tick_landing
+  WHERE id IN (SELECT ticker FROM watchlist) AND "timestamp" IS NOT NULL AND price > 0 AND isfinite(price)
+), prices AS (
+  SELECT day, ticker, first(price ORDER BY ms, arrived_at, price DESC) AS open_price, max(price) AS high_price,
+         min(price) AS low_price, last(price ORDER BY ms, arrived_at, price) AS close_price
+  FROM ticks GROUP BY ALL
+), moods AS (
+  SELECT {_date('minute')} AS day, ticker, sum(positive_count) AS positive_count, sum(negative_count) AS negative_count,
+         sum(neutral_count) AS neutral_count
+  FROM sm GROUP BY ALL
+), changes AS (
+  SELECT *, close_price - lag(close_price) OVER (PARTITION BY ticker ORDER BY day) AS close_change FROM prices
+)
+SELECT day, ticker, open_price, high_price, low_price, close_price, close_change,
+       coalesce(positive_count, 0)::BIGINT AS positive_count, coalesce(negative_count, 0)::BIGINT AS negative_count,
+       coalesce(neutral_count, 0)::BIGINT AS neutral_count
+FROM changes FULL OUTER JOIN moods USING (day, ticker)
+"""
+
+AUDIT_STORED_MINUTES = f"""
+WITH nights AS (
+  SELECT *, unnest([arrival, arrival - 1]) AS day FROM (SELECT *, {_date('arrived_at')} AS arrival FROM tweet_landing)
+), night_kept AS (
+  SELECT * FROM nights QUALIFY row_number() OVER (PARTITION BY day, id ORDER BY arrived_at DESC) = 1
+), posts AS (
+  SELECT id AS tweet_id, {_parse('created_at')} AS tweet_created_at, entities.symbols AS symbols FROM night_kept
+  WHERE {_date(_parse('created_at'))} = day AND len(entities.symbols) > 0
+),
+""" + ",\n".join((SCORES, MENTIONS, SENTIMENT_MINUTES)) + f""",
+pm AS (
+  SELECT id AS ticker, date_trunc('minute', {_instant('"timestamp"')}) AS minute, avg(price) AS price FROM tick_landing
+  WHERE id IN (SELECT ticker FROM watchlist)
+    AND {_date('arrived_at')} - {_date(_instant('"timestamp"'))} BETWEEN 0 AND 1
+  GROUP BY 1, 2
+), compared AS (
+  SELECT 'minute_store' AS table_name, ticker, minute, s.positive_count IS NOT NULL AS stored, sm.positive_count IS NOT NULL AS computed,
+         s.positive_count = sm.positive_count AND s.negative_count = sm.negative_count AND s.neutral_count = sm.neutral_count AS same
+  FROM minute_store s FULL OUTER JOIN sm USING (ticker, minute)
+  UNION ALL
+  SELECT 'price_store', ticker, minute, s.found IS NOT NULL, pm.found IS NOT NULL, abs(s.price - pm.price) <= 0.000001
+  FROM (SELECT *, true AS found FROM price_store) s FULL OUTER JOIN (SELECT *, true AS found FROM pm) pm USING (ticker, minute)
+)
+SELECT table_name, {_date('minute')} AS day, ticker, count(*) FILTER (stored AND computed AND coalesce(same, false)) AS matching,
+       count(*) FILTER (stored AND computed AND NOT coalesce(same, false)) AS differing,
+       count(*) FILTER (NOT stored) AS missing, count(*) FILTER (NOT computed) AS unfounded
+FROM compared GROUP BY ALL
+"""
+
+NIGHTLY_FROM_FEED = f"""
+WITH decoded AS (
+  SELECT *, {_INNER} AS post, {_date('arrived_at')} AS arrival FROM feed_messages WHERE topic = 'social-posts'
+), nights AS (
+  SELECT *, TRY_CAST(post ->> 'id' AS BIGINT) AS id, post ->> 'created_at' AS created_at, post ->> 'source' AS source,
+         unnest([arrival, arrival - 1]) AS day
+  FROM decoded WHERE post IS NOT NULL AND TRY_CAST(post ->> 'id' AS BIGINT) IS NOT NULL
+), kept AS (
+  SELECT * FROM nights
+  QUALIFY row_number() OVER (PARTITION BY day, id ORDER BY arrived_at DESC, topic_partition DESC, topic_offset DESC) = 1
+)
+SELECT day, id AS tweet_id, TRY_CAST(post -> 'user' ->> 'id' AS BIGINT) AS user_id, {_parse('created_at')} AS tweet_created_at,
+       regexp_extract(source, '(?s)>(.*)<', 1) AS tweet_source, TRY_CAST(post ->> 'retweet_count' AS BIGINT) AS tweet_retweet_count,
+       TRY_CAST(post ->> 'favorite_count' AS BIGINT) AS tweet_favorite_count,
+       coalesce(post -> 'extended_tweet' ->> 'full_text', post ->> 'text') AS tweet_text,
+       array_to_string(list_transform(json_extract_string(post, '$.entities.symbols[*].text'), lambda s: upper(s)), ',') AS ticker_ids
+FROM kept
+WHERE {_date(_parse('created_at'))} = day AND json_array_length(post, '$.entities.symbols') > 0
+"""
+
+BY_REPORT = {
+    "live_dashboard": LIVE_DASHBOARD,
+    "daily_ticker_report": DAILY_TICKER_REPORT,
+    "audit_stored_minutes": AUDIT_STORED_MINUTES,
+    "nightly_from_feed": NIGHTLY_FROM_FEED,
+}

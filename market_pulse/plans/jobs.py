@@ -828,7 +828,7 @@ def last_per_second(spark: SparkSession, root: str) -> DataFrame:
     from market_pulse.streaming import feeds as FD
     from market_pulse.streaming import running as RT
     out, ckpt = _stream_dirs(spark, "last-per-second")
-    _run_twice(lambda: RT.run(_messages(spark, root), out, ckpt, FD.latest_messages))
+    _run_twice(lambda: RT.run(_messages(spark, root), out, ckpt, FD.latest_messages, FD.message_day()))
     return FD.last_per_second(RT.read(spark, out))
 
 
@@ -840,7 +840,7 @@ def streaming_sentiment_minutes(spark: SparkSession, root: str, lateness: str =
     from market_pulse.streaming import running as RT
     out, ckpt = _stream_dirs(spark, "live-sentiment")
     posts = stream_table(spark, root, "tweet_landing", POST_LANDING)
-    _run_twice(lambda: RT.run(FD.post_copies(posts), out, ckpt, FD.latest_copies))
+    _run_twice(lambda: RT.run(FD.post_copies(posts), out, ckpt, FD.latest_copies, FD.post_day()))
     return FD.live_sentiment_minutes(RT.read(spark, out), _t(spark, root, "tweet_scores"),
                                      _t(spark, root, "watchlist"), lateness)
 
@@ -854,7 +854,7 @@ def streaming_price_minutes(spark: SparkSession, root: str, lateness: str = "2 h
     out, ckpt = _stream_dirs(spark, "live-price")
     ticks = stream_table(spark, root, "tick_landing", TICK_LANDING)
     prices = FD.timely_prices(ticks, _t(spark, root, "watchlist"), lateness)
-    _run_twice(lambda: RT.run(prices, out, ckpt, FD.price_sums))
+    _run_twice(lambda: RT.run(prices, out, ckpt, FD.price_sums, FD.minute_day()))
     return FD.live_price_minutes(RT.read(spark, out))
 
 

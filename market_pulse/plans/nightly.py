@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from market_pulse import DEFAULT_ZONE
@@ -35,8 +35,13 @@ def arrived_for_day(landing: DataFrame, day, zone: str = DEFAULT_ZONE, days: int
 def process_ticks(ticks: DataFrame, day, zone: str = DEFAULT_ZONE) -> DataFrame:
     """The day's clean ticks: arrival D or D+1, event time inside D, no deduplication."""
     bounds = TM.day_bounds(day, zone)
-    rows = arrived_for_day(ticks, day, zone).where(TM.epoch_millis_within("timestamp", bounds))
+    return ticks_table(arrived_for_day(ticks, day, zone).where(TM.epoch_millis_within("timestamp", bounds)))
+
+
+def ticks_table(rows: DataFrame, *more: str) -> DataFrame:
+    """The clean tick table from landed ticks, after the columns named in ``more``."""
     return rows.select(
+        *more,
         F.col("id").alias("ticker_id"), "price",
         F.col("changePercent").alias("change_percent"),
         F.col("dayVolume").alias("day_volume"), "change",
@@ -52,6 +57,12 @@ def tick_range_report(ticks: DataFrame, day, zone: str = DEFAULT_ZONE) -> DataFr
             .agg(F.count_if(inside).alias("kept"), F.count_if(~inside).alias("left_out")))
 
 
+def post_fields() -> dict[str, Column]:
+    """What the nightly tables take from the kept copy of a post."""
+    same = ("created_at", "source", "retweet_count", "favorite_count", "text", "user")
+    return {c: F.col(c) for c in same} | {"full_text": F.col("extended_tweet.full_text"), "symbols": F.col("entities.symbols")}
+
+
 def day_posts(landing: DataFrame, day, zone: str = DEFAULT_ZONE) -> DataFrame:
     """The surviving posts of day D with every post and author field of the kept copy.
 
@@ -59,24 +70,37 @@ def day_posts(landing: DataFrame, day, zone: str = DEFAULT_ZONE) -> DataFrame:
     one symbol.  ``process_tweets`` and ``process_users`` select from it,
     so the nightly run deduplicates once.
     """
-    kept = P.latest_copy(arrived_for_day(landing, day, zone), {
-        "created_at": F.col("created_at"),
-        "source": F.col("source"),
-        "retweet_count": F.col("retweet_count"),
-        "favorite_count": F.col("favorite_count"),
-        "text": F.col("text"),
-        "full_text": F.col("extended_tweet.full_text"),
-        "symbols": F.col("entities.symbols"),
-        "user": F.col("user"),
-    })
+    kept = P.latest_copy(arrived_for_day(landing, day, zone), post_fields())
     created = TM.parse_feed_time("created_at")
     return (kept.withColumn("tweet_created_at", created)
             .where(TM.within("tweet_created_at", TM.day_bounds(day, zone)) & TX.has_symbols("symbols")))
 
 
-def tweets_table(posts: DataFrame) -> DataFrame:
-    """The clean post table from ``day_posts``."""
+def every_days_posts(landing: DataFrame, zone: str = DEFAULT_ZONE, then: tuple[str, ...] = ()) -> DataFrame:
+    """``day_posts`` of all days in one pass, with their ``day``.
+
+    A row that arrives on a day takes part in the night of that day and of the
+    day before, and each night keeps its own latest copy of a post.  ``then`` names columns that decide between
+    copies that arrived at the same instant.
+    """
+    arrival = TM.local_date("arrived_at", zone)
+    tagged = landing.withColumn("day", F.explode(F.array(arrival, F.date_sub(arrival, 1))))
+    kept = P.latest_copy(tagged, post_fields(), then=then, within=("day",))
+    return (kept.withColumn("tweet_created_at", TM.parse_feed_time("created_at"))
+            .where((TM.local_date("tweet_created_at", zone) == F.col("day")) & TX.has_symbols("symbols")))
+
+
+def every_days_ticks(ticks: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """The landed ticks that any night keeps, with that ``day``: those that arrive on their own day or the next."""
+    day = TM.local_date(TM.epoch_millis_to_instant("timestamp"), zone)
+    late = F.date_diff(TM.local_date("arrived_at", zone), F.col("day"))
+    return ticks.withColumn("day", day).where(late.between(0, 1))
+
+
+def tweets_table(posts: DataFrame, *more: str) -> DataFrame:
+    """The clean post table from ``day_posts``, after the columns named in ``more``."""
     return posts.select(
+        *more,
         "tweet_id", F.col("user.id").alias("user_id"), "tweet_created_at",
         TX.source_name("source").alias("tweet_source"),
         F.col("retweet_count").alias("tweet_retweet_count"),
@@ -86,9 +110,10 @@ def tweets_table(posts: DataFrame) -> DataFrame:
     )
 
 
-def users_table(posts: DataFrame) -> DataFrame:
-    """The clean author table: one profile per surviving post, from its kept copy."""
+def users_table(posts: DataFrame, *more: str) -> DataFrame:
+    """The clean author table: one profile per surviving post, from its kept copy, after the columns in ``more``."""
     return posts.select(
+        *more,
         F.col("user.id").alias("user_id"), F.col("user.name").alias("user_name"),
         TM.parse_feed_time("user.created_at").alias("user_created_at"),
         F.col("user.location").alias("user_location"),

@@ -37,6 +37,12 @@ def finished(spark: SparkSession, pattern: str) -> list[str]:
     return [marker.getPath().getParent().toString() for marker in fs.globStatus(p) or ()]
 
 
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Mark a folder as finished, as Spark's writers do after their last file."""
+    p, fs = _jvm_path(spark, f"{folder}/_SUCCESS")
+    fs.create(p, True).close()
+
+
 def day_path(table_path: str, day) -> str:
     return f"{table_path.rstrip('/')}/day={TM.as_date(day).isoformat()}"
 
@@ -128,3 +134,29 @@ def business_days(first, last) -> list[dt.date]:
     """Calendar days from ``first`` to ``last`` inclusive."""
     a, b = TM.as_date(first), TM.as_date(last)
     return [a + dt.timedelta(days=i) for i in range((b - a).days + 1)]
+
+
+# ---------------------------------------------------------------------------
+# Several tables that change together
+
+def write_version(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> int:
+    """Write new versions of day-partitioned tables that readers see all at once; return the version's number.
+
+    Readers keep the earlier version until the last table is written and the new one marked
+    as finished, so a stop in between leaves the old tables as they were.  An
+    unfinished version is passed over, and the next attempt takes the number after it.
+    """
+    p, fs = _jvm_path(spark, f"{root}/version=*")
+    numbers = [int(f.getPath().getName().split("=")[1]) for f in fs.globStatus(p) or ()]
+    number = 1 + max(numbers, default=0)
+    for name, rows in tables.items():
+        # Ranges of (day, hash) give each day few files, and a busy day several tasks.
+        spread = rows.repartitionByRange("day", F.xxhash64(*rows.columns))
+        spread.write.mode("errorifexists").partitionBy("day").parquet(f"{root}/version={number}/{name}")
+    mark_finished(spark, f"{root}/version={number}")
+    return number
+
+
+def current_version(spark: SparkSession, root: str) -> str:
+    """The folder of the latest finished version."""
+    return max(finished(spark, f"{root}/version=*"), key=lambda f: int(f.rsplit("=", 1)[1]))

@@ -35,17 +35,20 @@ def _json_string_literal(text: Column) -> Column:
     return F.regexp_extract(wrapped, r'(?s)^\{"v":(.*)\}$', 1)
 
 
-def encode_posts(posts: DataFrame) -> DataFrame:
-    """(topic, value) messages for posts: the post object as JSON, then encoded again as a string."""
+def encode_posts(posts: DataFrame, *more: str) -> DataFrame:
+    """(topic, value) messages for posts: the post object as JSON, then encoded again as a string.
+
+    Columns named in ``more`` travel beside the message.
+    """
     fields = [c for c in posts.columns if c != "arrived_at"]
     obj = F.to_json(F.struct(*fields))
-    return posts.select(F.lit(POST_TOPIC).alias("topic"), _json_string_literal(obj).alias("value"))
+    return posts.select(F.lit(POST_TOPIC).alias("topic"), _json_string_literal(obj).alias("value"), *more)
 
 
-def encode_ticks(ticks: DataFrame) -> DataFrame:
-    """(topic, value) messages for ticks: the tick object as JSON."""
+def encode_ticks(ticks: DataFrame, *more: str) -> DataFrame:
+    """(topic, value) messages for ticks: the tick object as JSON, beside the columns in ``more``."""
     fields = [c for c in ticks.columns if c != "arrived_at"]
-    return ticks.select(F.lit(TICK_TOPIC).alias("topic"), F.to_json(F.struct(*fields)).alias("value"))
+    return ticks.select(F.lit(TICK_TOPIC).alias("topic"), F.to_json(F.struct(*fields)).alias("value"), *more)
 
 
 def run_publish(messages: DataFrame, checkpoint: str, path: str | None = None,
@@ -155,22 +158,27 @@ def tick_filter(messages: DataFrame, tickers: list[str]) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Landing
 
-def landed_rows(messages: DataFrame, topic: str, schema: T.StructType) -> DataFrame:
+def landed_rows(messages: DataFrame, topic: str, schema: T.StructType, keep: tuple[str, ...] = ()) -> DataFrame:
     """The landed messages of a topic as rows of ``schema``, ready for the nightly run.
 
-    ``arrived_at`` is the message's.  Messages that don't decode are left out;
-    fields that a message lacks are null.
+    ``arrived_at`` is the message's, and so are the columns named in ``keep``, which come last.
+    Messages that don't decode are left out; fields that a message lacks are null.
     """
     fields = T.StructType([f for f in schema.fields if f.name != "arrived_at"])
     decoded = messages.where(F.col("topic") == topic).select(
-        F.from_json(unwrap_json(F.col("value")), fields).alias("row"), "arrived_at")
-    return decoded.where(F.col("row").isNotNull()).select("row.*", "arrived_at").select(*schema.fieldNames())
+        F.from_json(unwrap_json(F.col("value")), fields).alias("row"), "arrived_at", *keep)
+    return decoded.where(F.col("row").isNotNull()).select("row.*", "arrived_at", *keep).select(*schema.fieldNames(), *keep)
+
+
+def landed_on(messages: DataFrame, day) -> DataFrame:
+    """The messages that landed on day D or the day after, which is what D's nightly run reads."""
+    first = TM.as_date(day)
+    return messages.where(F.col("arrival_day").between(first, first + dt.timedelta(days=1)))
 
 
 def landed_day(spark: SparkSession, path: str, day) -> tuple[DataFrame, DataFrame]:
     """The posts and ticks that landed on day D or the day after, which is what D's nightly run reads."""
-    first = TM.as_date(day)
-    messages = spark.read.parquet(path).where(F.col("arrival_day").between(first, first + dt.timedelta(days=1)))
+    messages = landed_on(spark.read.parquet(path), day)
     return landed_rows(messages, POST_TOPIC, POST_LANDING), landed_rows(messages, TICK_TOPIC, TICK_LANDING)
 
 
@@ -204,7 +212,19 @@ def run_append(df: DataFrame, path: str, checkpoint: str, available_now: bool =
 
 
 # ---------------------------------------------------------------------------
-# Live tables: each has a reduction for ``running.run`` and a result for reading
+# Live tables: each has a reduction for ``running.run``, a day to file it by, and a result for reading
+
+def message_day(zone: str = DEFAULT_ZONE) -> Column:
+    return TM.local_date("arrived_at", zone)
+
+
+def post_day(zone: str = DEFAULT_ZONE) -> Column:
+    return TM.local_date(TM.parse_feed_time("last.created_at"), zone)
+
+
+def minute_day(zone: str = DEFAULT_ZONE) -> Column:
+    return TM.local_date("minute", zone)
+
 
 def latest_messages(messages: DataFrame) -> DataFrame:
     """Per topic and arrival second, the message with the greatest (arrived_at, partition, offset)."""

@@ -7,17 +7,18 @@ whatever the order and grouping, so the table doesn't depend on how the
 stream was cut into batches.  The stream itself holds no state and needs no
 watermark: no row comes too late.
 
-Every ``MERGE_EVERY`` batches the log is merged into one folder, so that
-reading doesn't slow down as batches add up.  Readers pass over the folders
-that a merged one covers; they can be deleted.
+Every ``MERGE_EVERY`` batches the log is merged, filed by day: only the days
+that the new batches touch are written again, so the work follows what arrived and not the history.
+Readers pass over the folders that a later merge covers; they can be deleted.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from market_pulse.sources import store as ST
@@ -25,25 +26,42 @@ from market_pulse.sources import store as ST
 MERGE_EVERY = 100
 
 
-def _folders(spark: SparkSession, path: str, merged_below: float = float("inf")) -> list[str]:
-    """Finished folders that together hold every batch once, with as much as possible merged."""
-    found = {}
-    for folder in ST.finished(spark, f"{path}/first=*/last=*"):
-        found[tuple(map(int, re.search(r"first=(\d+)/last=(\d+)$", folder).groups()))] = folder
-    merged = max((last for first, last in found if first == 0 and last < merged_below), default=-1)
-    return [folder for (first, last), folder in found.items()
-            if (first, last) == (0, merged) or first == last > merged]
+def _folders(spark: SparkSession, path: str, before: float = float("inf")) -> tuple[dict[str, str], list[str]]:
+    """(each day's latest merged folder, the batches since the last merge), of merges numbered below ``before``."""
+    def numbered(kind: str) -> dict[int, str]:
+        return {int(f.rsplit("=", 1)[1]): f for f in ST.finished(spark, f"{path}/{kind}=*")}
 
+    merges = {n for n in numbered("merged") if n < before}
+    days = {}
+    for folder in ST.finished(spark, f"{path}/merged=*/day=*"):
+        number, day = re.search(r"merged=(\d+)/day=([^/]+)$", folder).groups()
+        if int(number) in merges:
+            days[day] = max(days.get(day, (-1, "")), (int(number), folder))
+    return ({day: folder for day, (_, folder) in days.items()},
+            [f for n, f in sorted(numbered("batch").items()) if n > max(merges, default=-1)])
 
-def run(rows: DataFrame, path: str, checkpoint: str, reduce: Callable[[DataFrame], DataFrame],
+
+def _merge(spark: SparkSession, path: str, reduce: Callable[[DataFrame], DataFrame], day: Column, number: int) -> None:
+    days, batches = _folders(spark, path, before=number)
+    new = spark.read.parquet(*batches).withColumn("_day", F.coalesce(day.cast("string"), F.lit("unknown")))
+    for (changed,) in new.select("_day").distinct().collect():
+        part = new.where(F.col("_day") == changed).drop("_day")
+        if changed in days:
+            part = part.unionByName(spark.read.parquet(days[changed]))
+        reduce(part).write.mode("overwrite").parquet(f"{path}/merged={number}/day={changed}")
+    ST.mark_finished(spark, f"{path}/merged={number}")
+
+
+def run(rows: DataFrame, path: str, checkpoint: str, reduce: Callable[[DataFrame], DataFrame], day: Column,
         available_now: bool = True, merge_every: int = MERGE_EVERY) -> StreamingQuery:
-    """Start adding the stream ``rows``, reduced by ``reduce``, to the log under ``path``."""
+    """Start adding the stream ``rows``, reduced by ``reduce``, to the log under ``path``.
 
+    ``day`` gives the date that a reduced row is filed under when the log is merged.
+    """
     def write_batch(batch: DataFrame, number: int) -> None:
-        reduce(batch).write.mode("overwrite").parquet(f"{path}/first={number}/last={number}")
+        reduce(batch).write.mode("overwrite").parquet(f"{path}/batch={number}")
         if number and number % merge_every == 0:
-            parts = batch.sparkSession.read.parquet(*_folders(batch.sparkSession, path, merged_below=number))
-            reduce(parts).write.mode("overwrite").parquet(f"{path}/first=0/last={number}")
+            _merge(batch.sparkSession, path, reduce, day, number)
 
     writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if available_now:
@@ -51,6 +69,12 @@ def run(rows: DataFrame, path: str, checkpoint: str, reduce: Callable[[DataFrame
     return writer.start()
 
 
-def read(spark: SparkSession, path: str) -> DataFrame:
-    """The log's partial results, to be reduced once more."""
-    return spark.read.parquet(*_folders(spark, path))
+def read(spark: SparkSession, path: str, without: Collection[str] = ()) -> DataFrame:
+    """The log's partial results, to be reduced once more.
+
+    The merged rows of the days in ``without`` are not read; rows of later batches may still belong to such days.
+    """
+    days, batches = _folders(spark, path)
+    kept = [folder for day, folder in days.items() if day not in without]
+    # Where nothing is left, an empty table has to come from some folder's schema.
+    return spark.read.parquet(*(kept + batches)) if kept or batches else spark.read.parquet(*days.values()).limit(0)

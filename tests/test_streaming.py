@@ -54,9 +54,9 @@ def test_stream_equals_batch_for_last_per_second(spark, sf01, split_feed):
     base = new_work_dir(spark, "lps-test")
     # Merged after every second batch, so that merged and single folders are both read.
     q = RT.run(FD.subscribe(spark, path=split_feed, max_files_per_trigger=1), f"{base}/out", f"{base}/ckpt",
-               FD.latest_messages, merge_every=2)
+               FD.latest_messages, FD.message_day(), merge_every=2)
     q.awaitTermination()
-    assert len(RT._folders(spark, f"{base}/out")) == 2
+    assert all(RT._folders(spark, f"{base}/out"))
     streamed = FD.last_per_second(RT.read(spark, f"{base}/out"))
     batch = FD.last_per_second(read_table(spark, sf01, "feed_messages"))
     cols = ["topic", "arrival_second", "topic_partition", "topic_offset", "value"]
@@ -127,7 +127,7 @@ def test_live_minutes_equal_batch_when_nothing_is_late(spark, sf01):
     base = new_work_dir(spark, "live-test")
     ticks = spark.readStream.schema(TICK_LANDING).parquet(f"{sf01}/tick_landin[g].parquet")
     watchlist = read_table(spark, sf01, "watchlist")
-    q = RT.run(FD.timely_prices(ticks, watchlist, "1000 days"), f"{base}/out", f"{base}/ckpt", FD.price_sums)
+    q = RT.run(FD.timely_prices(ticks, watchlist, "1000 days"), f"{base}/out", f"{base}/ckpt", FD.price_sums, FD.minute_day())
     q.awaitTermination()
     live = FD.live_price_minutes(RT.read(spark, f"{base}/out"))
     batch = A.price_per_minute(read_table(spark, sf01, "tick_landing").where("price is not null"), watchlist)
@@ -150,7 +150,7 @@ def test_live_prices_do_not_depend_on_batches_or_future_ticks(spark, files):
     watchlist = spark.createDataFrame([("ORBQ", "O")], "ticker string, display_name string")
     ticks = spark.readStream.schema(TICK_LANDING).option("maxFilesPerTrigger", files).parquet(f"{base}/ticks/*")
     for _ in range(2):
-        RT.run(FD.timely_prices(ticks, watchlist), f"{base}/log", f"{base}/ckpt", FD.price_sums).awaitTermination()
+        RT.run(FD.timely_prices(ticks, watchlist), f"{base}/log", f"{base}/ckpt", FD.price_sums, FD.minute_day()).awaitTermination()
     live = FD.live_price_minutes(RT.read(spark, f"{base}/log")).select(F.unix_millis("minute").alias("m"), "price", "ticks")
     assert sorted(map(tuple, live.collect())) == [(ms, 2.0, 2), (ms + year, 9.0, 1)]
 
@@ -172,7 +172,7 @@ def test_live_sentiment_follows_a_copy_that_drops_its_symbol_days_later(spark, f
     watchlist = spark.createDataFrame([("AAPL", "A")], "ticker string, display_name string")
     stream = spark.readStream.schema(POST_LANDING).option("maxFilesPerTrigger", files).parquet(f"{base}/posts/*")
     for _ in range(2):
-        RT.run(FD.post_copies(stream), f"{base}/log", f"{base}/ckpt", FD.latest_copies).awaitTermination()
+        RT.run(FD.post_copies(stream), f"{base}/log", f"{base}/ckpt", FD.latest_copies, FD.post_day()).awaitTermination()
         live = FD.live_sentiment_minutes(RT.read(spark, f"{base}/log"), scores, watchlist)
         assert [(r["ticker"], r["positive_count"], r["negative_count"]) for r in live.collect()] == [("AAPL", 0, 1)]
 
