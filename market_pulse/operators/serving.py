@@ -145,6 +145,35 @@ def approx_unique_authors(mentions: DataFrame, zone: str = DEFAULT_ZONE, rsd: fl
             .agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("authors")))
 
 
+#: Size of an author sketch: 2^14 registers give a standard error of 0.8 % and 16 KB at most.
+SKETCH_BITS = 14
+
+
+def author_summaries(mentions: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """One mergeable sketch of the authors per ticker and local day; posts without an author add nothing to it."""
+    return (mentions.groupBy(TM.local_date("tweet_created_at", zone).alias("day"), "ticker")
+            .agg(F.hll_sketch_agg("user_id", F.lit(SKETCH_BITS)).alias("authors")))
+
+
+def authors_between(summaries: DataFrame, first, last) -> DataFrame:
+    """Estimated different authors per ticker from ``first`` to ``last`` (both included), from the summaries alone."""
+    return (summaries.where(F.col("day").between(TM.as_date(first), TM.as_date(last))).groupBy("ticker")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("authors")).alias("authors")))
+
+
+def author_reach(summaries: DataFrame, windows: tuple[int, ...] = (7, 30)) -> DataFrame:
+    """For every ticker and day with posts, the different authors of the ``windows`` days that end with it.
+
+    Each summary is sent to the days whose windows hold it, so the work depends on the number of days, not of posts.
+    """
+    days = F.explode(F.array(*map(F.lit, windows))).alias("days")
+    spread = summaries.select("*", days).withColumn(
+        "last_day", F.explode(F.sequence("day", F.date_add("day", F.col("days") - 1))))
+    asked = summaries.select("ticker", F.col("day").alias("last_day"))
+    return (spread.join(asked, ["ticker", "last_day"], "left_semi").groupBy("ticker", "last_day", "days")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("authors")).alias("authors")))
+
+
 def ticks_in_time_order(ticks: DataFrame) -> DataFrame:
     """All ticks numbered by (timestamp, id, arrived_at, price), nulls last, in that order."""
     order = [F.col(c).asc_nulls_last() for c in ("timestamp", "id", "arrived_at", "price")]

@@ -1,17 +1,20 @@
 """What people look at: the live dashboard, the end-of-day report, and the audit of stored minutes.
 
-Like all jobs, ``live_dashboard``, ``daily_ticker_report`` and ``audit_stored_minutes`` take a session and the
-folder of the input tables.
+Like all jobs, ``live_dashboard``, ``daily_ticker_report``, ``author_reach`` and ``audit_stored_minutes`` take a
+session and the folder of the input tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from market_pulse import DEFAULT_ZONE
 from market_pulse.functions import times as TM
 from market_pulse.operators import analytics as A
+from market_pulse.operators import posts as P
 from market_pulse.operators import reports as R
 from market_pulse.operators import serving as S
 from market_pulse.plans import nightly as N
@@ -19,11 +22,13 @@ from market_pulse.plans import pipeline as PL
 from market_pulse.plans.jobs import _t
 from market_pulse.schemas import PRICE_MINUTES, POST_LANDING, SENTIMENT_MINUTES, TICK_LANDING
 from market_pulse.session import new_work_dir
+from market_pulse.sources import store as ST
 from market_pulse.sources.tables import stream_table
 from market_pulse.streaming import feeds as FD
 from market_pulse.streaming import running as RT
 
 LATENESS = "2 hours"
+AUTHOR_SUMMARIES = T.StructType([T.StructField("ticker", T.StringType()), T.StructField("authors", T.BinaryType())])
 
 
 def follow_feeds(posts: DataFrame, ticks: DataFrame, watchlist: DataFrame, folder: str, lateness: str = LATENESS,
@@ -73,6 +78,24 @@ def daily_ticker_report(spark: SparkSession, root: str) -> DataFrame:
     return R.daily_ticker_report(_t(spark, root, "tick_landing"), minutes, watchlist)
 
 
+def store_author_summaries(spark: SparkSession, posts: DataFrame, watchlist: DataFrame, path: str, day=None,
+                           zone: str = DEFAULT_ZONE) -> None:
+    """Store the author summaries of ``posts`` by day, or replace those of one ``day``."""
+    summaries = S.author_summaries(P.mentions_by_symbol(posts.where(F.col("tweet_created_at").isNotNull()), watchlist), zone)
+    if day is None:
+        summaries.repartition("day").write.mode("overwrite").partitionBy("day").parquet(path)
+    else:
+        ST.write_day(summaries.where(F.col("day") == F.lit(str(day)).cast("date")), path, day)
+
+
+def author_reach(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Different authors per watched ticker over the week and month before each day, from stored daily summaries."""
+    path = path or new_work_dir(spark, "author-summaries")
+    posts = P.kept_posts(_t(spark, root, "tweet_landing"), with_text=False)
+    store_author_summaries(spark, posts, _t(spark, root, "watchlist"), path)
+    return S.author_reach(ST.read_store(spark, path, AUTHOR_SUMMARIES))
+
+
 def nightly_minutes(landing: DataFrame, scores: DataFrame, ticks: DataFrame, watchlist: DataFrame,
                     zone: str = DEFAULT_ZONE) -> tuple[DataFrame, DataFrame]:
     """The sentiment and price minutes that the nightly runs of all days compute, in one pass over the raw data."""

@@ -11,6 +11,7 @@ the business day as an argument.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -338,9 +339,9 @@ def day_sentiments(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFrame
     return A.attach_sentiment(posts, _t(spark, root, "tweet_scores")).select("tweet_id", "sentiment")
 
 
-def _day_tables(spark: SparkSession, root: str, day) -> dict[str, DataFrame]:
+def _clean_tables(spark: SparkSession, root: str, posts: DataFrame, day) -> dict[str, DataFrame]:
+    """The four clean tables of a day from its surviving posts."""
     from market_pulse.plans import nightly as N
-    posts = N.day_posts(_t(spark, root, "tweet_landing"), day)
     tweets = N.tweets_table(posts)
     return {
         "ticks": N.process_ticks(_t(spark, root, "tick_landing"), day),
@@ -351,6 +352,28 @@ def _day_tables(spark: SparkSession, root: str, day) -> dict[str, DataFrame]:
     }
 
 
+def _day_tables(spark: SparkSession, root: str, day) -> dict[str, DataFrame]:
+    from market_pulse.plans import nightly as N
+    return _clean_tables(spark, root, N.day_posts(_t(spark, root, "tweet_landing"), day), day)
+
+
+@contextmanager
+def _checked_day(spark: SparkSession, root: str, day, zone: str = DEFAULT_ZONE):
+    """A day's surviving posts and clean tables after the quality gate, deduplicated once for all that follows."""
+    from market_pulse.operators import quality as Q
+    from market_pulse.plans import nightly as N
+    from market_pulse.schemas import CONTRACTS
+    posts = N.day_posts(_t(spark, root, "tweet_landing"), day).persist()
+    tables = _clean_tables(spark, root, posts, day)
+    tables["sentiments"].persist()
+    try:
+        Q.enforce(Q.quality_report(spark, tables, CONTRACTS, day, zone))
+        yield posts, tables
+    finally:
+        tables["sentiments"].unpersist()
+        posts.unpersist()
+
+
 # ---------------------------------------------------------------------------
 # Quality checks
 
@@ -425,15 +448,15 @@ def append_sentiment_minutes(spark: SparkSession, root: str, day=DEFAULT_DAY, ru
 
     Raises, and stores nothing, when the day's clean tables fail a quality check.
     """
+    from market_pulse.plans import pipeline as PL
     from market_pulse.schemas import SENTIMENT_MINUTES
     from market_pulse.sources import store as ST
-    quality_gate(spark, root, day)
-    path = _seeded_store(spark, root, "minute_store", "append-sentiment")
-    for _ in range(runs):
-        computed = A.count_sentiments(A.scored_mentions(
-            _day_post_rows(_t(spark, root, "tweet_landing"), day), _t(spark, root, "tweet_scores"),
-            _t(spark, root, "watchlist")))
-        ST.append_new(spark, computed, path, ["ticker", "minute"], day, SENTIMENT_MINUTES, key_has_day=True)
+    with _checked_day(spark, root, day) as (posts, _):
+        path = _seeded_store(spark, root, "minute_store", "append-sentiment")
+        for _ in range(runs):
+            computed = A.count_sentiments(A.scored_mentions(PL.analytic_posts(posts), _t(spark, root, "tweet_scores"),
+                                                            _t(spark, root, "watchlist")))
+            ST.append_new(spark, computed, path, ["ticker", "minute"], day, SENTIMENT_MINUTES, key_has_day=True)
     return ST.read_store(spark, path, SENTIMENT_MINUTES).drop("day")
 
 
@@ -464,7 +487,7 @@ def append_ticker_detail_day(spark: SparkSession, landing: DataFrame, scores: Da
         names = ST.read_store(spark, f"{store_root}/author_names", PL.NAMES).select("user_id", "user_name")
         detail = A.ticker_detail(posts, scores, watchlist, names)
         return ST.append_new(spark, detail, f"{store_root}/ticker_tweets", ["ticker", "tweet_id"], day,
-                             TICKER_TWEETS)
+                             TICKER_TWEETS, ranged="tweet_id")
     finally:
         posts.unpersist()
 
@@ -483,23 +506,15 @@ def append_ticker_tweets(spark: SparkSession, root: str, first=dt.date(2024, 3,
     return ST.read_store(spark, f"{store_root}/ticker_tweets", TICKER_TWEETS).drop("day")
 
 
-def staging_load(spark: SparkSession, root: str, day=DEFAULT_DAY, runs: int = 2) -> DataFrame:
+def staging_load(spark: SparkSession, root: str, day=DEFAULT_DAY, runs: int = 2, staging: str | None = None) -> DataFrame:
     """Stage day D's four clean tables (after the quality gate), replacing the day each run."""
-    from market_pulse.operators import quality as Q
     from market_pulse.schemas import CONTRACTS
     from market_pulse.session import new_work_dir
     from market_pulse.sources import store as ST
-    staging = new_work_dir(spark, "staging")
-    counts = None
-    for _ in range(runs):
-        # What is checked is what is stored.
-        tables = {name: table.persist() for name, table in _day_tables(spark, root, day).items()}
-        try:
-            Q.enforce(Q.quality_report(spark, tables, CONTRACTS, day, DEFAULT_ZONE))
+    staging = staging or new_work_dir(spark, "staging")
+    with _checked_day(spark, root, day) as (_, tables):
+        for _ in range(runs):
             counts = ST.stage_day(spark, tables, staging, day, CONTRACTS)
-        finally:
-            for table in tables.values():
-                table.unpersist()
     return counts
 
 
@@ -572,7 +587,7 @@ def convert_landing_day(spark: SparkSession, root: str, day=DEFAULT_DAY) -> Data
                                                   _t(spark, root, "tick_landing"), day)
     for _ in range(2):
         FL.write_day_csv(posts, f"{out}/tweets", day)
-        FL.write_day_csv(authors, f"{out}/users", day)
+        FL.write_day_csv(authors.drop("tweet_id"), f"{out}/users", day)
         FL.write_day_csv(ticks, f"{out}/stocks", day)
     return FL.read_day_csv(spark, f"{out}/tweets", day, WORKING_POSTS)
 
@@ -861,9 +876,9 @@ def streaming_price_minutes(spark: SparkSession, root: str, lateness: str = "2 h
 # ---------------------------------------------------------------------------
 # The whole night
 
-def daily_run(spark: SparkSession, root: str, day=DEFAULT_DAY, first_day=dt.date(2024, 3, 4),
+def daily_run(spark: SparkSession, root: str, day=None, first_day=dt.date(2024, 3, 4),
               model_path: str | None = None) -> DataFrame:
-    """Run the nightly batch for day D into a new store seeded with the stored minute tables.
+    """Run the nightly batch for day D (default: yesterday in New York) into a new store seeded with the stored minute tables.
 
     The store first records the author names of the nights since
     ``first_day``, as earlier runs would have; the model is trained and
@@ -872,6 +887,7 @@ def daily_run(spark: SparkSession, root: str, day=DEFAULT_DAY, first_day=dt.date
     from market_pulse.operators import sentiment as M
     from market_pulse.plans import pipeline as PL
     from market_pulse.session import new_work_dir
+    day = day or TM.yesterday()
     store_root = new_work_dir(spark, "nightly")
     landing = _t(spark, root, "tweet_landing")
     PL.seed_store(spark, store_root, _t(spark, root, "minute_store"), _t(spark, root, "price_store"))

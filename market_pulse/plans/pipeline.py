@@ -80,7 +80,7 @@ def run_night(spark: SparkSession, post_landing: DataFrame, tick_landing: DataFr
         names = ST.read_store(spark, f"{store_root}/author_names", NAMES).select("user_id", "user_name")
         detail = A.ticker_detail(day_rows, labels, watchlist, names)
         n_detail = ST.append_new(spark, detail, f"{store_root}/ticker_tweets", ["ticker", "tweet_id"], day,
-                                 TICKER_TWEETS)
+                                 TICKER_TWEETS, ranged="tweet_id")
         sentiments.unpersist()
     finally:
         posts.unpersist()

@@ -79,20 +79,24 @@ def read_labelled_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def land_lines(values: DataFrame, root: str, partition: str = "arrival_day") -> None:
-    """Append text lines (column ``value``) under ``root``, filed by ``partition``."""
-    values.select("value", partition).write.mode("append").partitionBy(partition).text(root)
+    """Append text values (column ``value``) under ``root``, one line each, filed by ``partition``.
+
+    Line breaks inside a value can only be white space between JSON tokens or part of a broken value; they become spaces.
+    """
+    line = F.regexp_replace("value", r"[\r\n]+", " ").alias("value")
+    values.select(line, partition).write.mode("append").partitionBy(partition).text(root)
 
 
 def read_landed_json(spark: SparkSession, root: str, day, schema: T.StructType,
                      corrupt_column: str = "corrupt_record", partition: str = "arrival_day") -> DataFrame:
     """Read one landed day of JSON lines with a declared schema.
 
-    A line that does not parse as an object of that schema gives nulls in
-    the fields and the whole line in ``corrupt_column``.  A day without
-    landed lines gives an empty table.
+    A line that is not a JSON object gives nulls in the fields and the
+    whole line in ``corrupt_column``.  In an object, a field that is missing or doesn't fit
+    its type is null.  A day without landed lines gives an empty table.
     """
-    full = T.StructType(schema.fields + [T.StructField(corrupt_column, T.StringType()),
-                                         T.StructField(partition, T.DateType())])
-    return (spark.read.schema(full).option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", corrupt_column).json(root)
-            .filter(F.col(partition) == F.lit(str(day)).cast("date")).drop(partition))
+    lines = spark.read.schema(f"value string, {partition} date").text(root).where(F.col(partition) == F.lit(str(day)).cast("date"))
+    is_object = F.json_object_keys("value").isNotNull()
+    parsed = lines.select(F.when(is_object, F.from_json("value", schema)).alias("row"),
+                          F.when(~is_object, F.col("value")).alias(corrupt_column))
+    return parsed.select("row.*", corrupt_column)

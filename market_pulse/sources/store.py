@@ -81,25 +81,58 @@ def not_stored(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame
     return rows.join(known, same, "left_anti")
 
 
+KEY_RANGE = T.StructType([T.StructField("least", T.LongType()), T.StructField("greatest", T.LongType())])
+
+
+def days_with_keys(spark: SparkSession, table_path: str, least: int, greatest: int) -> list[str]:
+    """The stored days that may hold a key between ``least`` and ``greatest``, by the key index of the table.
+
+    Days that the index doesn't know are always among them.
+    """
+    p, fs = _jvm_path(spark, f"{table_path}/day=*")
+    stored = {f.getPath().getName().split("=")[1] for f in fs.globStatus(p) or ()}
+    if not exists(spark, f"{table_path}-keys"):
+        return sorted(stored)
+    ranges = read_store(spark, f"{table_path}-keys", KEY_RANGE).groupBy("day").agg(
+        F.max((F.col("greatest") >= least) & (F.col("least") <= greatest)).alias("near")).collect()
+    return sorted(stored - {str(r.day) for r in ranges if not r.near})
+
+
 def append_new(spark: SparkSession, computed: DataFrame, table_path: str, keys: list[str], day,
-               schema: T.StructType, key_has_day: bool = False) -> int:
+               schema: T.StructType, key_has_day: bool = False, ranged: str | None = None) -> int:
     """Append the computed rows of day D whose key is not stored yet; return how many.
 
     Both the stored table and the new rows are read by key only for the
     anti-join; where a key belongs to one day (``key_has_day``), only that day
     of the stored table is read.  The new rows are written into day D's folder with ``append``.
+
+    ``ranged`` names a whole-number key that grows with time, such as a post id.  The range that each append
+    writes is kept in a small index beside the table, so that the next one reads only days whose range it touches.
     """
     rows = computed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    least = greatest = None
+    if ranged:
+        rows = rows.persist()
+        least, greatest, nulls = rows.agg(F.min(ranged), F.max(ranged), F.count_if(F.col(ranged).isNull())).first()
+    new = rows
     if exists(spark, day_path(table_path, day) if key_has_day else table_path):
         stored = read_day(spark, table_path, day, schema) if key_has_day else read_store(spark, table_path, schema)
-        rows = not_stored(rows, stored, keys)
-    rows = rows.persist()
+        if least is not None and not nulls:  # a null key has no range and may lie in any day
+            near = [dt.date.fromisoformat(d) for d in days_with_keys(spark, table_path, least, greatest)]
+            stored = stored.where(F.col("day").isin(near) & F.col(ranged).between(least, greatest))
+        new = not_stored(rows, stored, keys)
+    new = new.persist()
     try:
-        n = rows.count()
+        n = new.count()
         if n:
-            rows.write.mode("append").parquet(day_path(table_path, day))
+            if least is not None:
+                # Written first: a stop before the rows follow only leaves a range too wide.
+                spark.createDataFrame([(least, greatest)], KEY_RANGE).coalesce(1).write.mode("append").parquet(
+                    day_path(f"{table_path}-keys", day))
+            new.write.mode("append").parquet(day_path(table_path, day))
         return n
     finally:
+        new.unpersist()
         rows.unpersist()
 
 

@@ -6,9 +6,10 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from market_pulse.schemas import CONTRACTS, SENTIMENT_MINUTES, TICK
+from market_pulse.schemas import CONTRACTS, SENTIMENT_MINUTES, TICK, flat_schema
 from market_pulse.session import new_work_dir
 from market_pulse.sources import files as FL
 from market_pulse.sources import store as ST
@@ -64,6 +65,66 @@ def test_landed_json_with_corrupt_lines(spark):
     assert all(r["id"] is None for r in back if r["corrupt_record"] is not None)
 
 
+def test_each_landed_value_is_one_line_and_only_objects_are_parsed(spark):
+    root = new_work_dir(spark, "json-test")
+    # Made-up values: arrays, a mistyped field, line breaks between tokens and in a broken value.
+    lines = ['[{"id":"B"},{"id":"C"}]', '{"id":"F","price":"x"}', '{"id":\n"G",\r\n"price":2}', 'broken\nvalue', '3']
+    FL.land_lines(spark.createDataFrame([(v, dt.date(2024, 3, 10)) for v in lines], "value string, arrival_day date"), root)
+    back = {(r.id, r.price, r.corrupt_record) for r in FL.read_landed_json(spark, root, "2024-03-10", TICK).collect()}
+    assert back == {(None, None, lines[0]), ("F", None, None), ("G", 2.0, None), (None, None, "broken value"), (None, None, "3")}
+
+
+def test_key_index_leaves_out_days_that_cannot_hold_a_key(spark):
+    path = f"{new_work_dir(spark, 'index-test')}/details"
+    schema = flat_schema("ticker string, tweet_id bigint")
+
+    def append(day: str, *ids: int | None) -> int:
+        rows = spark.createDataFrame([("ORBQ", i) for i in ids], schema)
+        return ST.append_new(spark, rows, path, ["ticker", "tweet_id"], day, schema, ranged="tweet_id")
+
+    assert [append("2024-03-04", 1, 5), append("2024-03-05", 10, 14), append("2024-03-06", 20, 24)] == [2, 2, 2]
+    assert ST.days_with_keys(spark, path, 11, 19) == ["2024-03-05"]
+    # A post that comes again on a later day, one before all ranges, and one without an id (stored once).
+    assert append("2024-03-07", 5, 30, 0, None) == 3
+    assert append("2024-03-08", 5, 10, 24, 30, None) == 0
+    # Days that were stored without the index are always read.
+    spark.createDataFrame([("ORBQ", 100)], schema).write.parquet(ST.day_path(path, "2024-03-09"))
+    assert ST.days_with_keys(spark, path, 21, 22) == ["2024-03-06", "2024-03-07", "2024-03-09"]
+    assert append("2024-03-10", 100, 101) == 1
+
+
+def test_a_failed_check_stages_and_appends_nothing(spark, sf001, monkeypatch):
+    from market_pulse.plans import jobs, pipeline
+    from market_pulse.plans import nightly as N
+    from market_pulse.sources.tables import read_table
+    day, root = dt.date(2024, 3, 7), new_work_dir(spark, "gate-test")
+    right = N.tweets_table
+    monkeypatch.setattr(N, "tweets_table", lambda posts, *more: right(posts, *more).unionByName(right(posts, *more)))
+    with pytest.raises(ValueError, match="tweets:unique"):
+        jobs.staging_load(spark, sf001, day, staging=f"{root}/staging")
+    assert not ST.exists(spark, f"{root}/staging")
+
+    class Model:
+        """Calls every post neutral."""
+
+        def transform(self, posts, text):
+            return posts.withColumn("predicted", F.lit("neutral"))
+
+    tables = {t: read_table(spark, sf001, t) for t in ("minute_store", "price_store", "tweet_landing", "tick_landing", "watchlist")}
+    pipeline.seed_store(spark, f"{root}/night", tables["minute_store"], tables["price_store"])
+
+    def night():
+        return pipeline.run_night(spark, tables["tweet_landing"], tables["tick_landing"], tables["watchlist"], Model(), f"{root}/night", day)
+
+    with pytest.raises(ValueError, match="tweets:unique"):
+        night()
+    assert not any(ST.exists(spark, f"{root}/night/{name}") for name in ("staging", "author_names", "ticker_tweets"))
+    for name, source in (("sentiment_minutes", "minute_store"), ("price_minutes", "price_store")):
+        assert spark.read.parquet(f"{root}/night/{name}").count() == tables[source].count()
+    monkeypatch.undo()
+    assert night().where("rows > 0").count() == 7
+
+
 def test_replace_day_and_append_are_repeatable(spark):
     path = f"{new_work_dir(spark, 'store-test')}/minutes"
     t = dt.datetime(2024, 3, 5, 15, 0, tzinfo=UTC)

@@ -15,7 +15,9 @@ def con(sf01):
 
 @pytest.mark.parametrize("name", sorted(expected_sql.BY_JOB))
 def test_job_matches_sql(spark, sf01, con, name):
-    actual = spark_rows(getattr(jobs, name)(spark, sf01))
+    # Run for yesterday by default; the statement is about a day of the tables.
+    day = {"day": jobs.DEFAULT_DAY} if name == "daily_run" else {}
+    actual = spark_rows(getattr(jobs, name)(spark, sf01, **day))
     expected = sql_rows(con, expected_sql.BY_JOB[name])
     ok, why = same_rows(actual, expected)
     assert ok, f"{name}: {why}"

@@ -8,8 +8,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from market_pulse.functions import times as TM
+from market_pulse.operators import posts as P
 from market_pulse.operators import reports as R
 from market_pulse.operators import sentiment as M
+from market_pulse.operators import serving as S
 from market_pulse.plans import dashboard, expected_sql, feed_nights, jobs, models
 from market_pulse.plans import nightly as N
 from market_pulse.schemas import PRICE_MINUTES, SENTIMENT_MINUTES, TICK_LANDING
@@ -98,6 +101,31 @@ def test_daily_prices_follow_a_full_order_and_skip_days_without_ticks(spark, wat
     assert [(r.day.day, *r[2:]) for r in found] == [(5, 4.0, 9.0, 3.0, 7.0, None), (8, 10.0, 10.0, 10.0, 10.0, 3.0)]
 
 
+def test_author_reach_is_close_and_ignores_order(spark, sf01):
+    # Made-up posts: 30,000 authors, many of them on both days, and one post without an author.
+    rows = spark.range(60_000).select(
+        (F.col("id") % 30_000).alias("user_id"), F.lit("ORBQ").alias("ticker"),
+        F.when(F.col("id") < 40_000, F.lit(at(5, 15))).otherwise(F.lit(at(9, 15))).alias("tweet_created_at"))
+    rows = rows.unionByName(spark.createDataFrame([(None, "ORBQ", at(20, 15))], rows.schema))
+    found = []
+    for order in (F.col("user_id"), F.xxhash64("user_id")):
+        summaries = S.author_summaries(rows.repartition(5, order).sortWithinPartitions(order))
+        found.append({(r.last_day.day, r.days): r.authors for r in S.author_reach(summaries).collect()})
+        assert S.authors_between(summaries, "2024-03-06", "2024-03-09").first().authors == pytest.approx(20_000, rel=0.05)
+    assert found[0] == found[1]
+    exact = {(5, 7): 30_000, (5, 30): 30_000, (9, 7): 30_000, (9, 30): 30_000, (20, 7): 0, (20, 30): 30_000}
+    assert found[0].keys() == exact.keys() and all(abs(found[0][k] - n) <= max(2, 0.05 * n) for k, n in exact.items())
+
+    posts = P.kept_posts(read_table(spark, sf01, "tweet_landing"), with_text=False).where("tweet_created_at IS NOT NULL")
+    mentions = P.mentions_by_symbol(posts, read_table(spark, sf01, "watchlist")).select(
+        "ticker", "user_id", TM.local_date("tweet_created_at").alias("day")).distinct().collect()
+    reach = dashboard.author_reach(spark, sf01).collect()
+    assert {(r.ticker, r.last_day) for r in reach} == {(m.ticker, m.day) for m in mentions}
+    for r in reach:
+        n = len({m.user_id for m in mentions if m.ticker == r.ticker and 0 <= (r.last_day - m.day).days < r.days} - {None})
+        assert abs(r.authors - n) <= max(2, 0.05 * n)
+
+
 def test_a_backfilled_day_only_matches(spark, sf01):
     day = dt.date(2024, 3, 5)
     audit = dashboard.audit_stored_minutes(spark, sf01, stored_counts=jobs.backfill_day(spark, sf01, day, runs=1))
