@@ -34,6 +34,8 @@ BAND = 1.5
 BELOW = 0x5851F42D4C957F2D
 #: Shingles that one task compares at once.
 BLOCK_SHINGLES = 2_000_000
+#: Shingles that one task counts at once.
+COUNTED_SHINGLES = 1_000_000
 
 
 def signatures(members: np.ndarray, percent: int = 80) -> list[np.ndarray]:
@@ -171,9 +173,11 @@ def possible_partners(docs: DataFrame, text: str, groups: DataFrame, percent: in
     Sets with fewer can't have a link.  The shingles are counted by ranges of their
     hashes, so that each travels once; of those that many sets of a batch
     hold, two copies are enough.  Equal slots of different shingles can only
-    keep a set too many.
+    keep a set too many.  What a batch has for a range, and what a range found, travels as a few packed
+    rows: (keys, how many slots follow for each, slots), all as bytes.
     """
-    ranges = 1 + (groups.agg(F.sum("size")).first()[0] or 0) // BLOCK_SHINGLES
+    n_shingles = groups.agg(F.sum("size")).first()[0] or 0
+    ranges, buckets = 1 + n_shingles // COUNTED_SHINGLES, 1 + n_shingles // (16 * COUNTED_SHINGLES)
     candidates = docs.sparkSession.sparkContext.broadcast(bit_filter(groups, "key"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,26 +202,40 @@ def possible_partners(docs: DataFrame, text: str, groups: DataFrame, percent: in
             order = np.lexsort((owner, part))
             part, owner, slot = part[order], owner[order], shingle[order].astype("<u4")
             first = np.flatnonzero(np.r_[True, (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])])
-            keys = np.array(keys, np.int64)
+            # One row for each range: its sets' keys and slots.  The sure ones join the first range.
+            keys, lengths = np.array(keys, np.int64), np.diff(np.r_[first, len(slot)])
+            new = np.flatnonzero(np.r_[True, part[first][1:] != part[first][:-1]]) if len(first) else np.zeros(0, int)
+            held = np.split(keys[owner[first]], new[1:]) if len(new) else []
             yield pa.record_batch({
-                "part": pa.array(np.r_[part[first], keys % ranges]), "key": pa.array(np.r_[keys[owner[first]], keys]),
-                "sure": pa.array(np.r_[np.zeros(len(first), np.int64), sure]),
-                "slots": pa.array([x.tobytes() for x in np.split(slot, first[1:])] + [b""] * len(keys), pa.binary())})
+                "part": pa.array(np.r_[part[first][new], keys[:1] % ranges]),
+                "keys": pa.array([x.tobytes() for x in held] + [keys.tobytes()], pa.binary()),
+                "lengths": pa.array([x.astype("<i4").tobytes() for x in np.split(lengths, new[1:])[:len(new)]] + [bytes(4 * len(keys))], pa.binary()),
+                "slots": pa.array([x.tobytes() for x in np.split(slot, first[new[1:]])[:len(new)]] + [b""], pa.binary()),
+                "sure": pa.array([b""] * len(new) + [sure.astype("<i8").tobytes()], pa.binary())})
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, which = np.unique(rows["key"].to_numpy(), return_inverse=True)
-        slots = np.frombuffer(b"".join(rows["slots"]), "<u4").astype(np.uint64)
-        owner = np.repeat(which, rows["slots"].str.len() // 4).astype(np.uint64)
-        held = np.unique(slots << np.uint64(32) | owner)
+        sure = np.concatenate([np.frombuffer(s or bytes(len(k)), "<i8") for k, s in zip(rows["keys"], rows["sure"])])
+        keys, which = np.unique(np.frombuffer(b"".join(rows["keys"]), np.int64), return_inverse=True)
+        owner = np.repeat(which, np.frombuffer(b"".join(rows["lengths"]), "<i4")).astype(np.uint64)
+        held = np.frombuffer(b"".join(rows["slots"]), "<u4").astype(np.uint64) << np.uint64(32)
+        held |= owner
+        held = np.unique(held)
         slot, owner = held >> np.uint64(32), (held & np.uint64(0xFFFFFFFF)).astype(int)
         same = slot[1:] == slot[:-1]
         shared = (np.r_[False, same] | np.r_[same, False])[:len(slot)]
-        total = np.bincount(owner[shared], minlength=len(keys)) + np.bincount(which, rows["sure"], len(keys)).astype(int)
-        return pd.DataFrame({"key": keys, "shared": total})
-
-    shared = (docs.select(text).mapInArrow(deal, "part bigint, key bigint, sure bigint, slots binary")
-              .groupBy("part").applyInPandas(count, "key bigint, shared bigint")
-              .groupBy("key").agg(F.sum("shared").alias("shared")))
+        total = np.bincount(owner[shared], minlength=len(keys)) + np.bincount(which, sure, len(keys)).astype(int)
+        found = [np.flatnonzero(keys % buckets == bucket) for bucket in range(buckets)]
+        return pd.DataFrame({"bucket": range(buckets), "keys": [keys[i].tobytes() for i in found],
+                             "shared": [total[i].tobytes() for i in found]})
+
+    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+        keys, which = np.unique(np.frombuffer(b"".join(rows["keys"]), np.int64), return_inverse=True)
+        shared = np.frombuffer(b"".join(rows["shared"]), np.int64)
+        return pd.DataFrame({"key": keys, "shared": np.bincount(which, shared, len(keys)).astype(int)})
+
+    shared = (docs.select(text).mapInArrow(deal, "part bigint, keys binary, lengths binary, slots binary, sure binary")
+              .groupBy("part").applyInPandas(count, "bucket bigint, keys binary, shared binary")
+              .groupBy("bucket").applyInPandas(add_up, "key bigint, shared bigint"))
     return groups.join(shared, "key").filter(100 * F.col("shared") >= percent * F.col("size")).drop("shared")
 
 
