@@ -167,7 +167,13 @@ def candidate_links(signed: DataFrame) -> DataFrame:
             .mapInArrow(pair, "a bigint, b bigint"))
 
 
-def possible_partners(docs: DataFrame, text: str, groups: DataFrame, percent: int) -> DataFrame:
+def rows_in(groups: DataFrame, sets: DataFrame) -> np.ndarray:
+    """A filter of the hashed ids of texts whose sets are in ``groups``, so that other texts need no hashing again."""
+    found = sets.join(groups.select("key").distinct(), "key", "left_semi")
+    return bit_filter(found.select(F.xxhash64("id").alias("row")), "row")
+
+
+def possible_partners(docs: DataFrame, id: str, text: str, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The rows of ``groups`` whose sets have at least ``percent`` of their shingles in other sets of ``groups`` too.
 
     Sets with fewer can't have a link.  The shingles are counted by ranges of their
@@ -178,15 +184,15 @@ def possible_partners(docs: DataFrame, text: str, groups: DataFrame, percent: in
     """
     n_shingles = groups.agg(F.sum("size")).first()[0] or 0
     ranges, buckets = 1 + n_shingles // COUNTED_SHINGLES, 1 + n_shingles // (16 * COUNTED_SHINGLES)
-    candidates = docs.sparkSession.sparkContext.broadcast(bit_filter(groups, "key"))
+    candidates = docs.sparkSession.sparkContext.broadcast(rows_in(groups, sets))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers, known = Powers(), set()
         for batch in in_slices(batches):
             keys, sets = [], []
-            for t in texts(batch, 0):
-                members = shingles(t, powers)
-                if len(members) and (key := set_key(members)) not in known and maybe_in(candidates.value, key):
+            for t, row in zip(texts(batch, 0), batch.column(1).to_pylist()):
+                members = shingles(t, powers) if maybe_in(candidates.value, row) else ()
+                if len(members) and (key := set_key(members)) not in known:
                     known.add(key)
                     keys.append(key)
                     sets.append(members)
@@ -233,22 +239,23 @@ def possible_partners(docs: DataFrame, text: str, groups: DataFrame, percent: in
         shared = np.frombuffer(b"".join(rows["shared"]), np.int64)
         return pd.DataFrame({"key": keys, "shared": np.bincount(which, shared, len(keys)).astype(int)})
 
-    shared = (docs.select(text).mapInArrow(deal, "part bigint, keys binary, lengths binary, slots binary, sure binary")
+    shared = (docs.select(text, F.xxhash64(id)).mapInArrow(deal, "part bigint, keys binary, lengths binary, slots binary, sure binary")
               .groupBy("part").applyInPandas(count, "bucket bigint, keys binary, shared binary")
               .groupBy("bucket").applyInPandas(add_up, "key bigint, shared bigint"))
     return groups.join(shared, "key").filter(100 * F.col("shared") >= percent * F.col("size")).drop("shared")
 
 
-def gathered_sets(docs: DataFrame, text: str, groups: DataFrame) -> DataFrame:
+def gathered_sets(docs: DataFrame, id: str, text: str, groups: DataFrame, sets: DataFrame) -> DataFrame:
     """(node, key, members) of every text's set for each of its nodes in ``groups``, and a few others."""
     candidates = docs.sparkSession.sparkContext.broadcast(bit_filter(groups, "node"))
+    rows = docs.sparkSession.sparkContext.broadcast(rows_in(groups, sets))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers, known = Powers(), set()
         for batch in in_slices(batches):
             nodes, keys, sets = [], [], []
-            for t in texts(batch, 0):
-                members = shingles(t, powers)
+            for t, row in zip(texts(batch, 0), batch.column(1).to_pylist()):
+                members = shingles(t, powers) if maybe_in(rows.value, row) else ()
                 if len(members) and (key := set_key(members)) not in known:
                     known.add(key)
                     for node in (key, key ^ BELOW):
@@ -259,7 +266,7 @@ def gathered_sets(docs: DataFrame, text: str, groups: DataFrame) -> DataFrame:
             yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "key": pa.array(keys, pa.int64()),
                                    "members": pa.array(sets, pa.binary())})
 
-    return docs.select(text).mapInArrow(gather, "node bigint, key bigint, members binary")
+    return docs.select(text, F.xxhash64(id)).mapInArrow(gather, "node bigint, key bigint, members binary")
 
 
 def exact_links(gathered: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
@@ -320,8 +327,8 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
     sizes = sets.dropna(subset="key").groupBy("key").agg(F.first("size").alias("size"))
     nodes = sizes.select(F.explode(F.array("key", F.col("key").bitwiseXOR(F.lit(BELOW)))).alias("node"), "key", "size")
     groups = stored(components(candidate_links(signed_sets(docs, text, percent))).join(nodes, "node"), "groups")
-    groups = stored(possible_partners(docs, text, groups, percent), "partners")
-    linked = components(exact_links(gathered_sets(docs, text, groups), groups, percent))
+    groups = stored(possible_partners(docs, id, text, groups, sets, percent), "partners")
+    linked = components(exact_links(gathered_sets(docs, id, text, groups, sets), groups, percent))
 
     # Sets without links stand for themselves.
     named = sets.join(linked, sets["key"] == linked["node"], "left").select(
