@@ -86,6 +86,8 @@ def numbered(df: DataFrame, groups: list[str], order: list[Column], position: st
 #: Bits of a filter that tasks hold: 16 MB, whatever the input.  The fuller it gets, the more keys are
 #: suspects that the exact step after it clears, so the size affects speed only.
 FILTER_BITS = 1 << 27
+#: Keys that a task holds while it counts them.
+COUNTED_KEYS = 1 << 22
 
 
 def bit_filter(keys: DataFrame, key: str, bits: int = FILTER_BITS) -> np.ndarray:
@@ -117,17 +119,24 @@ def seen_twice(keys: DataFrame, key: str, bits: int = FILTER_BITS) -> np.ndarray
     segment = 1 << 17
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [np.zeros(0, np.uint64)]
-        found += [batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64) % np.uint64(bits) for batch in batches]
-        slot, times = np.unique(np.concatenate(found), return_counts=True)
+        held, n = [], 0
+        for batch in batches:
+            held.append(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64) % np.uint64(bits))
+            n += len(held[-1])
+            if n >= COUNTED_KEYS:
+                yield counted(np.concatenate(held))
+                held, n = [], 0
+        if n:
+            yield counted(np.concatenate(held))
+
+    def counted(slots: np.ndarray) -> pa.RecordBatch:
+        slot, times = np.unique(slots, return_counts=True)
         part = (slot // segment).astype(np.int32)
         cuts = np.flatnonzero(np.diff(part)) + 1
-        inside = (slot % segment).astype("<u4")
-        if len(slot):
-            halves = list(zip(np.split(inside, cuts), np.split(times, cuts)))
-            yield pa.record_batch({"part": pa.array(part[np.r_[0, cuts]]),
-                                   "once": pa.array([x.tobytes() for x, _ in halves], pa.binary()),
-                                   "twice": pa.array([x[n > 1].tobytes() for x, n in halves], pa.binary())})
+        halves = list(zip(np.split((slot % segment).astype("<u4"), cuts), np.split(times, cuts)))
+        return pa.record_batch({"part": pa.array(part[np.r_[0, cuts]]),
+                                "once": pa.array([x.tobytes() for x, _ in halves], pa.binary()),
+                                "twice": pa.array([x[n > 1].tobytes() for x, n in halves], pa.binary())})
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         once, twice = np.zeros(segment, bool), np.zeros(segment, bool)

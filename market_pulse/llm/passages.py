@@ -33,17 +33,21 @@ WORDS, APART, SHINGLE = 30, 20, 5
 #: Four bands of two values find 98 of 100 pairs with a similarity of 0.8, and all equal ones.  An edited
 #: line has no neighbours that overlap it and could be found instead, so it gets eight: 9997 of 10000.
 BANDS, LINE_BANDS, ROWS = 4, 8, 2
+#: Hashes that a task computes at once for one text.
+HELD_HASHES = 1 << 20
 #: Levels of a shared stretch: words next to a first copy, a later copy, and a first copy.
 BESIDE, AGAIN, FIRST = 1, 2, 3
 RESULT = ("start", "end", "component", "removed")
-AROUND = ("key", "start", "step", "words", "reach")
+LISTS = ("key", "start", "end", "size", "window", "signature")
+AROUND = ("key", "start", "way", "words", "reach")
 
 
 class Paragraphs(NamedTuple):
     """A text's paragraphs: ``windows`` windows, then its lines.  Positions are bytes."""
 
-    members: np.ndarray  #: the shingle hashes of all paragraphs, one after the other
-    first: np.ndarray  #: where each paragraph's begin
+    hashes: np.ndarray  #: the text's shingles in order, then those of lines with fewer words than a shingle
+    first: np.ndarray  #: where each paragraph's shingles begin
+    size: np.ndarray  #: how many it has
     key: np.ndarray
     start: np.ndarray
     end: np.ndarray
@@ -54,7 +58,7 @@ def paragraphs(text: bytes, powers: Powers) -> Paragraphs:
     word, start, end = word_shingles(text, powers, 1)
     n = len(word)
     if not n:
-        return Paragraphs(np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 4, 0)
+        return Paragraphs(np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 5, 0)
     hashes = np.zeros(max(n - SHINGLE + 1, 0), np.uint64)
     for j in range(SHINGLE):
         hashes = mix(hashes + word[j:j + len(hashes)])
@@ -70,53 +74,79 @@ def paragraphs(text: bytes, powers: Powers) -> Paragraphs:
     # A line with fewer words than a shingle is one shingle.
     short = count < SHINGLE
     whole = np.zeros(short.sum(), np.uint64)
-    for j in range(SHINGLE - 1):
-        longer = count[short] > j
-        whole[longer] = mix(whole[longer] + word[opens[short][longer] + j])
+    if len(whole):
+        for j in range(SHINGLE - 1):
+            longer = count[short] > j
+            whole[longer] = mix(whole[longer] + word[opens[short][longer] + j])
 
-    begin = np.r_[marks, np.where(short, len(hashes) + np.cumsum(short) - 1, opens)]
+    first = np.r_[marks, np.where(short, len(hashes) + np.cumsum(short) - 1, opens)]
     size = np.r_[np.full(len(marks), WORDS - SHINGLE + 1), np.where(short, 1, count - SHINGLE + 1)]
-    first = np.cumsum(size) - size
-    members = np.r_[hashes, whole][np.arange(size.sum()) + np.repeat(begin - first, size)]
-    return Paragraphs(members, first, mix(np.add.reduceat(mix(members), first)).view(np.int64),
+    hashes = np.r_[hashes, whole]
+    total = np.r_[np.zeros(1, np.uint64), np.cumsum(mix(hashes))]
+    return Paragraphs(hashes, first, size, mix(total[first + size] - total[first]).view(np.int64),
                       np.r_[start[marks], start[opens]], np.r_[end[marks + WORDS - 1], end[opens + count - 1]], len(marks))
 
 
-def surroundings(text: bytes, powers: Powers, wanted: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, ...]:
-    """The columns ``AROUND``: for wanted windows, what stands up to APART - 1 words before and after them.
+def surroundings(text: bytes, powers: Powers, wanted: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The columns ``AROUND``: what stands up to APART - 1 words before (``way`` -1) or after (1) the wanted windows.
 
-    ``words`` is a hash of all words from the window to the one ``step`` words
-    away (before it when negative); ``reach`` is that word's far end.
+    ``wanted`` gets a window's key, changed by the way.  ``words`` holds, step by step, a hash of all words
+    from the window to the one that many words away, ``reach`` that word's far end.
     """
     found = paragraphs(text, powers)
-    hit = np.flatnonzero(wanted(found.key[:found.windows]))
-    if not len(hit):
-        return tuple(np.zeros(0, np.int64) for _ in AROUND)
     word, start, end = word_shingles(text, powers, 1)
-    mark = np.searchsorted(start, found.start[hit])
-    rows = []
-    for way, edge, far in ((-1, mark, start), (1, mark + WORDS - 1, end)):
-        total = np.zeros(len(hit), np.uint64)
-        for step in range(way, way * APART, way):
-            inside = np.flatnonzero((edge + step >= 0) & (edge + step < len(word)))
-            at = edge[inside] + step
-            total[inside] = mix(total[inside] + word[at])
-            rows.append((found.key[hit][inside], found.start[hit][inside], np.full(len(inside), step),
-                         total[inside].view(np.int64), far[at]))
-    return tuple(np.concatenate(x) for x in zip(*rows))
-
-
-def bands(found: Paragraphs) -> tuple[np.ndarray, np.ndarray]:
-    """(signature, place of the paragraph) for each paragraph and band."""
-    signatures, places = [], []
-    for i in range(LINE_BANDS):
-        skipped = 0 if i < BANDS else found.windows
-        first = found.first[skipped:]
-        one, two = (np.minimum.reduceat(mix(found.members[first[0]:] + np.uint64(0x9E3779B9 * (i * ROWS + j + 1))),
-                                        first - first[0]) for j in range(ROWS))
-        signatures.append(mix(mix(one + np.uint64(i)) + two))
-        places.append(np.arange(skipped, len(found.first)))
-    return np.concatenate(signatures), np.concatenate(places)
+    for way, far in ((-1, start), (1, end)):
+        hit = np.flatnonzero(wanted(found.key[:found.windows] ^ way))
+        edge = np.searchsorted(start, found.start[hit]) + (WORDS - 1 if way > 0 else 0)
+        at = edge[:, None] + way * np.arange(1, APART)
+        inside = (at >= 0) & (at < len(word))
+        hit, at, inside = (x[inside.any(1)] for x in (hit, at, inside))
+        if len(hit):
+            at = np.where(inside, at, 0)
+            total = np.zeros(at.shape, np.uint64)
+            for step in range(APART - 1):
+                total[:, step] = mix((total[:, step - 1] if step else np.uint64(0)) + word[at[:, step]])
+            cuts = pa.array(np.r_[0, np.cumsum(inside.sum(1))].astype(np.int32))
+            yield pa.record_batch([pa.array(found.key[hit]), pa.array(found.start[hit]), pa.array(np.full(len(hit), way)),
+                                   pa.ListArray.from_arrays(cuts, pa.array(total[inside].view(np.int64))),
+                                   pa.ListArray.from_arrays(cuts, pa.array(far[at][inside]))], names=list(AROUND))
+
+
+def signatures(found: Paragraphs) -> np.ndarray:
+    """BANDS signatures for each window, then LINE_BANDS for each line."""
+    seeds = np.array([0x9E3779B9 * (i + 1) for i in range(LINE_BANDS * ROWS)], np.uint64)[:, None]
+    padded = np.r_[found.hashes, np.zeros(1, np.uint64)]
+    # Every second stretch lies between two paragraphs and is left out.
+    cuts = np.stack([found.first, found.first + found.size], 1)
+    windows, lines = cuts[:found.windows].ravel(), cuts[found.windows:].ravel()
+    low_windows, low_lines = [np.zeros((0, found.windows), np.uint64)], []
+    at_once = ROWS * max(1, HELD_HASHES // (ROWS * len(padded)))
+    for i in range(0, len(seeds), at_once):
+        hashed = mix(padded + seeds[i:i + at_once])
+        low_lines.append(np.minimum.reduceat(hashed, lines, axis=1)[:, ::2])
+        if found.windows and i < BANDS * ROWS:
+            low_windows.append(np.minimum.reduceat(hashed[:BANDS * ROWS - i], windows, axis=1)[:, ::2])
+    signed = []
+    for low in (np.concatenate(low_windows), np.concatenate(low_lines)):
+        band = np.arange(len(low) // ROWS, dtype=np.uint64)[:, None]
+        signed.append(mix(mix(low[::ROWS] + band) + low[1::ROWS]).T.ravel())
+    return np.concatenate(signed)
+
+
+def hits(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which keys a filter of ``bit_filter`` or ``seen_twice`` may hold."""
+    slot = keys.view(np.uint64) % np.uint64(len(bits) * 8)
+    return (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def rows_among(batch: pa.RecordBatch, bits: np.ndarray) -> pa.RecordBatch:
+    """The rows whose last column, a hashed id, a filter may hold."""
+    return batch.filter(pa.array(hits(bits, batch.columns[-1].to_numpy(zero_copy_only=False))))
+
+
+def one_list(values: np.ndarray) -> pa.ListArray:
+    """An Arrow column of one row that holds all values."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values))
 
 
 def merged(start: np.ndarray, end: np.ndarray, component: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -161,73 +191,85 @@ def shared_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", per
     docs = docs.filter(F.col(id).isNotNull()).select(F.col(id).alias("id"), F.col(text).alias("text"))
     spark = docs.sparkSession
 
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
         for batch in in_slices(batches):
-            # Each document once: copies inside one don't count.
-            yield pa.record_batch({"key": pa.array(np.concatenate(
-                [np.zeros(0, np.int64), *[np.unique(paragraphs(t, powers).key) for t in texts(batch, 0)]]))})
-
-    def band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers = Powers()
-        for batch in in_slices(batches):
-            for t in texts(batch, 0):
+            for i, t in zip(batch.column(0), texts(batch, 1)):
                 found = paragraphs(t, powers)
                 if len(found.key):
-                    signature, place = bands(found)
-                    size = np.diff(np.r_[found.first, len(found.members)])
-                    yield pa.record_batch({"signature": pa.array(signature.view(np.int64)),
-                                           "key": pa.array(found.key[place]), "size": pa.array(size[place])})
-
-    equal = spark.sparkContext.broadcast(seen_twice(docs.select("text").mapInArrow(name, "key bigint"), "key"))
-    signed = docs.select("text").mapInArrow(band, "signature bigint, key bigint, size bigint")
-    collided = spark.sparkContext.broadcast(seen_twice(signed, "signature"))
-
-    def hits(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        slot = keys.view(np.uint64) % np.uint64(len(bits) * 8)
-        return (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                    window = np.arange(len(found.key)) < found.windows
+                    lists = (found.key, found.start, found.end, found.size, window, signatures(found).view(np.int64))
+                    yield pa.record_batch([pa.array([i.as_py()], batch.column(0).type), *map(one_list, lists)],
+                                          names=["id", *LISTS])
+
+    # One row for each text, with a list for each property of its paragraphs.
+    schema = T.StructType([docs.schema["id"], *[T.StructField(x, T.ArrayType(T.BooleanType() if x == "window" else T.LongType()))
+                                                for x in LISTS]])
+    parts = stored(docs.mapInArrow(cut, schema), "texts")
+    # Each text counts once, as its own overlapping windows are alike.
+    equal, collided = (spark.sparkContext.broadcast(seen_twice(parts.select(F.explode(F.array_distinct(x)).alias(x)), x))
+                       for x in ("key", "signature"))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(hits(collided.value, batch.column(0).to_numpy(zero_copy_only=False))))
-
-    alike = stored(signed.mapInArrow(suspects, signed.schema).distinct(), "suspects")
+        for batch in in_slices(batches):
+            text = batch.column(3).value_parent_indices().to_numpy()
+            key, size, window, signature = (c.flatten().to_numpy(zero_copy_only=False) for c in batch.columns)
+            owner = np.repeat(np.arange(len(key)), np.where(window, BANDS, LINE_BANDS))
+            hit = np.flatnonzero(hits(collided.value, signature))
+            if len(hit):
+                hit = hit[np.lexsort((signature[hit], text[hit]))]
+                signature, text, key, size = signature[hit], text[hit], key[owner[hit]], size[owner[hit]]
+                first = np.flatnonzero(np.r_[True, (signature[1:] != signature[:-1]) | (text[1:] != text[:-1])])
+                keys = np.repeat(np.add.reduceat(mix(key.view(np.uint64)), first), np.diff(np.r_[first, len(key)]))
+                yield pa.record_batch({"signature": pa.array(signature), "keys": pa.array(keys.view(np.int64)),
+                                       "key": pa.array(key), "size": pa.array(size)})
+
+    alike = stored(parts.select("key", "size", "window", "signature")
+                   .mapInArrow(suspects, "signature bigint, keys bigint, key bigint, size bigint").distinct(), "suspects")
+    # ``keys`` stands for all paragraphs of a text with that signature.  Where all texts have the same ones, they are copies.
+    differ = alike.groupBy("signature").agg(F.min("keys").alias("low"), F.max("keys").alias("high")).filter("low != high")
+    alike = stored(alike.join(differ, "signature", "left_semi").select("signature", "key", "size").distinct(), "candidates")
     sizes = alike.groupBy(F.col("key").alias("node")).agg(F.max("size").alias("size"))
     groups = stored(components(candidate_links(alike.select("signature", "key"))).join(sizes, "node"), "groups")
-    near = spark.sparkContext.broadcast(bit_filter(groups, "node"))
+    # One text for each candidate is enough to take its shingles from.
+    holders = (parts.select("id", F.explode("key").alias("node")).join(groups.select("node"), "node")
+               .groupBy("node").agg(F.min("id").alias("id")))
+    holders = stored(holders.select("node", F.xxhash64("id").alias("row")), "holders")
+    holding = spark.sparkContext.broadcast(bit_filter(holders, "row"))
+    chosen = spark.sparkContext.broadcast(bit_filter(holders.select(F.col("row").bitwiseXOR(F.col("node")).alias("pair")), "pair"))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers, known = Powers(), set()
         for batch in in_slices(batches):
             keys, sets = [], []
-            for t in texts(batch, 0):
+            batch = rows_among(batch, holding.value)
+            for t, row in zip(texts(batch, 0), batch.column(1).to_pylist()):
                 found = paragraphs(t, powers)
-                ends = np.r_[found.first[1:], len(found.members)]
-                for i in np.flatnonzero(hits(near.value, found.key)).tolist():
+                for i in np.flatnonzero(hits(chosen.value, found.key ^ row)).tolist():
                     if (k := int(found.key[i])) not in known:
                         known.add(k)
                         keys.append(k)
-                        sets.append(np.unique(found.members[found.first[i]:ends[i]]).tobytes())
+                        sets.append(np.unique(found.hashes[found.first[i]:found.first[i] + found.size[i]]).tobytes())
             yield pa.record_batch({"key": pa.array(keys, pa.int64()), "members": pa.array(sets, pa.binary())})
 
-    gathered = docs.select("text").mapInArrow(gather, "key bigint, members binary").withColumn("node", F.col("key"))
-    linked = components(exact_links(gathered, groups, percent))
+    gathered = (docs.select("text", F.xxhash64("id")).mapInArrow(gather, "key bigint, members binary")
+                .withColumn("node", F.col("key")))
+    linked = stored(components(exact_links(gathered, groups, percent)), "linked")
+    similar = spark.sparkContext.broadcast(bit_filter(linked, "node"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers = Powers()
         for batch in in_slices(batches):
-            for i, t in zip(batch.column(0), texts(batch, 1)):
-                _, _, key, start, end, windows = paragraphs(t, powers)
-                hit = np.flatnonzero(hits(equal.value, key) | hits(near.value, key))
-                window = pa.array(hit < windows)
-                if len(hit):
-                    yield pa.record_batch([pa.array([i.as_py()] * len(hit), batch.column(0).type), pa.array(key[hit]),
-                                           pa.array(start[hit]), pa.array(end[hit]), window],
-                                          names=["id", "key", "start", "end", "window"])
+            owner = batch.column(1).value_parent_indices()
+            key, start, end, window = (c.flatten() for c in batch.columns[1:])
+            known = key.to_numpy(zero_copy_only=False)
+            hit = pa.array(np.flatnonzero(hits(equal.value, known) | hits(similar.value, known)))
+            yield pa.record_batch([batch.column(0).take(owner.take(hit)), *[c.take(hit) for c in (key, start, end, window)]],
+                                  names=["id", "key", "start", "end", "window"])
 
     schema = T.StructType([docs.schema["id"], *[T.StructField(x, T.LongType()) for x in ("key", "start", "end")],
                            T.StructField("window", T.BooleanType())])
-    found = docs.mapInArrow(place, schema).join(linked, F.col("key") == F.col("node"), "left").select(
+    found = parts.select("id", "key", "start", "end", "window").mapInArrow(place, schema)
+    found = found.join(linked, F.col("key") == F.col("node"), "left").select(
         "id", "key", "start", "end", "window", F.coalesce("component", "key").alias("component"))
     found = stored(found, "paragraphs")
     first = stored(found.groupBy("component").agg(F.min(F.struct("id", "start")).alias("first"), F.max("id").alias("last"))
@@ -241,26 +283,38 @@ def shared_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", per
         "id", "start", "end", "component", "level",
         F.coalesce(F.lag("end").over(by_place) < F.col("start"), F.lit(True)).alias("opens"),
         F.coalesce(F.lead("start").over(by_place) > F.col("end"), F.lit(True)).alias("closes")).filter("opens or closes"), "edges")
-    wanted = stored(found.filter("window").join(edges.select("component").distinct(), "component", "left_semi")
-                    .select("key", "component").distinct(), "wanted")
-    beside = spark.sparkContext.broadcast(bit_filter(wanted, "key"))
+    ways = F.filter(F.array(F.when(F.col("opens"), -1), F.when(F.col("closes"), 1)).cast("array<bigint>"), lambda way: way.isNotNull())
+    sides = edges.select("component", F.explode(ways).alias("way")).distinct()
+    wanted = stored(found.filter("window").join(sides, "component").select("key", "component", "way").distinct(), "wanted")
+    beside = spark.sparkContext.broadcast(bit_filter(wanted.select(F.col("key").bitwiseXOR(F.col("way")).alias("side")), "side"))
+    quoting = spark.sparkContext.broadcast(bit_filter(
+        found.join(wanted.select("key"), "key", "left_semi").select(F.xxhash64("id").alias("row")), "row"))
 
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
         for batch in in_slices(batches):
+            batch = rows_among(batch, quoting.value)
             for i, t in zip(batch.column(0), texts(batch, 1)):
-                near_by = surroundings(t, powers, lambda key: hits(beside.value, key))
-                if len(near_by[0]):
-                    yield pa.record_batch([pa.array([i.as_py()] * len(near_by[0]), batch.column(0).type),
-                                           *map(pa.array, near_by)], names=["id", *AROUND])
-
-    schema = T.StructType([docs.schema["id"], *[T.StructField(x, T.LongType()) for x in AROUND]])
-    around = stored(docs.mapInArrow(surround, schema).join(wanted, "key").drop("key"), "surroundings")
-    holders = around.groupBy("component", "step", "words").agg(
+                for found in surroundings(t, powers, lambda side: hits(beside.value, side)):
+                    yield pa.record_batch([pa.array([i.as_py()] * found.num_rows, batch.column(0).type), *found.columns],
+                                          names=["id", *AROUND])
+
+    schema = T.StructType([docs.schema["id"], *[T.StructField(x, T.LongType()) for x in AROUND[:3]],
+                           *[T.StructField(x, T.ArrayType(T.LongType())) for x in AROUND[3:]]])
+    around = stored(docs.withColumn("row", F.xxhash64("id")).mapInArrow(surround, schema)
+                    .join(wanted, ["key", "way"]).drop("key"), "surroundings")
+
+    def by_step(rows: DataFrame) -> DataFrame:
+        """A row for each step away from a window."""
+        return rows.select("*", F.posexplode(F.arrays_zip("words", "reach")).alias("step", "at")).select(
+            *[c for c in rows.columns if c not in ("words", "reach")], "step", "at.words", "at.reach")
+
+    holders = by_step(around).groupBy("component", "way", "step", "words").agg(
         F.min(F.struct("id", "start")).alias("first"), F.max(F.struct("id", "start")).alias("last")).filter("first != last")
-    after = F.col("step") > 0
-    more = (around.join(edges, ["component", "id", "start"]).filter(F.when(after, F.col("closes")).otherwise(F.col("opens")))
-            .join(holders, ["component", "step", "words"])
+    after = F.col("way") > 0
+    more = (by_step(around.join(edges, ["component", "id", "start"])
+                    .filter(F.when(after, F.col("closes")).otherwise(F.col("opens"))))
+            .join(holders, ["component", "way", "step", "words"])
             .filter(F.when(F.col("level") == AGAIN, F.col("first") < F.struct("id", "start"))
                     .otherwise(F.col("first.id") != F.col("last.id")))
             .select("id", F.when(after, F.col("end")).otherwise(F.col("reach")).alias("start"),
