@@ -66,3 +66,26 @@ def audit_minutes(stored_counts: DataFrame, counts: DataFrame, stored_prices: Da
     same_price = F.abs(F.col("stored.price") - F.col("computed.price")) <= PRICE_TOLERANCE
     return (reconcile(stored_counts, counts, same_counts, "minute_store", zone)
             .unionByName(reconcile(stored_prices, prices, same_price, "price_store", zone)))
+
+
+def trending_terms(mentions: DataFrame, zone: str = DEFAULT_ZONE, most: int = 10, growth: int = 3) -> DataFrame:
+    """The commonest terms per ticker and day that were much rarer on the ticker's earlier days.
+
+    ``mentions`` has a row per post and ticker with ``ticker``, ``tweet_created_at`` and ``terms``.  A term trends
+    when at least two posts hold it and its share of the day's posts is at least ``growth`` times its share of all
+    earlier posts.  A ticker's first day has nothing to compare with and gives no rows.
+    """
+    rows = mentions.select("ticker", TM.local_date("tweet_created_at", zone).alias("day"), "terms")
+    earlier = lambda *keys: Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    totals = (rows.groupBy("ticker", "day").agg(F.count(F.lit(1)).alias("all"))
+              .withColumn("all_earlier", F.sum("all").over(earlier("ticker"))).where("all_earlier > 0"))
+    # A window over one ticker and term holds a row per day at most.
+    counts = (rows.select("ticker", "day", F.explode(F.array_distinct("terms")).alias("term"))
+              .groupBy("ticker", "term", "day").agg(F.count(F.lit(1)).alias("posts"))
+              .withColumn("earlier_posts", F.coalesce(F.sum("posts").over(earlier("ticker", "term")), F.lit(0))))
+    wide = lambda name: F.col(name).cast("decimal(19,0)")  # products of two counts can exceed 64 bits
+    trending = counts.where("posts >= 2").join(totals, ["ticker", "day"]).where(
+        wide("posts") * wide("all_earlier") >= growth * (wide("earlier_posts") * wide("all")))
+    order = Window.partitionBy("day", "ticker").orderBy(F.desc("posts"), "earlier_posts", "term")
+    return (trending.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+            .select("day", "ticker", "rank", "term", "posts", "earlier_posts"))

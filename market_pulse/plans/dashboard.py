@@ -1,6 +1,6 @@
 """What people look at: the live dashboard, the end-of-day report, and the audit of stored minutes.
 
-Like all jobs, ``live_dashboard``, ``daily_ticker_report``, ``author_reach`` and ``audit_stored_minutes`` take a
+Like all jobs, ``live_dashboard``, ``daily_ticker_report``, ``author_reach``, ``trending_terms`` and ``audit_stored_minutes`` take a
 session and the folder of the input tables.
 """
 
@@ -16,10 +16,11 @@ from market_pulse.functions import times as TM
 from market_pulse.operators import analytics as A
 from market_pulse.operators import posts as P
 from market_pulse.operators import reports as R
+from market_pulse.operators import sentiment as M
 from market_pulse.operators import serving as S
 from market_pulse.plans import nightly as N
 from market_pulse.plans import pipeline as PL
-from market_pulse.plans.jobs import _t
+from market_pulse.plans.jobs import _lookup, _t
 from market_pulse.schemas import PRICE_MINUTES, POST_LANDING, SENTIMENT_MINUTES, TICK_LANDING
 from market_pulse.session import new_work_dir
 from market_pulse.sources import store as ST
@@ -114,3 +115,10 @@ def audit_stored_minutes(spark: SparkSession, root: str, stored_counts: DataFram
                                      _t(spark, root, "tick_landing"), _t(spark, root, "watchlist"))
     return R.audit_minutes(_t(spark, root, "minute_store") if stored_counts is None else stored_counts, counts,
                            _t(spark, root, "price_store") if stored_prices is None else stored_prices, prices)
+
+
+def trending_terms(spark: SparkSession, root: str) -> DataFrame:
+    """What people suddenly talk about, per watched ticker and day."""
+    posts = P.ticker_posts(_t(spark, root, "tweet_landing"), with_user=False)
+    posts = posts.select("tweet_created_at", "symbols", M.term_column("tweet_text", _lookup(spark, root), []).alias("terms"))
+    return R.trending_terms(P.mentions_by_symbol(posts, _t(spark, root, "watchlist")))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -184,3 +186,29 @@ def test_the_best_model_is_chosen_and_saved(spark, sf01):
     commonest = jobs.label_distribution(spark, sf01).agg(F.max("share")).first()[0]
     assert best > commonest
     assert M.SentimentModel.load(spark, path).transform(jobs._labelled(spark, sf01)).where("predicted IS NULL").count() == 0
+
+
+def test_trending_terms_match_brute_force(spark):
+    # Made-up mentions over five days; the terms of the last days shift.
+    draw = random.Random(5)
+    rows = [("AB"[i % 2], at(4 + day, 15), draw.choices("abcdefghijklmnop"[day:day + 12], k=draw.randint(0, 5)))
+            for day in range(5) for i in range(30 + 7 * day)]
+    expected = set()
+    for ticker in "AB":
+        for day in range(5, 9):
+            now = [set(terms) for t, when, terms in rows if t == ticker and when.day == day]
+            past = [set(terms) for t, when, terms in rows if t == ticker and when.day < day]
+            found = []
+            for term in set().union(*now):
+                a, b = (sum(term in terms for terms in part) for part in (now, past))
+                if a >= 2 and Fraction(a, len(now)) >= 3 * Fraction(b, len(past)):
+                    found.append((-a, b, term))
+            expected |= {(dt.date(2024, 3, day), ticker, i + 1, term, -a, b) for i, (a, b, term) in enumerate(sorted(found)[:10])}
+    mentions = spark.createDataFrame(rows, "ticker string, tweet_created_at timestamp, terms array<string>")
+    assert expected and {tuple(r) for r in R.trending_terms(mentions).collect()} == expected
+
+
+def test_trending_terms_of_landed_posts(spark, sf001):
+    found = dashboard.trending_terms(spark, sf001).collect()
+    assert found and all(r.posts >= 2 and 1 <= r["rank"] <= 10 for r in found)
+    assert len({(r.day, r.ticker, r["rank"]) for r in found}) == len(found)
