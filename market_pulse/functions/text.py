@@ -7,6 +7,8 @@ code generation and need no Python worker.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _computed_once(value: Column, build: Callable[[Column], Column]) -> Column:
+    """``build(value)``, with ``value`` computed once a row however often ``build`` uses it.
+
+    A column that is written several times in one expression can be computed as often.
+    """
+    return F.get(F.transform(F.array(value), build), F.lit(0))
+
+
 def source_name(source: Column | str) -> Column:
     """Text between the first '>' followed later by a '<' and the last '<'.
 
@@ -79,10 +89,16 @@ def emoji_lookup(emoji_names: DataFrame) -> list[tuple[str, str]]:
     return rows
 
 
-def _first_char_class(emoji) -> str:
-    """A regular-expression class of the first code points of ``emoji``."""
+def _first_char_class(emoji: Iterable[str]) -> str:
+    """A regular-expression class that holds the first code points of ``emoji``.
+
+    Those outside ASCII are covered by one range: it is tested for every
+    character of a text, and a long list would be tried one by one.
+    """
     firsts = sorted({ord(e[0]) for e in emoji})
-    return "[" + "".join(f"\\x{{{cp:X}}}" for cp in firsts) + "]"
+    wide = [cp for cp in firsts if cp > 0x7F]
+    span = f"\\x{{{wide[0]:X}}}-\\x{{{wide[-1]:X}}}" if wide else ""
+    return "[" + "".join(f"\\x{{{cp:X}}}" for cp in firsts if cp <= 0x7F) + span + "]"
 
 
 def describe_emoji(text: Column | str, lookup: list[tuple[str, str]]) -> Column:
@@ -101,15 +117,17 @@ def describe_emoji(text: Column | str, lookup: list[tuple[str, str]]) -> Column:
     starts = _first_char_class(e for e, _ in lookup)
     pattern = f"(?={starts})(?:" + "|".join(_quote_literal(e) for e, _ in lookup) + ")"
     names = F.create_map(*[x for e, d in lookup for x in (F.lit(e), F.lit(d))])
-    pieces = F.split(text, pattern, -1)
-    found = F.regexp_extract_all(text, F.lit(f"({pattern})"), 1)
 
-    def join_piece(piece, i):
-        described = F.concat(F.lit(" "), F.element_at(names, F.get(found, i)), F.lit(" "))
-        return F.concat(piece, F.when(i < F.size(found), described).otherwise(F.lit("")))
+    def join_piece(piece: Column, found: Column) -> Column:
+        # There is one piece more than emoji, so the last one is paired with null.
+        name = F.concat(F.lit(" "), F.element_at(names, found), F.lit(" "))
+        return F.concat(piece, F.when(found.isNotNull(), name).otherwise(F.lit("")))
+
+    def described(text: Column) -> Column:
+        pieces = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(f"({pattern})"), 1), join_piece)
+        return F.when(text.rlike(pattern), F.array_join(pieces, "")).otherwise(text)
 
-    described = F.array_join(F.transform(pieces, join_piece), "")
-    return F.when(text.rlike(starts), described).otherwise(text)
+    return _computed_once(text, described)
 
 
 def clean_text(text: Column | str, lookup: list[tuple[str, str]]) -> Column:

@@ -91,3 +91,12 @@ def test_terms(spark):
     got = [r[0] for r in df.select(TX.terms(words)).collect()]
     assert got[0] == ["not", "up", "cd", "ef", "not up", "up cd", "cd ef"]
     assert got[1] == [] and got[2] == []
+
+
+def optimized(rows, column):
+    return rows.select(column.alias("c"))._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_emoji_are_searched_once_a_row(rows):
+    plan = optimized(rows, TX.describe_emoji(F.upper("t"), LOOKUP))
+    assert [plan.count(f"{step}(") for step in ("upper", "split", "regexp_extract_all")] == [1, 1, 1]
