@@ -159,9 +159,11 @@ def words(cleaned: Column | str, stop_words: list[str]) -> Column:
 
 def terms(word_list: Column | str) -> Column:
     """The words in order followed by each adjacent pair joined by one space."""
-    w = _col(word_list)
-    n = F.size(w)
-    pairs = F.zip_with(F.slice(w, 1, F.greatest(n - 1, F.lit(0))),
-                       F.slice(w, 2, F.greatest(n - 1, F.lit(0))),
-                       lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.concat(w, F.when(n >= 2, pairs).otherwise(F.array().cast("array<string>")))
+    def with_pairs(w: Column) -> Column:
+        n = F.size(w)
+        pairs = F.zip_with(F.slice(w, 1, F.greatest(n - 1, F.lit(0))),
+                           F.slice(w, 2, F.greatest(n - 1, F.lit(0))),
+                           lambda a, b: F.concat(a, F.lit(" "), b))
+        return F.concat(w, F.when(n >= 2, pairs).otherwise(F.array().cast("array<string>")))
+
+    return _computed_once(_col(word_list), with_pairs)
