@@ -102,6 +102,11 @@ def test_emoji_are_searched_once_a_row(rows):
     assert [plan.count(f"{step}(") for step in ("upper", "split", "regexp_extract_all")] == [1, 1, 1]
 
 
+def test_cleaning_describes_emoji_once(rows):
+    plan = optimized(rows, TX.clean_text(F.upper("t"), LOOKUP))
+    assert [plan.count(f"{step}(") for step in ("upper", "split", "regexp_extract_all")] == [1, 1, 1]
+
+
 def test_terms_clean_a_text_once(rows):
     plan = optimized(rows, TX.terms(TX.words(TX.clean_text("t", LOOKUP), ["am", "going"])))
     # One search for emoji and one for words.
