@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import os
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from market_pulse.llm import (credentials, fingerprints, line_dedup, mixing, near_duplicates, nearest, packing,
                               passages, substring_dedup, toxicity)
-from market_pulse.llm.common import n_words
+from market_pulse.llm.common import bit_filter, n_words, seen_twice, stored, stored_meanwhile
 
 SCHEMA = "doc_id bigint, text string, source string, size string, row string, spans string"
 
@@ -312,3 +314,26 @@ def test_a_credential_copied_inside_one_source_is_no_live_one(spark):
 def test_hashes_name_the_kept_text(docs):
     kept = line_dedup.drop_repeated_lines(docs).select("text", F.sha2("text", 256).alias("hash")).collect()
     assert all(hashlib.sha256(r.text.encode()).hexdigest() == r.hash for r in kept)
+
+
+def test_finished_steps_leave_no_shuffles_on_disk(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles() -> set[str]:
+        return set(re.findall(r"shuffle_\d+_\d+_\d+\.data", disk.getAllFiles().mkString(" ")))
+
+    before = shuffles()
+    keys = stored(spark.range(1000).select(F.xxhash64("id").alias("key")).repartition("key"), "keys")
+    bit_filter(keys, "key")
+    seen_twice(keys, "key")
+    until = time.monotonic() + 10
+    while shuffles() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffles() - before
+
+
+def test_a_table_stored_meanwhile_is_deleted_afterwards(spark):
+    with stored_meanwhile(spark.range(10), "rows") as rows:
+        folder = os.path.dirname(rows.inputFiles()[0].removeprefix("file://"))
+        assert rows.count() == 10 and os.path.isdir(folder)
+    assert not os.path.exists(folder)
