@@ -140,12 +140,10 @@ def clean_text(text: Column | str, lookup: list[tuple[str, str]]) -> Column:
     """
     s = describe_emoji(text, lookup)
     s = F.regexp_replace(s, rf"\$[{WORD_CHAR}]*", "")
-    s = F.regexp_replace(s, rf"^RT[{SPACE_CHAR}]+", "")
-    s = F.regexp_replace(s, rf"http[^{SPACE_CHAR}]+", "")
-    s = F.regexp_replace(s, "#", "")
-    s = F.regexp_replace(s, "[0-9]", " ")
-    s = F.regexp_replace(s, rf"[^{WORD_CHAR}]", " ")
-    return s
+    # None of these deletions makes or breaks a match of another one, so one search finds them all.
+    s = F.regexp_replace(s, rf"^RT[{SPACE_CHAR}]+|http[^{SPACE_CHAR}]+|#", "")
+    # Spaces, most of what is no word character, are blank already.
+    return F.regexp_replace(s, rf"[0-9[^{WORD_CHAR} ]]", " ")
 
 
 def words(cleaned: Column | str, stop_words: list[str]) -> Column:

@@ -107,6 +107,10 @@ def test_cleaning_describes_emoji_once(rows):
     assert [plan.count(f"{step}(") for step in ("upper", "split", "regexp_extract_all")] == [1, 1, 1]
 
 
+def test_cleaning_searches_a_text_three_times_for_what_it_replaces(rows):
+    assert optimized(rows, TX.clean_text("t", [])).count("regexp_replace(") == 3
+
+
 def test_terms_clean_a_text_once(rows):
     plan = optimized(rows, TX.terms(TX.words(TX.clean_text("t", LOOKUP), ["am", "going"])))
     # One search for emoji and one for words.
