@@ -9,13 +9,15 @@ import random
 import re
 import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from market_pulse.llm import (credentials, fingerprints, line_dedup, mixing, near_duplicates, nearest, packing,
                               passages, substring_dedup, toxicity)
-from market_pulse.llm.common import bit_filter, n_words, seen_twice, stored, stored_meanwhile
+from market_pulse.llm.common import bit_filter, hits, n_words, seen_twice, stored, stored_meanwhile
+from market_pulse.llm.hashing import Powers, shingles
 
 SCHEMA = "doc_id bigint, text string, source string, size string, row string, spans string"
 
@@ -332,6 +334,25 @@ def test_finished_steps_leave_no_shuffles_on_disk(spark):
     assert not shuffles() - before
 
 
+def test_filters_are_as_large_as_their_keys_need(spark):
+    keys = spark.range(3000).select(F.xxhash64("id").alias("key"))
+    own = np.array([r.key for r in keys.collect()])
+    others = np.array([r.key for r in spark.range(10_000, 40_000).select(F.xxhash64("id").alias("key")).collect()])
+    for found in (bit_filter(keys, "key"), seen_twice(keys.union(keys), "key")):
+        assert found.nbytes <= 1 << 16
+        assert hits(found, own).all()
+        assert hits(found, others).mean() < 0.03
+
+
+def test_short_texts_need_few_powers():
+    powers = Powers()
+    text = b"a few words and no more"
+    expected = shingles(text, powers)
+    assert powers.up.nbytes + powers.down.nbytes <= 1 << 20
+    powers.reach(300_000)
+    assert (shingles(text, powers) == expected).all()
+
+
 def test_a_table_stored_meanwhile_is_deleted_afterwards(spark):
     with stored_meanwhile(spark.range(10), "rows") as rows:
         folder = os.path.dirname(rows.inputFiles()[0].removeprefix("file://"))
