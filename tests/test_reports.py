@@ -177,9 +177,12 @@ def test_rescored_history_replaces_both_tables_at_once(spark, sf001):
     assert ST.current_version(spark, store).endswith("version=3") and sorted(again.collect()) == rows
 
 
-def test_the_best_model_is_chosen_and_saved(spark, sf01):
+def test_the_best_model_is_chosen_and_saved(spark, sf01, monkeypatch):
     path = f"{new_work_dir(spark, 'choose-test')}/model"
+    formed, form = [], M.term_column
+    monkeypatch.setattr(M, "term_column", lambda *args: formed.append(args) or form(*args))
     rows = models.choose_model(spark, sf01, folds=2, model_path=path).collect()
+    assert len(formed) == 1, "all folds and classifiers share the terms"
     assert {r.model for r in rows} == set(M.CANDIDATES) and all(0 <= r.mean_micro_f1 <= 1 for r in rows)
     best = max(r.mean_micro_f1 for r in rows)
     assert [r.model for r in rows if r.chosen] == [min(r.model for r in rows if r.mean_micro_f1 == best)]
