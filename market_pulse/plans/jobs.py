@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -501,8 +502,13 @@ def append_ticker_tweets(spark: SparkSession, root: str, first=dt.date(2024, 3,
     store_root = new_work_dir(spark, "ticker-tweets")
     landing, scores, watchlist = (_t(spark, root, "tweet_landing"), _t(spark, root, "tweet_scores"),
                                   _t(spark, root, "watchlist"))
-    for day in ST.business_days(first, last):
-        append_ticker_detail_day(spark, landing, scores, watchlist, store_root, day)
+    # Every night attaches labels: they are found once, and wait on disk so that the nights keep their memory.
+    labels = A.latest_scores(scores).persist(StorageLevel.DISK_ONLY)
+    try:
+        for day in ST.business_days(first, last):
+            append_ticker_detail_day(spark, landing, labels, watchlist, store_root, day)
+    finally:
+        labels.unpersist()
     return ST.read_store(spark, f"{store_root}/ticker_tweets", TICKER_TWEETS).drop("day")
 
 
