@@ -4,7 +4,7 @@ Steps run in order and stop at the first failure: clean ticks, posts and
 authors; score the posts with the saved model; run the quality gate;
 stage the four clean tables (replacing the day); append new sentiment
 minutes, price minutes and ticker details to the analytic tables.  The
-day's posts are deduplicated once and kept in memory for every later step.
+day's landed ticks are read once and its posts deduplicated once; both are kept in memory for every later step.
 """
 
 from __future__ import annotations
@@ -52,13 +52,14 @@ def run_night(spark: SparkSession, post_landing: DataFrame, tick_landing: DataFr
               model: M.SentimentModel, store_root: str, day, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Run the nightly batch for day D; return (table_name, rows written for D)."""
     day = TM.as_date(day)
-    left_out = N.tick_range_report(tick_landing, day, zone).agg(F.sum("left_out")).first()[0] or 0
-    logging.getLogger(__name__).info("%s: %d landed ticks left out as outside the day", day, left_out)
+    landed_ticks = N.arrived_for_day(tick_landing, day, zone).persist()
     posts = N.day_posts(post_landing, day, zone).persist()
     try:
+        left_out = N.tick_range_report(landed_ticks, day, zone).agg(F.sum("left_out")).first()[0] or 0
+        logging.getLogger(__name__).info("%s: %d landed ticks left out as outside the day", day, left_out)
         tweets = N.tweets_table(posts)
         users = N.users_table(posts)
-        ticks = N.process_ticks(tick_landing, day, zone)
+        ticks = N.process_ticks(landed_ticks, day, zone)
         scored = model.transform(tweets.select("tweet_id", "tweet_text"), text="tweet_text")
         sentiments = scored.select("tweet_id", F.col("predicted").alias("sentiment")).persist()
         tables = {"ticks": ticks, "tweets": tweets, "users": users, "sentiments": sentiments}
@@ -73,7 +74,7 @@ def run_night(spark: SparkSession, post_landing: DataFrame, tick_landing: DataFr
         minutes = A.count_sentiments(A.scored_mentions(day_rows, labels, watchlist))
         n_minutes = ST.append_new(spark, minutes, f"{store_root}/sentiment_minutes", ["ticker", "minute"], day,
                                   SENTIMENT_MINUTES, key_has_day=True)
-        n_prices = ST.append_new(spark, day_price_minutes(tick_landing, watchlist, day, zone),
+        n_prices = ST.append_new(spark, day_price_minutes(landed_ticks, watchlist, day, zone),
                                  f"{store_root}/price_minutes", ["ticker", "minute"], day, PRICE_MINUTES,
                                  key_has_day=True)
         record_author_names(spark, day_rows, store_root, day)
@@ -84,6 +85,7 @@ def run_night(spark: SparkSession, post_landing: DataFrame, tick_landing: DataFr
         sentiments.unpersist()
     finally:
         posts.unpersist()
+        landed_ticks.unpersist()
     written = [(name, int(staged[name])) for name in ("ticks", "tweets", "users", "sentiments")]
     written += [("sentiment_minutes", n_minutes), ("price_minutes", n_prices), ("ticker_tweets", n_detail)]
     return spark.createDataFrame(written, "table_name string, rows bigint")

@@ -7,9 +7,11 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from market_pulse.plans import jobs
-from market_pulse.schemas import SCORE
+from market_pulse.plans import jobs, pipeline
+from market_pulse.schemas import SCORE, TICK_LANDING
+from market_pulse.session import new_work_dir
 from tests import golden
 
 UTC = dt.timezone.utc
@@ -41,3 +43,25 @@ def test_detail_nights_read_the_scores_once(spark, monkeypatch):
         ("AAPL", 1, "ann", "positive"), ("AAPL", 1, "ann2", "positive"), ("AAPL", 2, "bob", "neutral"),
         ("AAPL", 7, "di", "negative"), ("AMZN", 2, "bob", "neutral"), ("GOOG", 3, "ann", "None"), ("GOOG", 3, "ann2", "None")]
     assert read.value == len(rows)
+
+
+def test_a_night_reads_the_landed_ticks_once(spark):
+    posts, _, ticks, watchlist = golden.frames(spark)
+    at, arrived = 1633010400100, dt.datetime(2021, 9, 30, 14, 0, 1, tzinfo=UTC)
+    # A repeated tick; ticks without a price, a symbol and a time; one timed on the day before.
+    odd = [("AAPL", 100.0, at), ("AAPL", None, at), (None, 7.0, at), ("AAPL", 7.0, None), ("AAPL", 7.0, at - 86_400_000)]
+    ticks = ticks.union(spark.createDataFrame([(*t, 0.0, 1000, 0.0, arrived) for t in odd], TICK_LANDING))
+    landed, read = counted(ticks)
+
+    class Model:
+        """Calls every post neutral."""
+
+        def transform(self, posts, text):
+            return posts.withColumn("predicted", F.lit("neutral"))
+
+    root = new_work_dir(spark, "ticks-once")
+    written = {r.table_name: r.rows for r in pipeline.run_night(spark, posts, landed, watchlist, Model(), root, golden.DAY).collect()}
+    assert (written["ticks"], written["price_minutes"]) == (7, 3)
+    prices = {(r.ticker, r.minute.minute): round(r.price, 3) for r in spark.read.parquet(f"{root}/price_minutes").collect()}
+    assert prices == {("AAPL", 0): 100.667, ("AAPL", 1): 105.0, ("AMZN", 0): 3300.0}
+    assert read.value == ticks.count()
