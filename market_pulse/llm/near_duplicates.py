op3_near_duplicate_groups: drop sets that share too few signatures before their shingles travel

Symptom: on five times as many documents, counting the shingles of candidate sets moved over eight times as much data.
Evidence: on 0.51 GB, 111,195 candidates sent 287 MB of shingles and got 58 MB of counts back; over half of their shingles belong to sets that share fewer signatures than any similar set would.
Fix: a signature that a similar set lacks costs at least one of the shingles on which both may differ, which gives a least number of shared signatures; candidates below it leave first, and no link is lost.
Effect: at 0.6 GB of input CPU 941 -> 1043 s, shuffle 1.99 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 2.60 -> 2.60 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 10047 -> 7799 s, shuffle 57.65 -> 48.60 GB, spill 0.00 -> 0.00 GB, read 25.59 -> 25.76 GB, longest task 59 -> 52 s, peak JVM execution memory of a task 371 -> 337 MB; with hot keys, at 0.6 GB of input CPU 861 -> 868 s, shuffle 0.67 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.87 GB, longest task 87 -> 85 s, peak JVM execution memory of a task 170 -> 180 MB.

@@ -8,8 +8,9 @@ one.  A set also signs for the band below when a partner may be there.
 
 Sets that signatures connect inside a band are a group of candidates, and are
 compared exactly.  Bands don't join each other's groups: a set that signs for
-two bands is a member of a group in each.  Before that, sets leave whose
-shingles are too rarely found in other candidates for any link.
+two bands is a member of a group in each.  Before that, sets leave that share
+too few signatures for any link, then those whose shingles are too rarely found
+in other candidates.
 """
 
 from __future__ import annotations
@@ -38,6 +39,30 @@ BLOCK_SHINGLES = 2_000_000
 COUNTED_SHINGLES = 1_000_000
 
 
+def bands(n: int, percent: int) -> list[tuple[int, int]]:
+    """The bands that a set of ``n`` shingles signs for, its own first, and into how many parts each cuts the hashes."""
+    s = percent / 100
+    own = int(np.log(n / SMALL) / np.log(BAND) + 1e-9) if n >= SMALL else -1
+    tops = [(band, SMALL * BAND ** (band + 1)) for band in (own, own - 1) if band >= -1]
+    return [(band, int(top * (1 + 1 / s) * (1 - s) / (1 + s)) + 1) for band, top in tops if n <= top / s]
+
+
+def part_of(members: np.ndarray, parts: int) -> np.ndarray:
+    """The part that each hash falls into."""
+    return (members >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+
+
+def least_shared(members: np.ndarray, percent: int) -> list[int]:
+    """For each list of ``signatures``, how many of them every similar set has too.
+
+    Each signature that a similar set lacks takes at least one of the shingles on which the two may differ.
+    """
+    n, s = len(members), percent / 100
+    differing = int(n * (1 + 1 / s) * (1 - s) / (1 + s) + 1e-9)
+    return [1 if band == -1 else 1 + int(np.count_nonzero(np.diff(part_of(members, parts)))) - differing
+            for band, parts in bands(n, percent)]
+
+
 def signatures(members: np.ndarray, percent: int = 80) -> list[np.ndarray]:
     """Signatures of a set (ascending hashes) for its own band and, if a partner may be there, the one below.
 
@@ -48,17 +73,12 @@ def signatures(members: np.ndarray, percent: int = 80) -> list[np.ndarray]:
     the smallest hashes, one more than may be missing in the partner.
     """
     n, s = len(members), percent / 100
-    own = int(np.log(n / SMALL) / np.log(BAND) + 1e-9) if n >= SMALL else -1
     found = []
-    for band in (own, own - 1):
-        top = SMALL * BAND ** (band + 1)
-        if band < -1 or n > top / s:
-            continue
+    for band, parts in bands(n, percent):
         if band == -1:
             found.append(mix(members[:int(n * (1 - s) + 1e-9) + 1]))
             continue
-        parts = int(top * (1 + 1 / s) * (1 - s) / (1 + s)) + 1
-        part = (members >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+        part = part_of(members, parts)
         first = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
         content = np.add.reduceat(mix(members), first)
         found.append(mix(content + mix(part[first] + np.uint64(band << 40))))
@@ -146,7 +166,10 @@ def signed_sets(docs: DataFrame, text: str, percent: int) -> DataFrame:
 
 
 def candidate_links(signed: DataFrame) -> DataFrame:
-    """(a, b): keys of sets that share a signature with b, the smallest of those sets' keys."""
+    """(a, b, shared): keys of sets that share signatures with b, the smallest of those sets' keys, and how many.
+
+    A pair can come in several rows.
+    """
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = (None, 0)  # the signature that the previous batch ended with, and its smallest key
@@ -160,11 +183,23 @@ def candidate_links(signed: DataFrame) -> DataFrame:
                 low[0] = last[1]
             last = (signature[-1], low[-1])
             low = np.repeat(low, np.diff(np.r_[first, len(key)]))
-            links = np.unique(np.stack([key, low], 1)[key != low], axis=0)
-            yield pa.record_batch({"a": pa.array(links[:, 0].copy()), "b": pa.array(links[:, 1].copy())})
+            links, shared = np.unique(np.stack([key, low], 1)[key != low], axis=0, return_counts=True)
+            yield pa.record_batch({"a": pa.array(links[:, 0].copy()), "b": pa.array(links[:, 1].copy()), "shared": pa.array(shared)})
 
     return (signed.repartition("signature").sortWithinPartitions("signature", "key")
-            .mapInArrow(pair, "a bigint, b bigint"))
+            .mapInArrow(pair, "a bigint, b bigint, shared bigint"))
+
+
+def candidate_groups(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, component, key, size) of the ``nodes`` that ``links`` connect and that share enough signatures for a partner.
+
+    A node shares at most as many as all its links together.  It leaves after the groups are formed, so the
+    others stay connected.
+    """
+    links = stored(links.groupBy("a", "b").agg(F.sum("shared").alias("shared")), "candidates")
+    shared = links.select(F.explode(F.array("a", "b")).alias("node"), "shared").groupBy("node").agg(F.sum("shared").alias("shared"))
+    return (components(links).join(nodes, "node").join(shared, "node")
+            .filter(F.col("shared") >= F.col("needed")).select("node", "component", "key", "size"))
 
 
 def rows_in(groups: DataFrame, sets: DataFrame) -> np.ndarray:
@@ -318,15 +353,17 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
         for batch in in_slices(batches):
             sets = [shingles(t, powers) for t in texts(batch, 1)]
             yield pa.record_batch([batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                                   pa.array([set_key(s) if len(s) else None for s in sets], pa.int64())],
-                                  names=["id", "size", "key"])
+                                   pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
+                                   pa.array([least_shared(s, percent) if len(s) else None for s in sets], pa.list_(pa.int64()))],
+                                  names=["id", "size", "key", "needed"])
 
     schema = T.StructType([T.StructField("id", docs.schema[id].dataType), T.StructField("size", T.LongType()),
-                           T.StructField("key", T.LongType())])
+                           T.StructField("key", T.LongType()), T.StructField("needed", T.ArrayType(T.LongType()))])
     sets = stored(docs.select(id, text).mapInArrow(measure, schema), "sets")
-    sizes = sets.dropna(subset="key").groupBy("key").agg(F.first("size").alias("size"))
-    nodes = sizes.select(F.explode(F.array("key", F.col("key").bitwiseXOR(F.lit(BELOW)))).alias("node"), "key", "size")
-    groups = stored(components(candidate_links(signed_sets(docs, text, percent))).join(nodes, "node"), "groups")
+    sizes = sets.dropna(subset="key").groupBy("key").agg(F.first("size").alias("size"), F.first("needed").alias("needed"))
+    nodes = sizes.select("key", "size", F.posexplode("needed").alias("below", "needed")).withColumn(
+        "node", F.when(F.col("below") == 1, F.col("key").bitwiseXOR(F.lit(BELOW))).otherwise(F.col("key")))
+    groups = stored(candidate_groups(candidate_links(signed_sets(docs, text, percent)), nodes), "groups")
     groups = stored(possible_partners(docs, id, text, groups, sets, percent), "partners")
     linked = components(exact_links(gathered_sets(docs, id, text, groups, sets), groups, percent))
 

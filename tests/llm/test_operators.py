@@ -107,6 +107,32 @@ def test_link_finds_every_component():
     assert all(signed[a] & signed[b] for a, b in near)
 
 
+def test_sets_that_share_too_few_signatures_are_no_candidates(spark):
+    import numpy as np
+    draw = np.random.default_rng(7)
+
+    def some(n):
+        return draw.integers(0, 2 ** 63, n).astype(np.uint64)
+
+    # Sets of 100 to 124 hashes: each tenth original has a similar set, and all share one part's content.
+    common = np.arange(3, dtype=np.uint64) + np.uint64(1 << 40)
+    originals = [np.unique(np.r_[common, some(97 + i % 25)]) for i in range(60)]
+    similar = {i: np.unique(np.r_[originals[i][:-5], some(8)]) for i in range(0, 60, 10)}
+    sets = originals + list(similar.values())
+    keys = [near_duplicates.set_key(s) for s in sets]
+    signed, nodes = [], []
+    for key, members in zip(keys, sets):
+        for node, own, needed in zip((key, key ^ near_duplicates.BELOW), near_duplicates.signatures(members),
+                                     near_duplicates.least_shared(members, 80)):
+            signed += [(x, node) for x in own.view(np.int64).tolist()]
+            nodes.append((node, key, len(members), needed))
+    links = near_duplicates.candidate_links(spark.createDataFrame(signed, "signature bigint, key bigint"))
+    found = near_duplicates.candidate_groups(links, spark.createDataFrame(nodes, "node bigint, key bigint, size bigint, needed bigint"))
+    left = {r.key for r in found.collect()}
+    assert {keys[i] for i in similar} | set(keys[60:]) <= left
+    assert len(left) < 30
+
+
 def test_repeated_substrings(docs, texts, nothing):
     data = {i: (t or "").encode() for i, t in texts.items()}
     seen = {}
